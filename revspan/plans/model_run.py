@@ -136,7 +136,12 @@ def read_outputs(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFr
         "customer_mrr": TIMELINE_SCHEMA,
     }
     return {
-        name: spark.read.schema(schemas[name]).option("header", True).option("escape", '"').csv(p)
+        name: spark.read.schema(schemas[name])
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(p)
         for name, p in paths.items()
     }
 

@@ -21,6 +21,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -52,3 +54,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Where a job writes its report: ``out_dir`` if given, else a fresh working folder."""
     return os.path.join(out_dir, name) if out_dir else fresh_dir(spark, name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))

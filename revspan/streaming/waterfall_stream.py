@@ -1,11 +1,12 @@
 """A waterfall kept current as order records land.
 
-Orders stream in, the first copy of each order id is kept
-(:func:`revspan.streaming.order_staging.first_copies`), and every micro-batch
-is folded into a customer-month state table by ``foreachBatch``:
+Orders stream in and every micro-batch is handled by ``foreachBatch``:
 
-1. the batch's orders are matched to the static subscription terms and fanned
-   out over their months, then pre-aggregated per (customer, month);
+1. the batch's orders are staged once each by
+   :class:`revspan.streaming.order_staging.OrderStager` (the first copy of an
+   order id to land wins, redeliveries add nothing), matched to the static
+   subscription terms, fanned out over their months and pre-aggregated per
+   (customer, month);
 2. that delta is added to the previous state version (sum of revenue, count
    of priced and of covering rows, so "NULL when every covering row is NULL"
    survives the merge) and written as the version of this batch;
@@ -31,14 +32,13 @@ from revspan.plans.merges import VersionedTable
 from revspan.sources import sinks
 from revspan.sources.readers import input_path, read_table
 from revspan.sources.schemas import SUBSCRIPTIONS
-from revspan.streaming.order_staging import first_copies, order_stream
+from revspan.streaming.order_staging import OrderStager, order_stream
 
 STATE_COLUMNS = ["customer_id", "month_idx", "mrr_sum", "n_priced", "n_rows"]
 
 
-def month_deltas(orders: DataFrame, terms: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Per (customer, month) revenue added by a set of new orders."""
-    staged = staging.stage_order_columns(orders)
+def month_deltas(staged: DataFrame, terms: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Per (customer, month) revenue added by a set of newly staged orders."""
     pairs = staging.attach_revenue(terms, staged).withColumn("mrr", money.monthly("net_eur"))
     months = timeline.expand_to_months(pairs, calendar).where(F.col("customer_id").isNotNull())
     return months.groupBy("customer_id", "month_idx").agg(
@@ -67,18 +67,26 @@ def state_timeline(state: DataFrame) -> DataFrame:
 class WaterfallUpdater:
     """``foreachBatch`` handler folding batches into state and restating the waterfall."""
 
-    def __init__(self, spark: SparkSession, terms: DataFrame, state_dir: str, waterfall_dir: str,
-                 calendar: Calendar = DEFAULT_CALENDAR):
+    def __init__(self, spark: SparkSession, subscriptions: DataFrame, base_dir: str,
+                 calendar: Calendar = DEFAULT_CALENDAR, redelivery_days: int = 45):
         self.spark = spark
-        self.terms = terms
+        self.terms = staging.clean_terms(subscriptions)
+        self.stager = OrderStager(
+            spark, subscriptions, os.path.join(base_dir, "staged_orders"), redelivery_days
+        )
+        state_dir = os.path.join(base_dir, "state")
+        waterfall_dir = os.path.join(base_dir, "mrr_waterfall")
         self.state = VersionedTable(spark, state_dir)
         self.waterfall_dir = waterfall_dir
         self.calendar = calendar
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new_orders = self.stager(batch, batch_id)
+        if new_orders is None:
+            return
         earlier = [v for v in self.state.versions() if v <= batch_id]
         prev = self.spark.read.parquet(self.state.path(earlier[-1])) if earlier else None
-        new_state = fold(prev, month_deltas(batch, self.terms, self.calendar))
+        new_state = fold(prev, month_deltas(new_orders, self.terms, self.calendar))
         sinks.write_parquet(new_state, self.state.path(batch_id + 1))
         tl = state_timeline(self.spark.read.parquet(self.state.path(batch_id + 1)))
         totals = movements.waterfall(movements.customer_movements(tl, self.calendar))
@@ -92,23 +100,20 @@ def run_waterfall_stream(
     orders_pattern: str,
     subscriptions: DataFrame,
     base_dir: str,
-    redelivery_window: str = "45 days",
+    redelivery_days: int = 45,
     files_per_trigger: int | None = None,
 ) -> str:
     """Process everything landed so far and stop; returns the waterfall folder."""
-    terms = staging.clean_terms(subscriptions)
-    waterfall_dir = os.path.join(base_dir, "mrr_waterfall")
-    handler = WaterfallUpdater(spark, terms, os.path.join(base_dir, "state"), waterfall_dir)
-    orders = order_stream(spark, orders_folder, orders_pattern, files_per_trigger)
-    stream = first_copies(orders, redelivery_window)
+    handler = WaterfallUpdater(spark, subscriptions, base_dir, redelivery_days=redelivery_days)
     query = (
-        stream.writeStream.foreachBatch(handler)
+        order_stream(spark, orders_folder, orders_pattern, files_per_trigger)
+        .writeStream.foreachBatch(handler)
         .option("checkpointLocation", os.path.join(base_dir, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return waterfall_dir
+    return handler.waterfall_dir
 
 
 def streaming_mrr_waterfall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
