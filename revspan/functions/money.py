@@ -30,9 +30,15 @@ MONEY = "decimal(18,2)"  # per-order and per-term amounts
 TOTAL = "decimal(28,2)"  # sums of amounts
 PERCENT = "decimal(10,1)"
 
-ONE = F.lit(Decimal("1"))
-TWELVE = F.lit(Decimal("12"))
-HUNDRED = F.lit(Decimal("100"))
+
+
+def _dec(text: str) -> Column:
+    return F.lit(Decimal(text))
+
+
+def zero_total() -> Column:
+    """0 as a ``decimal(28,2)`` total."""
+    return F.lit(0).cast(TOTAL)
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +52,7 @@ def cents(x: Column) -> Column:
 
 def net_of_tax(gross: Column | str, tax: Column | str) -> Column:
     """``gross / (1 + tax)`` to cents; NULL when gross is NULL or ``1 + tax`` is 0."""
-    return cents(F.try_divide(_col(gross), ONE + _col(tax)))
+    return cents(F.try_divide(_col(gross), _dec("1") + _col(tax)))
 
 
 def to_euro(gross: Column | str, tax: Column | str, rate: Column | str) -> Column:
@@ -55,12 +61,12 @@ def to_euro(gross: Column | str, tax: Column | str, rate: Column | str) -> Colum
     NULL unless ``rate > 0``, and NULL when gross is NULL or ``1 + tax`` is 0.
     """
     r = _col(rate)
-    return F.when(r > 0, cents(F.try_divide(_col(gross), (ONE + _col(tax)) * r)))
+    return F.when(r > 0, cents(F.try_divide(_col(gross), (_dec("1") + _col(tax)) * r)))
 
 
 def monthly(annual: Column | str) -> Column:
     """An annual amount spread over twelve months, to cents."""
-    return cents(_col(annual) / TWELVE)
+    return cents(_col(annual) / _dec("12"))
 
 
 def total(x: Column | str) -> Column:
@@ -70,13 +76,13 @@ def total(x: Column | str) -> Column:
 
 def percent(part: Column | str, whole: Column | str, digits: int = 1) -> Column:
     """``100 * part / whole`` rounded half away from zero; NULL when whole is 0."""
-    num = _col(part).cast("decimal(18,2)") * HUNDRED
+    num = _col(part).cast("decimal(18,2)") * _dec("100")
     q = F.try_divide(num, _col(whole).cast("decimal(18,2)"))
     return F.round(q, digits).try_cast(f"decimal(10,{digits})")
 
 
 def ratio_percent(part: Column | str, whole: Column | str, digits: int = 1) -> Column:
     """``100 * part / whole`` for counts, rounded half away from zero."""
-    num = _col(part).cast("decimal(20,0)") * HUNDRED
+    num = _col(part).cast("decimal(20,0)") * _dec("100")
     q = F.try_divide(num, _col(whole).cast("decimal(20,0)"))
     return F.round(q, digits).try_cast(f"decimal(10,{digits})")

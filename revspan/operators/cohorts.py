@@ -32,7 +32,6 @@ CELL_COLUMNS = [
     "mrr_retention_pct",
 ]
 
-ZERO = F.lit(0).cast(money.TOTAL)
 
 
 def assign_cohorts(timeline: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def cohort_rows(timeline: DataFrame) -> DataFrame:
         "cohort_idx",
         "month_idx",
         (F.col("month_idx") - F.col("cohort_idx")).cast("int").alias("month_number"),
-        F.coalesce(F.col("mrr"), ZERO).cast(money.TOTAL).alias("mrr"),
+        F.coalesce(F.col("mrr"), money.zero_total()).cast(money.TOTAL).alias("mrr"),
     )
 
 
@@ -128,7 +127,7 @@ def dense_cohort_retention(retained: DataFrame, calendar: Calendar = DEFAULT_CAL
     dense = grid.join(cells, ["cohort_idx", "month_number"], "left").withColumns(
         {
             "retained_customers": F.coalesce("retained_customers", F.lit(0).cast("bigint")),
-            "retained_mrr": F.coalesce("retained_mrr", ZERO),
+            "retained_mrr": F.coalesce("retained_mrr", money.zero_total()),
         }
     )
     return retention(dense)

@@ -53,7 +53,6 @@ WATERFALL_COLUMNS = [
     "active_customers",
 ]
 
-ZERO = F.lit(0).cast(money.TOTAL)
 
 
 def _by_customer() -> Window:
@@ -64,7 +63,7 @@ def previous_month(timeline: DataFrame) -> DataFrame:
     """Add ``mrr_start`` (last month's revenue, 0 if absent, NULL or not adjacent)."""
     w = _by_customer()
     adjacent = F.lag("month_idx").over(w) == F.col("month_idx") - 1
-    p = F.when(adjacent, F.coalesce(F.lag("mrr").over(w), ZERO)).otherwise(ZERO)
+    p = F.when(adjacent, F.coalesce(F.lag("mrr").over(w), money.zero_total())).otherwise(money.zero_total())
     return timeline.withColumns({"mrr_start": p.cast(money.TOTAL), "mrr_end": F.col("mrr")})
 
 
@@ -72,7 +71,7 @@ def classify(p: Column, e: Column) -> dict[str, Column]:
     """The four movement amounts of opening ``p`` and closing ``e`` revenue."""
 
     def amount(cond: Column, value: Column) -> Column:
-        return F.when(cond, value).otherwise(ZERO).cast(money.TOTAL)
+        return F.when(cond, value).otherwise(money.zero_total()).cast(money.TOTAL)
 
     return {
         "new_mrr": amount((p == 0) & (e > 0), e),
@@ -122,8 +121,8 @@ def customer_movements(
     w = _by_customer()
     idx, e = F.col("month_idx"), F.col("mrr").cast(money.TOTAL)
     prev_adjacent = F.lag("month_idx").over(w) == idx - 1
-    p = F.when(prev_adjacent, F.coalesce(F.lag("mrr").over(w).cast(money.TOTAL), ZERO)).otherwise(
-        ZERO
+    p = F.when(prev_adjacent, F.coalesce(F.lag("mrr").over(w).cast(money.TOTAL), money.zero_total())).otherwise(
+        money.zero_total()
     )
     nxt = F.lead("month_idx").over(w)
     churn_due = (nxt.isNull() | (nxt != idx + 1)) & (idx < calendar.last_index)
@@ -147,10 +146,10 @@ def customer_movements(
     churn = F.struct(
         (F.col("month_idx") + 1).alias("month_idx"),
         ec.alias("mrr_start"),
-        ZERO.alias("mrr_end"),
-        ZERO.alias("new_mrr"),
-        ZERO.alias("expansion_mrr"),
-        ZERO.alias("contraction_mrr"),
+        money.zero_total().alias("mrr_end"),
+        money.zero_total().alias("new_mrr"),
+        money.zero_total().alias("expansion_mrr"),
+        money.zero_total().alias("contraction_mrr"),
         (-ec).cast(money.TOTAL).alias("lost_mrr"),
     )
     rows = F.when(F.col("churn_due"), F.array(active, churn)).otherwise(F.array(active))
@@ -225,7 +224,7 @@ def zero_filled(totals: DataFrame, months: DataFrame) -> DataFrame:
     join is between two relations of at most one row per month.
     """
     filled = months.join(F.broadcast(totals), "month_idx", "left")
-    cols = {c: F.coalesce(F.col(c), ZERO) for c in WATERFALL_COLUMNS[1:-1]}
+    cols = {c: F.coalesce(F.col(c), money.zero_total()) for c in WATERFALL_COLUMNS[1:-1]}
     cols["active_customers"] = F.coalesce(F.col("active_customers"), F.lit(0).cast("bigint"))
     return filled.withColumns(cols)
 
@@ -278,6 +277,6 @@ def reactivation_split(timeline: DataFrame, calendar: Calendar = DEFAULT_CALENDA
     )
     return split.select(
         month_label("month_idx").alias("calendar_month"),
-        F.coalesce("first_time_mrr", ZERO).alias("first_time_mrr"),
-        F.coalesce("reactivation_mrr", ZERO).alias("reactivation_mrr"),
+        F.coalesce("first_time_mrr", money.zero_total()).alias("first_time_mrr"),
+        F.coalesce("reactivation_mrr", money.zero_total()).alias("reactivation_mrr"),
     )
