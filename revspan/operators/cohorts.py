@@ -14,7 +14,7 @@ the calendar, not by the data, and can be broadcast or windowed freely.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspan.calendar import Calendar, DEFAULT_CALENDAR
@@ -93,10 +93,18 @@ def cohort_baseline(cells: DataFrame) -> DataFrame:
 def attach_baseline(cells: DataFrame) -> DataFrame:
     """Add the cohort's month-0 revenue and size to each of its cells.
 
-    Cells number at most (calendar months)^2 / 2, so the baseline (one row per
-    cohort) is broadcast on a size bound given by the calendar.
+    A window over the cohort's cells, not a join of the cells with their own
+    age-0 rows: a self join would plan the whole timeline twice. Cells number
+    at most (calendar months)^2 / 2, so the window partitions are tiny.
     """
-    return cells.join(F.broadcast(cohort_baseline(cells)), "cohort_idx", "inner")
+    w = Window.partitionBy("cohort_idx")
+    at0 = F.col("month_number") == 0
+    return cells.withColumns(
+        {
+            "cohort_mrr_month0": F.max(F.when(at0, F.col("retained_mrr"))).over(w),
+            "cohort_size": F.max(F.when(at0, F.col("retained_customers"))).over(w),
+        }
+    ).where(F.col("cohort_size").isNotNull())
 
 
 def retention(cells_with_base: DataFrame) -> DataFrame:
@@ -115,20 +123,30 @@ def cohort_retention(timeline: DataFrame) -> DataFrame:
 
 
 def dense_cohort_retention(retained: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Every cohort with every age up to the calendar's end; empty cells are 0."""
-    base = retained.where(F.col("month_number") == 0).select(
-        "cohort_idx", "cohort_mrr_month0", "cohort_size"
+    """Every cohort with every age up to the calendar's end; empty cells are 0.
+
+    Each cohort's cells are gathered into one array (at most one entry per
+    calendar month) and laid out over all ages with ``transform``, so the
+    cell table is read once and never joined with itself.
+    """
+    cell = F.struct("month_number", "retained_customers", "retained_mrr")
+    per_cohort = retained.groupBy("cohort_idx").agg(
+        F.max("cohort_mrr_month0").alias("cohort_mrr_month0"),
+        F.max("cohort_size").alias("cohort_size"),
+        F.map_from_entries(F.collect_list(F.struct("month_number", cell))).alias("_cells"),
     )
-    grid = base.withColumn(
-        "month_number",
-        F.explode(F.sequence(F.lit(0), F.lit(calendar.last_index) - F.col("cohort_idx"))),
+    ages = F.sequence(F.lit(0), F.lit(calendar.last_index) - F.col("cohort_idx"))
+    laid = per_cohort.select(
+        "cohort_idx", "cohort_mrr_month0", "cohort_size",
+        F.explode(F.transform(ages, lambda a: F.struct(a.alias("a"), F.col("_cells")[a].alias("c")))).alias("_x"),
     )
-    cells = retained.select("cohort_idx", "month_number", "retained_customers", "retained_mrr")
-    dense = grid.join(cells, ["cohort_idx", "month_number"], "left").withColumns(
-        {
-            "retained_customers": F.coalesce("retained_customers", F.lit(0).cast("bigint")),
-            "retained_mrr": F.coalesce("retained_mrr", money.zero_total()),
-        }
+    dense = laid.select(
+        "cohort_idx",
+        F.col("_x.a").cast("int").alias("month_number"),
+        F.coalesce(F.col("_x.c.retained_customers"), F.lit(0).cast("bigint")).alias("retained_customers"),
+        F.coalesce(F.col("_x.c.retained_mrr"), money.zero_total()).alias("retained_mrr"),
+        "cohort_mrr_month0",
+        "cohort_size",
     )
     return retention(dense)
 

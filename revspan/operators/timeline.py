@@ -12,7 +12,7 @@ and no step ever groups the raw terms by customer alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspan.calendar import Calendar, DEFAULT_CALENDAR
@@ -28,13 +28,17 @@ def expand_to_months(terms: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) ->
     """
     first = F.greatest(F.col("first_month_idx"), F.lit(calendar.first_index))
     last = F.least(F.col("last_month_idx"), F.lit(calendar.last_index))
-    keep = F.col("first_month_idx").isNotNull() & F.col("last_month_idx").isNotNull() & (first <= last)
-    return terms.where(keep).withColumn("month_idx", F.explode(F.sequence(first, last)))
+    # No filter: an empty or NULL window gives a NULL array and explode emits
+    # nothing. A filter here would be pushed below the join with the parsed
+    # dates substituted into it, parsing every date text several times.
+    both = F.col("first_month_idx").isNotNull() & F.col("last_month_idx").isNotNull()
+    months = F.when(both & (first <= last), F.sequence(first, last))
+    return terms.withColumn("month_idx", F.explode(months))
 
 
 def plan_list(plan: str = "plan_name"):
-    """Distinct non-null plans sorted by code point and joined with ','; NULL if none."""
-    plans = F.array_sort(F.collect_set(plan))
+    """Plans sorted by code point and joined with ','; NULL if none (NULLs skipped)."""
+    plans = F.array_sort(F.collect_list(plan))
     return F.when(F.size(plans) > 0, F.array_join(plans, ","))
 
 
@@ -42,15 +46,22 @@ def customer_month_mrr(term_months: DataFrame, with_plans: bool = True) -> DataF
     """Total revenue per non-null customer and month over overlapping terms.
 
     ``mrr`` sums the covering rows (NULLs skipped, NULL if all are NULL; it may
-    be zero or negative). ``plans`` lists the plans held that month.
+    be zero or negative). ``plans`` lists the distinct plans held that month.
+
+    With plans, a first hash aggregate per (customer, month, plan) removes
+    repeated plans and pre-sums revenue; the plan list is then collected over
+    those few rows per customer-month, which keeps the collecting aggregate
+    small and never groups raw terms.
     """
-    aggs = [money.total("mrr").alias("mrr")]
-    if with_plans:
-        aggs.append(plan_list().alias("plans"))
-    return (
-        term_months.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "month_idx")
-        .agg(*aggs)
+    rows = term_months.where(F.col("customer_id").isNotNull())
+    if not with_plans:
+        return rows.groupBy("customer_id", "month_idx").agg(money.total("mrr").alias("mrr"))
+    per_plan = rows.groupBy("customer_id", "month_idx", "plan_name").agg(
+        F.sum("mrr").alias("_mrr"), F.count("mrr").alias("_priced")
+    )
+    return per_plan.groupBy("customer_id", "month_idx").agg(
+        F.when(F.sum("_priced") > 0, F.sum("_mrr")).cast(money.TOTAL).alias("mrr"),
+        plan_list().alias("plans"),
     )
 
 
@@ -91,8 +102,6 @@ def customer_spells(timeline: DataFrame) -> DataFrame:
     of (customer, that difference). The window is over the customer-month
     grain, which holds at most one row per calendar month per customer.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("customer_id").orderBy("month_idx")
     runs = timeline.withColumn("_run", F.col("month_idx") - F.row_number().over(w))
     spells = runs.groupBy("customer_id", "_run").agg(
