@@ -309,6 +309,9 @@ SELECTS = {
                         (SELECT MIN(a.country) FROM country_aliases a WHERE lower(a.country) = lower(trim(u.country, ' '))),
                         trim(u.country, ' ')) END AS country FROM users u) nc ON nc.user_id = cm.customer_id
         GROUP BY nc.country, cm.month_idx""",
+    "plan_mrr": f"""SELECT plan_name AS plan, {_m('month_idx')} AS calendar_month, {_money('SUM(mrr_c)')} AS mrr,
+        COUNT(DISTINCT customer_id) AS customers FROM term_months WHERE customer_id IS NOT NULL
+        GROUP BY plan_name, month_idx""",
     "data_quality_profile": """SELECT * FROM (
         SELECT 'orphan_orders' AS "check", (SELECT COUNT(*) FROM billing_orders WHERE subscription_id IS NULL
             OR subscription_id NOT IN (SELECT subscription_id FROM subscriptions WHERE subscription_id IS NOT NULL)) AS n_rows

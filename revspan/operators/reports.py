@@ -70,6 +70,28 @@ def country_mrr(timeline: DataFrame, users: DataFrame) -> DataFrame:
     ).select("country", month_label("month_idx").alias("calendar_month"), "mrr", "customers")
 
 
+def plan_mrr(term_months: DataFrame) -> DataFrame:
+    """Monthly revenue and customers per canonical plan (the revenue mix).
+
+    Term-months are first reduced to one row per (plan, month, customer), so
+    a customer with many terms on one plan counts once and a large account
+    is a single row per plan and month before the final grouping.
+    """
+    per_customer = (
+        term_months.where(F.col("customer_id").isNotNull())
+        .groupBy("plan_name", "month_idx", "customer_id")
+        .agg(F.sum("mrr").alias("_mrr"))
+    )
+    return per_customer.groupBy("plan_name", "month_idx").agg(
+        money.total("_mrr").alias("mrr"), F.count(F.lit(1)).alias("customers")
+    ).select(
+        F.col("plan_name").alias("plan"),
+        month_label("month_idx").alias("calendar_month"),
+        "mrr",
+        "customers",
+    )
+
+
 SERIES = [
     ("mrr", "end_of_period_mrr"),
     ("active_customers", "active_customers"),

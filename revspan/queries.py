@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from revspan.calendar import Calendar, DEFAULT_CALENDAR
 from revspan.functions import money
 from revspan.functions.months import month_label
+from revspan.functions.text import canonical_plan
 from revspan.operators import cohorts, movements, quality, reports, staging, timeline
-from revspan.sources.readers import RawInputs, read_table, input_path
+from revspan.plans.model_run import relation_counts
+from revspan.sources.readers import RawInputs, input_path, read_table
 from revspan.sources.schemas import INPUTS
 
 
@@ -94,8 +96,6 @@ def normalise_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw plan spelling with its canonical form and row count."""
     s = _table(spark, data_dir, "subscriptions").where(F.col("plan_name").isNotNull())
     counts = s.groupBy("plan_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    from revspan.functions.text import canonical_plan
-
     return counts.select("plan_name", canonical_plan("plan_name").alias("plan"), "n_rows")
 
 
@@ -423,6 +423,11 @@ def country_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_mrr(customer_timeline(spark, data_dir), users)
 
 
+def plan_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and customers per canonical plan."""
+    return reports.plan_mrr(timeline.expand_to_months(staged_terms(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -440,8 +445,6 @@ def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the inputs and of the exported relations."""
-    from revspan.plans.model_run import relation_counts
-
     raw = _load(spark, data_dir, "subscriptions", "billing_orders", "users")
     t = customer_timeline(spark, data_dir, with_plans=True)
     relations = {
