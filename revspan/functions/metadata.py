@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revspan.functions.money import RATE, TAX
 
 # A plain decimal number, optionally signed: 1, 0.19, -2.5, .5
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Only a JSON object (after optional JSON white space) counts as metadata.
 OBJECT_START = r"^[ \t\r\n]*\{"
 

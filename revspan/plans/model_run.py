@@ -62,11 +62,11 @@ def build_timeline(raw: RawInputs, calendar: Calendar = DEFAULT_CALENDAR) -> Dat
     return timeline.customer_mrr(terms, calendar, with_plans=True)
 
 
-def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh working table and return a reader of it."""
+def materialise(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a fresh working table; return a reader of it and its path."""
     path = sinks.fresh_dir(spark, name)
     sinks.write_parquet(df, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
 
 
 @dataclass
@@ -100,7 +100,7 @@ def run_model(
     names = ("subscriptions", "billing_orders", "users")
     raw = RawInputs.load(spark, data_dir, names)
     base = out_dir or sinks.fresh_dir(spark, "mrr-run")
-    tl = materialise(spark, build_timeline(raw, calendar), "timeline")
+    tl, work = materialise(spark, build_timeline(raw, calendar), "timeline")
     totals = movements.waterfall(movements.customer_movements(tl, calendar))
     wf = movements.present_waterfall(totals).orderBy("calendar_month")
     retained = cohorts.present_cells(cohorts.cohort_retention(tl)).orderBy(
@@ -125,6 +125,7 @@ def run_model(
     counts = {r.table_name: r.n_rows for r in counts_df.collect()}  # one row per relation
     for name, n in counts.items():
         log.info("%s: %d rows", name, n)
+    sinks.remove_own(spark, work)  # every report is written; the working timeline is done
     return RunResult(written["mrr_waterfall"], base, paths, bad, counts)
 
 

@@ -38,6 +38,8 @@ D = datetime.date
         (" 2024-03-01", None),
         ("2024-03-01 ", None),
         ("2024-3-1", None),
+        ("2024-03-01\n", None),
+        ("2024-03-01T10:00:00Z\n", None),
         (None, None),
     ],
 )
@@ -68,6 +70,7 @@ META_CASES = [
     ('[{"currency": "EUR"}]', None, None, "0.0000"),
     ('{"currency": "EUR", "exchange_rate": 0, "note": "paid \\"late\\""}', "EUR", "0E-6", "0.0000"),
     ('{"currency": "EUR", "exchange_rate": -1.2, "tax_percentage": true}', "EUR", "-1.200000", "0.0000"),
+    ('{"currency": "EUR", "exchange_rate": "1.0\\n", "tax_percentage": " 0.19"}', "EUR", None, "0.0000"),
 ]
 
 
