@@ -14,7 +14,7 @@ import os
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revspan.calendar import Calendar, DEFAULT_CALENDAR
@@ -111,18 +111,22 @@ def run_model(
         "cohort_retention": os.path.join(base, "cohort_retention"),
         "customer_mrr": os.path.join(base, "customer_mrr"),
     }
-    sinks.write_csv(wf, paths["mrr_waterfall"], single_file=True)
-    sinks.write_csv(retained, paths["cohort_retention"], single_file=True)
-    sinks.write_csv(timeline.present_timeline(tl), paths["customer_mrr"])
+    # Output row counts are observed while writing, so no output is read twice.
+    observed = {name: Observation(name) for name in paths}
+    reports = {"mrr_waterfall": wf, "cohort_retention": retained, "customer_mrr": timeline.present_timeline(tl)}
+    for name, df in reports.items():
+        counted = df.observe(observed[name], F.count(F.lit(1)).alias("n_rows"))
+        sinks.write_csv(counted, paths[name], single_file=name != "customer_mrr")
 
     written = read_outputs(spark, paths)
     bad = quality.balance_check(written["mrr_waterfall"], tolerance).collect()  # bounded: <= months
     for row in bad:
         log.warning("waterfall does not balance in %s: diff %s", row.calendar_month, row.diff)
-    counts_df = relation_counts(
-        {"subscriptions": raw.subscriptions, "billing_orders": raw.billing_orders, "users": raw.users, **written}
+    inputs = relation_counts(
+        {"subscriptions": raw.subscriptions, "billing_orders": raw.billing_orders, "users": raw.users}
     )
-    counts = {r.table_name: r.n_rows for r in counts_df.collect()}  # one row per relation
+    counts = {r.table_name: r.n_rows for r in inputs.collect()}  # one row per input
+    counts.update({name: obs.get["n_rows"] for name, obs in observed.items()})
     for name, n in counts.items():
         log.info("%s: %d rows", name, n)
     sinks.remove_own(spark, work)  # every report is written; the working timeline is done
