@@ -47,3 +47,17 @@ def test_row_order_and_partitioning_do_not_matter(spark, small_dir):
     a = movements.mrr_waterfall(tl)
     b = movements.mrr_waterfall(shuffled)
     assert rows(a) == rows(b)
+
+
+def test_session_time_zone_does_not_matter(spark, odd_dir):
+    from revspan import queries
+
+    base_dates = rows(queries.normalise_dates(spark, odd_dir))
+    base_wf = rows(queries.mrr_waterfall(spark, odd_dir))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert rows(queries.normalise_dates(spark, odd_dir)) == base_dates
+        assert rows(queries.mrr_waterfall(spark, odd_dir)) == base_wf
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
