@@ -156,6 +156,51 @@ def customer_movements(
     return t.select("customer_id", *carry, F.inline(rows))
 
 
+def movements_from_term_months(
+    term_months: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Movement rows straight from term-months, with one aggregate and no window.
+
+    ``term_months`` is any relation of (customer_id, month_idx, mrr) rows whose
+    per-month sums form the timeline: the fanned-out terms, or the timeline
+    itself. Each row counts twice: as closing revenue of its own month and as
+    opening revenue of the next. One aggregate per (customer, month) then
+    yields both sides of every month: a month with closing rows is a
+    classified row, a month with only opening rows is a churn row. This is
+    the same relation as :func:`customer_movements` over the timeline, but
+    the plan shuffles once (partial aggregation absorbs large accounts) where
+    the timeline followed by a customer window shuffles twice.
+    """
+    sides = F.array(
+        F.struct(F.col("month_idx").alias("m"), F.lit(True).alias("closing")),
+        F.struct((F.col("month_idx") + 1).alias("m"), F.lit(False).alias("closing")),
+    )
+    rows = term_months.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "mrr", F.inline(sides)
+    )
+    closing = F.col("closing")
+    both = rows.where(F.col("m") <= calendar.last_index).groupBy("customer_id", "m").agg(
+        F.count_if(closing).alias("n_end"),
+        money.total(F.when(closing, F.col("mrr"))).alias("end_sum"),
+        money.total(F.when(~closing, F.col("mrr"))).alias("start_sum"),
+    )
+    active = F.col("n_end") > 0
+    p = F.when(active, F.coalesce("start_sum", money.zero_total())).otherwise(F.col("start_sum"))
+    e = F.when(active, F.col("end_sum")).otherwise(money.zero_total())
+    moves = classify(p, e)
+    churn_lost = (-F.col("start_sum")).cast(money.TOTAL)
+    return both.select(
+        "customer_id",
+        F.col("m").alias("month_idx"),
+        p.cast(money.TOTAL).alias("mrr_start"),
+        e.cast(money.TOTAL).alias("mrr_end"),
+        F.when(active, moves["new_mrr"]).otherwise(money.zero_total()).alias("new_mrr"),
+        F.when(active, moves["expansion_mrr"]).otherwise(money.zero_total()).alias("expansion_mrr"),
+        F.when(active, moves["contraction_mrr"]).otherwise(money.zero_total()).alias("contraction_mrr"),
+        F.when(active, moves["lost_mrr"]).otherwise(churn_lost).alias("lost_mrr"),
+    )
+
+
 def dedupe_movements(movements: DataFrame) -> DataFrame:
     """One row per (customer, month): greatest opening, closing, new and expansion,
     least contraction and lost. Keys are already unique, so rows pass unchanged."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revspan.functions import money
+from revspan.operators import cohorts
 from revspan.functions.months import month_label
 from revspan.functions.text import trim_spaces
 
@@ -200,9 +201,7 @@ def retention_summary(retained: DataFrame, ages: tuple[int, ...] = (12, 24)) ->
 
 def cohort_waterfall_reconciliation(totals: DataFrame, retained: DataFrame) -> DataFrame:
     """Closing revenue of each waterfall month against the cohorts' revenue in it."""
-    by_month = retained.groupBy(
-        (F.col("cohort_idx") + F.col("month_number")).alias("month_idx")
-    ).agg(money.total("retained_mrr").alias("cohort_mrr"))
+    by_month = cohorts.cohort_totals_by_month(retained)
     zero = F.lit(0).cast(money.TOTAL)
     joined = totals.join(F.broadcast(by_month), "month_idx", "left")
     cohort = F.coalesce("cohort_mrr", zero)

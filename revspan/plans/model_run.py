@@ -101,7 +101,7 @@ def run_model(
     raw = RawInputs.load(spark, data_dir, names)
     base = out_dir or sinks.fresh_dir(spark, "mrr-run")
     tl, work = materialise(spark, build_timeline(raw, calendar), "timeline")
-    totals = movements.waterfall(movements.customer_movements(tl, calendar))
+    totals = movements.waterfall(movements.movements_from_term_months(tl, calendar))
     wf = movements.present_waterfall(totals).orderBy("calendar_month")
     retained = cohorts.present_cells(cohorts.cohort_retention(tl)).orderBy(
         "cohort_month", "month_number"
@@ -173,7 +173,7 @@ def mrr_waterfall_export(
     """Build the waterfall, write it sorted by month, check the written report."""
     raw = RawInputs.load(spark, data_dir)
     tl = build_timeline(raw)
-    wf = movements.present_waterfall(movements.waterfall(movements.customer_movements(tl)))
+    wf = movements.present_waterfall(movements.waterfall(movements.movements_from_term_months(tl)))
     path = sinks.output_dir(spark, "mrr_movements", out_dir)
     sinks.write_csv(wf.orderBy("calendar_month"), path, single_file=True)
     written = read_outputs(spark, {"mrr_waterfall": path})["mrr_waterfall"]

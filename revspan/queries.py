@@ -47,7 +47,8 @@ def customer_timeline(
 
 
 def _movements(spark, data_dir, calendar=DEFAULT_CALENDAR) -> DataFrame:
-    return movements.customer_movements(customer_timeline(spark, data_dir, calendar), calendar)
+    months = timeline.expand_to_months(staged_terms(spark, data_dir), calendar)
+    return movements.movements_from_term_months(months, calendar)
 
 
 def _waterfall_totals(spark, data_dir, calendar=DEFAULT_CALENDAR) -> DataFrame:
@@ -391,7 +392,7 @@ def retention_summary(
 def cohort_waterfall_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's closing revenue against the revenue of all cohorts in it."""
     t = customer_timeline(spark, data_dir)
-    totals = movements.waterfall(movements.customer_movements(t))
+    totals = movements.waterfall(movements.movements_from_term_months(t))
     return reports.cohort_waterfall_reconciliation(totals, cohorts.cohort_retention(t))
 
 
@@ -451,7 +452,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "subscriptions": raw.subscriptions,
         "billing_orders": raw.billing_orders,
         "users": raw.users,
-        "mrr_waterfall": movements.waterfall(movements.customer_movements(t)),
+        "mrr_waterfall": movements.waterfall(movements.movements_from_term_months(t)),
         "cohort_retention": cohorts.cohort_retention(t),
         "customer_mrr": t,
     }

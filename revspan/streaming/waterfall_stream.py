@@ -89,7 +89,7 @@ class WaterfallUpdater:
         new_state = fold(prev, month_deltas(new_orders, self.terms, self.calendar))
         sinks.write_parquet(new_state, self.state.path(batch_id + 1))
         tl = state_timeline(self.spark.read.parquet(self.state.path(batch_id + 1)))
-        totals = movements.waterfall(movements.customer_movements(tl, self.calendar))
+        totals = movements.waterfall(movements.movements_from_term_months(tl, self.calendar))
         wf = movements.present_waterfall(totals).orderBy("calendar_month")
         sinks.write_parquet(wf.coalesce(1), self.waterfall_dir)
 

@@ -37,7 +37,18 @@ def test_cohort_table_scans_each_input_once(spark, small_dir):
     assert plan.count("FileScan parquet") == 2
 
 
+def _windows(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if line.strip().lstrip("+- :").startswith("Window ")]
+
+
 def test_windows_are_partitioned(spark, small_dir):
-    plan = _plan(queries.customer_movements(spark, small_dir))
-    windows = [line for line in plan.splitlines() if " Window " in f" {line.strip()} "]
-    assert windows and all("customer_id" in w for w in windows)
+    for name in ("classify_movements", "churn_rows", "cohort_retention", "customer_spells"):
+        windows = _windows(_plan(getattr(queries, name)(spark, small_dir)))
+        assert windows and all("customer_id" in w or "cohort_idx" in w for w in windows), name
+
+
+def test_waterfall_needs_no_window(spark, small_dir):
+    """Opening and closing revenue come from one (customer, month) aggregate."""
+    plan = _plan(queries.mrr_waterfall(spark, small_dir))
+    assert not _windows(plan)
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
