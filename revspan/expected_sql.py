@@ -312,6 +312,13 @@ SELECTS = {
     "plan_mrr": f"""SELECT plan_name AS plan, {_m('month_idx')} AS calendar_month, {_money('SUM(mrr_c)')} AS mrr,
         COUNT(DISTINCT customer_id) AS customers FROM term_months WHERE customer_id IS NOT NULL
         GROUP BY plan_name, month_idx""",
+    "net_revenue_retention": f"""SELECT {_m('b.month_idx')} AS calendar_month, COUNT(*) AS base_customers,
+        {_money('SUM(b.mrr_c)')} AS base_mrr, {_money('SUM(COALESCE(n.mrr_c, 0))')} AS retained_mrr,
+        {_pct('sign(SUM(COALESCE(n.mrr_c, 0))) * ((2 * abs(1000 * SUM(COALESCE(n.mrr_c, 0))) + SUM(b.mrr_c)) // (2 * SUM(b.mrr_c)))')} AS nrr_pct
+        FROM (SELECT customer_id, month_idx + 12 AS month_idx, mrr_c FROM cm WHERE mrr_c > 0) b
+        JOIN cal m ON m.month_idx = b.month_idx
+        LEFT JOIN cm n ON n.customer_id = b.customer_id AND n.month_idx = b.month_idx
+        GROUP BY b.month_idx""",
     "data_quality_profile": """SELECT * FROM (
         SELECT 'orphan_orders' AS "check", (SELECT COUNT(*) FROM billing_orders WHERE subscription_id IS NULL
             OR subscription_id NOT IN (SELECT subscription_id FROM subscriptions WHERE subscription_id IS NOT NULL)) AS n_rows

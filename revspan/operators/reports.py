@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revspan.calendar import Calendar, DEFAULT_CALENDAR
 from revspan.functions import money
 from revspan.operators import cohorts
 from revspan.functions.months import month_label
@@ -93,6 +94,43 @@ def plan_mrr(term_months: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue_retention(
+    timeline: DataFrame, months: int = 12, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Revenue kept from the customers paying ``months`` months earlier.
+
+    For each month m: the customers with positive revenue in m - months are
+    the base; ``base_mrr`` is their revenue then and ``retained_mrr`` their
+    revenue in m (0 for those without a row). ``nrr_pct`` is
+    100 * retained / base, expansions included, so it may exceed 100.
+    Each timeline row is counted as "now" in its month and as "base" in the
+    month ``months`` later, and one (customer, month) aggregate pairs them:
+    no self join of the timeline.
+    """
+    sides = F.array(
+        F.struct(F.col("month_idx").alias("m"), F.lit(True).alias("now")),
+        F.struct((F.col("month_idx") + months).alias("m"), F.lit(False).alias("now")),
+    )
+    rows = timeline.where(F.col("mrr").isNotNull()).select("customer_id", "mrr", F.inline(sides))
+    per = rows.where(F.col("m") <= calendar.last_index).groupBy("customer_id", "m").agg(
+        money.total(F.when(~F.col("now"), F.col("mrr"))).alias("base"),
+        money.total(F.when(F.col("now"), F.col("mrr"))).alias("current"),
+    )
+    paid = per.where(F.col("base") > 0)
+    out = paid.groupBy("m").agg(
+        money.total("base").alias("base_mrr"),
+        money.total(F.coalesce("current", money.zero_total())).alias("retained_mrr"),
+        F.count(F.lit(1)).alias("base_customers"),
+    )
+    return out.select(
+        month_label("m").alias("calendar_month"),
+        "base_customers",
+        "base_mrr",
+        "retained_mrr",
+        money.percent("retained_mrr", "base_mrr").alias("nrr_pct"),
+    )
+
+
 SERIES = [
     ("mrr", "end_of_period_mrr"),
     ("active_customers", "active_customers"),

@@ -429,6 +429,11 @@ def plan_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.plan_mrr(timeline.expand_to_months(staged_terms(spark, data_dir)))
 
 
+def net_revenue_retention(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Twelve-month net revenue retention per calendar month."""
+    return reports.net_revenue_retention(customer_timeline(spark, data_dir), months)
+
+
 # ---------------------------------------------------------------- quality
 
 
