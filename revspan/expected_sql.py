@@ -386,8 +386,17 @@ SELECTS = {
         ORDER BY order_id, loaded_at ASC""",
 }
 
-# The streaming waterfall equals the batch waterfall over first-landed copies of each order.
-SELECTS["streaming_mrr_waterfall"] = None
+# The streamed waterfall is the batch waterfall over the first-landed copy of
+# each matched order (least loaded_at, then least row, as the stream keeps).
+FIRST_LANDED_CTE = """
+first_orders AS (
+  SELECT DISTINCT ON (order_id) * FROM billing_orders
+  WHERE subscription_id IN (SELECT subscription_id FROM subscriptions)
+  ORDER BY order_id, loaded_at NULLS FIRST, subscription_id NULLS FIRST, order_date NULLS FIRST,
+    gross_amount NULLS FIRST, checkout_metadata NULLS FIRST
+),"""
+SELECTS["streaming_mrr_waterfall"] = WATERFALL_SELECT
+ON_FIRST_LANDED = {"streaming_mrr_waterfall"}
 
 
 def statement(name: str) -> str | None:
@@ -395,6 +404,9 @@ def statement(name: str) -> str | None:
     sel = SELECTS.get(name)
     if sel is None:
         return None
+    if name in ON_FIRST_LANDED:
+        ctes = MODEL_CTES.replace("FROM billing_orders", "FROM first_orders")
+        return f"WITH {FIRST_LANDED_CTE}{ctes}\n{sel}"
     return f"WITH {MODEL_CTES}\n{sel}"
 
 

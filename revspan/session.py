@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Reporting runs are batch jobs; turn the web UI on for interactive debugging.
+    "spark.ui.enabled": "false",
 }
 
 
