@@ -9,10 +9,11 @@ of the exact value:
 
 * ``gross decimal(15,2) / (1 + tax) decimal(7,4)`` keeps 10 digits; any
   non-tie quotient is at least ``5e-10`` away from a half cent.
-* ``gross / ((1 + tax) * rate)`` keeps 15 digits; exact for rates below
-  about 1000 local units per euro.
+* ``gross / ((1 + tax) * rate)`` keeps only 15 digits, which can land on a
+  false half cent for very large rates; :func:`exact_cents` checks the
+  candidate with an exact remainder and corrects it by one cent.
 * ``decimal(18,2) / 12`` keeps 6 digits; quotients are multiples of 1/12 cent.
-* Percentages cast both sides to ``decimal(18,2)`` and keep 16 digits.
+* Percentages use the same exact check on ``decimal(18,2)`` operands.
 """
 
 from __future__ import annotations
@@ -55,13 +56,38 @@ def net_of_tax(gross: Column | str, tax: Column | str) -> Column:
     return cents(F.try_divide(_col(gross), _dec("1") + _col(tax)))
 
 
+def exact_round(num: Column, den: Column, digits: int, out_type: str) -> Column:
+    """``num / den`` rounded to ``digits`` decimals half away from zero, exactly.
+
+    For decimals whose declared precision is at most 20 digits (``num`` with
+    at most 2 decimals, ``den`` with at most 10). Spark's quotient gives a
+    candidate ``c``; with ``r = |num| - |c| * |den|`` (exact) and ``h`` half a
+    unit of the last digit times ``|den|``, the candidate is right when
+    ``-h <= r < h``, one unit too small when ``r >= h`` and one unit too large
+    when ``r < -h``.
+    """
+    unit = _dec(str(Decimal(1).scaleb(-digits)))
+    c = F.round(F.try_divide(num, den), digits).try_cast(f"decimal(17,{digits})")
+    mag, d = F.abs(c), F.abs(den)
+    r = F.abs(num) - (mag * d).try_cast("decimal(32,12)")
+    h = d * _dec(str(Decimal(5).scaleb(-digits - 1)))
+    fixed = F.when(r >= h, mag + unit).when(r < -h, mag - unit).otherwise(mag)
+    sign = (F.signum(num) * F.signum(den)).cast("decimal(1,0)")
+    return F.when(c.isNotNull(), (fixed * sign).try_cast(out_type))
+
+
+def exact_cents(num: Column, den: Column) -> Column:
+    """``num / den`` rounded to cents half away from zero, exactly."""
+    return exact_round(num, den, 2, MONEY)
+
+
 def to_euro(gross: Column | str, tax: Column | str, rate: Column | str) -> Column:
     """``gross / ((1 + tax) * rate)`` to cents from the unrounded net.
 
     NULL unless ``rate > 0``, and NULL when gross is NULL or ``1 + tax`` is 0.
     """
     r = _col(rate)
-    return F.when(r > 0, cents(F.try_divide(_col(gross), (_dec("1") + _col(tax)) * r)))
+    return F.when(r > 0, exact_cents(_col(gross), (_dec("1") + _col(tax)) * r))
 
 
 def monthly(annual: Column | str) -> Column:
@@ -77,12 +103,10 @@ def total(x: Column | str) -> Column:
 def percent(part: Column | str, whole: Column | str, digits: int = 1) -> Column:
     """``100 * part / whole`` rounded half away from zero; NULL when whole is 0."""
     num = _col(part).cast("decimal(18,2)") * _dec("100")
-    q = F.try_divide(num, _col(whole).cast("decimal(18,2)"))
-    return F.round(q, digits).try_cast(f"decimal(10,{digits})")
+    return exact_round(num, _col(whole).cast("decimal(18,2)"), digits, f"decimal(10,{digits})")
 
 
 def ratio_percent(part: Column | str, whole: Column | str, digits: int = 1) -> Column:
     """``100 * part / whole`` for counts, rounded half away from zero."""
-    num = _col(part).cast("decimal(20,0)") * _dec("100")
-    q = F.try_divide(num, _col(whole).cast("decimal(20,0)"))
-    return F.round(q, digits).try_cast(f"decimal(10,{digits})")
+    num = _col(part).cast("decimal(18,0)") * _dec("100")
+    return exact_round(num, _col(whole).cast("decimal(18,0)"), digits, f"decimal(10,{digits})")

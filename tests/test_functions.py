@@ -100,6 +100,10 @@ def test_checkout_metadata(spark, text, cur, rate, tax):
         ("100.00", "0.19", "0", "84.03", None),
         ("100.00", "0.19", "-1", "84.03", None),
         (None, "0.19", "1.0", None, None),
+        # Exact quotient 0.0349999999999999964...: a 15-digit quotient would say 0.04.
+        ("34306.93", "0.0001", "980099.990001", "34303.50", "0.03"),
+        ("-34306.93", "0.0001", "980099.990001", "-34303.50", "-0.03"),
+        ("100.00", "-1.5", "1.0", "-200.00", "-200.00"),
     ],
 )
 def test_net_amounts(spark, gross, tax, rate, net_local, net_eur):
