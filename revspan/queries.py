@@ -179,9 +179,11 @@ def customer_month_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("customer_id", month_label("month_idx").alias("calendar_month"), "plans")
 
 
-def customer_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_mrr(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The customer-month revenue timeline with the plans held."""
-    return timeline.present_timeline(customer_timeline(spark, data_dir, with_plans=True))
+    return timeline.present_timeline(customer_timeline(spark, data_dir, calendar, with_plans=True))
 
 
 def customer_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +246,11 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mrr_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def mrr_waterfall(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The monthly revenue waterfall."""
-    return movements.present_waterfall(_waterfall_totals(spark, data_dir))
+    return movements.present_waterfall(_waterfall_totals(spark, data_dir, calendar))
 
 
 def order_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,14 +361,19 @@ def retention_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select(month_label("cohort_idx").alias("cohort_month"), "month_number", "mrr_retention_pct")
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The cohort retention table."""
-    return cohorts.present_cells(_retained(spark, data_dir))
+    return cohorts.present_cells(_retained(spark, data_dir, calendar))
 
 
-def dense_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_cohort_retention(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Cohort retention with every cohort-age cell present."""
-    return cohorts.present_cells(cohorts.dense_cohort_retention(_retained(spark, data_dir)))
+    retained = _retained(spark, data_dir, calendar)
+    return cohorts.present_cells(cohorts.dense_cohort_retention(retained, calendar))
 
 
 def renewal_rate(spark: SparkSession, data_dir: str, age: int = 12) -> DataFrame:

@@ -61,3 +61,16 @@ def test_session_time_zone_does_not_matter(spark, odd_dir):
         assert rows(queries.mrr_waterfall(spark, odd_dir)) == base_wf
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_shorter_calendar_is_a_cut_of_the_timeline(spark, small_dir):
+    """A calendar of 2024 only: the timeline is the 2024 part of the full one."""
+    from revspan import queries
+
+    full = queries.customer_mrr(spark, small_dir).where("calendar_month like '2024-%'")
+    year = queries.customer_mrr(spark, small_dir, Calendar("2024-01", "2024-12"))
+    assert rows(year) == rows(full)
+    wf = queries.mrr_waterfall(spark, small_dir, Calendar("2024-01", "2024-12")).collect()
+    assert {r.calendar_month for r in wf} <= {f"2024-{m:02d}" for m in range(1, 13)}
+    first = [r for r in wf if r.calendar_month == "2024-01"]
+    assert not first or first[0].start_of_period_mrr == 0
