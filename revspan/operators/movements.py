@@ -13,12 +13,19 @@ p > 0 and e = 0       lost = -p
 A customer with no row in ``m + 1`` (and ``m + 1`` inside the calendar) gets a
 churn row there with ``lost = -e``.
 
-Both the previous and the next month come from one window over the
-customer-month timeline (``lag``/``lead``, checked for adjacency so a gap
-reads as 0), and each timeline row emits its classified row plus, when due,
-its churn row through one ``inline`` generator: the timeline is scanned and
-shuffled once. The timeline holds at most one row per customer per calendar
-month, so a window partition is small even for the largest account.
+Two plans compute the same movement rows:
+
+* :func:`movements_from_term_months` (used by the reports): every term-month
+  counts as closing revenue of its month and opening revenue of the next, and
+  one aggregate per (customer, month) yields classified and churn rows alike.
+  No window and no second shuffle; partial aggregation absorbs accounts with
+  many terms.
+* :func:`customer_movements` over the timeline: ``lag``/``lead`` over one
+  customer window (checked for adjacency, so a gap reads as 0), each row
+  emitting its classified row and, when due, its churn row through one
+  ``inline`` generator. The timeline holds at most one row per customer per
+  calendar month, so window partitions stay small for the largest account.
+  :func:`previous_month` and :func:`churn_rows` expose its two halves.
 """
 
 from __future__ import annotations
