@@ -74,3 +74,15 @@ def test_shorter_calendar_is_a_cut_of_the_timeline(spark, small_dir):
     assert {r.calendar_month for r in wf} <= {f"2024-{m:02d}" for m in range(1, 13)}
     first = [r for r in wf if r.calendar_month == "2024-01"]
     assert not first or first[0].start_of_period_mrr == 0
+
+
+def test_both_movement_plans_agree(spark, odd_dir):
+    """The window plan over the timeline and the single-aggregate plan over
+    term-months give the same movement rows."""
+    from revspan import queries
+    from revspan.operators import timeline
+
+    terms = queries.staged_terms(spark, odd_dir)
+    by_window = movements.customer_movements(timeline.customer_mrr(terms, with_plans=False))
+    by_aggregate = movements.movements_from_term_months(timeline.expand_to_months(terms))
+    assert rows(by_window) == rows(by_aggregate.select(*by_window.columns))
