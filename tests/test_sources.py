@@ -41,3 +41,16 @@ def test_csv_round_trip(spark, small_dir, tmp_dir):
     sinks.write_csv(src, path)
     back = read_table(spark, path, BILLING_ORDERS, "billing_orders", fmt="csv")
     assert rows(back) == rows(src)
+
+
+def test_run_stops_before_writing_when_an_input_is_missing(spark, small_dir, tmp_dir):
+    from revspan.plans.model_run import run_model
+
+    partial = os.path.join(tmp_dir, "partial_run")
+    os.makedirs(partial)
+    for name in ("subscriptions", "billing_orders"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), partial)
+    out = os.path.join(tmp_dir, "reports")
+    with pytest.raises(InputError):
+        run_model(spark, partial, out)  # users is missing
+    assert not os.path.exists(out)
