@@ -64,16 +64,18 @@ def exact_round(num: Column, den: Column, digits: int, out_type: str) -> Column:
     candidate ``c``; with ``r = |num| - |c| * |den|`` (exact) and ``h`` half a
     unit of the last digit times ``|den|``, the candidate is right when
     ``-h <= r < h``, one unit too small when ``r >= h`` and one unit too large
-    when ``r < -h``.
+    when ``r < -h``. The expression is branch-free arithmetic, so Spark
+    evaluates each shared part (the division, the candidate) once per row,
+    and a NULL or zero divisor gives NULL.
     """
     unit = _dec(str(Decimal(1).scaleb(-digits)))
     c = F.round(F.try_divide(num, den), digits).try_cast(f"decimal(17,{digits})")
     mag, d = F.abs(c), F.abs(den)
     r = F.abs(num) - (mag * d).try_cast("decimal(32,12)")
     h = d * _dec(str(Decimal(5).scaleb(-digits - 1)))
-    fixed = F.when(r >= h, mag + unit).when(r < -h, mag - unit).otherwise(mag)
+    adjust = ((r >= h).cast("int") - (r < -h).cast("int")).cast("decimal(2,0)")
     sign = (F.signum(num) * F.signum(den)).cast("decimal(1,0)")
-    return F.when(c.isNotNull(), (fixed * sign).try_cast(out_type))
+    return ((mag + unit * adjust) * sign).try_cast(out_type)
 
 
 def exact_cents(num: Column, den: Column) -> Column:
@@ -86,8 +88,8 @@ def to_euro(gross: Column | str, tax: Column | str, rate: Column | str) -> Colum
 
     NULL unless ``rate > 0``, and NULL when gross is NULL or ``1 + tax`` is 0.
     """
-    r = _col(rate)
-    return F.when(r > 0, exact_cents(_col(gross), (_dec("1") + _col(tax)) * r))
+    usable = F.when(_col(rate) > 0, _col(rate))
+    return exact_cents(_col(gross), (_dec("1") + _col(tax)) * usable)
 
 
 def monthly(annual: Column | str) -> Column:
