@@ -65,3 +65,22 @@ def test_waterfall_stream_matches_batch(spark, small_dir, tmp_dir, landing):
     batch = movements.mrr_waterfall(timeline.customer_mrr(terms, with_plans=False))
     assert rows(streamed) == rows(batch)
     assert streamed.where(F.col("calendar_month").isNull()).count() == 0
+
+
+def test_replayed_batch_rewrites_only_itself(spark, small_dir, tmp_dir):
+    """A batch handled twice (a crash after writing, before the checkpoint
+    commit) leaves the same rows as handling it once."""
+    from revspan.streaming.order_staging import OrderStager
+
+    raw = RawInputs.load(spark, small_dir)
+    orders = raw.billing_orders
+    cut = orders.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    first, second = orders.where(F.col("loaded_at") <= cut), orders.where(F.col("loaded_at") > cut)
+    table = os.path.join(tmp_dir, "staged")
+    stager = OrderStager(spark, raw.subscriptions, table)
+    stager(first, 0)
+    stager(second, 1)
+    stager(second, 1)  # replay
+    out = spark.read.parquet(table).select(*STAGED_WITH_LOAD)
+    assert out.groupBy("order_id").count().where("count > 1").count() == 0
+    assert rows(out) == rows(_expected_staged(spark, small_dir))
