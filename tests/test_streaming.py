@@ -84,3 +84,19 @@ def test_replayed_batch_rewrites_only_itself(spark, small_dir, tmp_dir):
     out = spark.read.parquet(table).select(*STAGED_WITH_LOAD)
     assert out.groupBy("order_id").count().where("count > 1").count() == 0
     assert rows(out) == rows(_expected_staged(spark, small_dir))
+
+
+def test_waterfall_batch_replay_is_idempotent(spark, small_dir, tmp_dir):
+    from revspan.streaming.waterfall_stream import WaterfallUpdater
+
+    raw = RawInputs.load(spark, small_dir)
+    orders = raw.billing_orders
+    cut = orders.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    updater = WaterfallUpdater(spark, raw.subscriptions, os.path.join(tmp_dir, "wf"))
+    updater(orders.where(F.col("loaded_at") <= cut), 0)
+    updater(orders.where(F.col("loaded_at") > cut), 1)
+    once = rows(spark.read.parquet(updater.waterfall_dir))
+    updater(orders.where(F.col("loaded_at") > cut), 1)  # replay after a crash
+    assert rows(spark.read.parquet(updater.waterfall_dir)) == once
+    terms = staging.stage_subscriptions(raw.subscriptions, first_landed(orders))
+    assert once == rows(movements.mrr_waterfall(timeline.customer_mrr(terms, with_plans=False)))
