@@ -113,9 +113,9 @@ def compress_record(record: bytes, compressor: zstandard.ZstdCompressor) -> byte
     if separator in frame:
         # Bytes of the record stand in the frame as they are; a new block between them parts them.
         stream = compressor.compressobj(size=len(record))
-        half = len(separator) // 2
-        blocks = record.replace(separator, separator[:half] + b"\0" + separator + b"\0" + separator[half:])
-        blocks = blocks.split(b"\0" + separator + b"\0")
+        first, *rest = record.split(separator)
+        blocks = [first + separator[:4], *(separator[4:] + part + separator[:4] for part in rest)]
+        blocks[-1] = blocks[-1][:-4]
         frame = b"".join(stream.compress(b) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for b in blocks)
         frame += stream.flush()
     return frame
