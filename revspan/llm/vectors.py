@@ -29,7 +29,7 @@ class Search:
     """Size of the index and depth of the search."""
 
     nearest: int = 20
-    sample: int = 20_000  # vectors the centroids are fitted on; all vectors are indexed
+    sample: int = 20_000  # about so many vectors the centroids are fitted on; all vectors are indexed
     list_size: int = 500  # wanted length of a list, as far as the sample allows centroids
     probed: float = 0.3  # share of the lists that a query looks through
     least_probed: int = 8
@@ -154,8 +154,8 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, search: Search = Sea
     if not total:
         return vectors.sparkSession.createDataFrame([], empty)
     length = float(np.sqrt(length2))
-    sample = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(search.sample).select("embedding")
-    fitted = np.array([r[0] for r in sample.collect()])
+    sample = sound.sample(min(1.0, search.sample / total), seed=search.seed).select("embedding").collect()
+    fitted = np.array([r[0] for r in sample or sound.select("embedding").take(1)])
     lists = int(np.clip(total // search.list_size, 1, max(1, len(fitted) // 20)))
     centroids = fit_centroids(lengthen(fitted, length), lists, search.seed)
     probes = min(len(centroids), max(search.least_probed, int(np.ceil(search.probed * len(centroids)))))

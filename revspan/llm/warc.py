@@ -31,7 +31,7 @@ DICTIONARY = b"]*M\x18"
 #: Payloads from this size on are archived once; later copies refer to the first.
 REVISIT_BYTES = 1000
 DICTIONARY_BYTES = 112_640
-#: The dictionary is trained on at most this many records, and this much of each.
+#: The dictionary is trained on about this many records, and at most this much of each.
 SAMPLE_RECORDS = 1000
 SAMPLE_BYTES = 16_384
 
@@ -44,16 +44,10 @@ def train_dictionary(records: DataFrame, payload: str = "payload") -> bytes | No
 
     None if the records are too few or too small for one.
     """
-    size = F.octet_length(payload)
-    sample = (
-        records.where(size > 0)
-        .select("record_id", F.substring(payload, 1, SAMPLE_BYTES).alias("part"))
-        .orderBy(F.xxhash64("record_id"), "record_id")
-        .limit(SAMPLE_RECORDS)
-        .collect()
-    )
+    share = min(1.0, SAMPLE_RECORDS / max(1, records.count()))
+    sample = records.sample(share, seed=1).select(F.substring(payload, 1, SAMPLE_BYTES).alias("part")).collect()
     separator = SEPARATOR.encode()
-    parts = [part for r in sample if separator not in (part := bytes(r["part"]))]
+    parts = [part for r in sample if (part := bytes(r["part"])) and separator not in part]
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
     except zstandard.ZstdError:
