@@ -6,7 +6,8 @@ the signature meet as candidates, and their exact Jaccard similarity decides.
 Linked lines form components, of which only the first line stays.
 
 A line takes part from a least length on: short ones ("Yes.", "Contents")
-repeat without being copies.
+repeat without being copies. Lines are told apart by 64-bit digests; among ten
+billion distinct lines about three pairs share one by chance.
 """
 
 from __future__ import annotations
@@ -86,13 +87,13 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in _chunks(batch):
                 ids, numbers, lines = zip(*part, strict=True)
-                digests = [hashlib.blake2b(line.encode(), digest_size=16).digest() for line in lines]
+                digests = b"".join(hashlib.blake2b(line.encode(), digest_size=8).digest() for line in lines)
                 values = band_values(list(lines))
                 bands = pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * BANDS, values.ravel())
-                cols = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(digests), bands]
-                yield pa.RecordBatch.from_arrays(cols, ["doc_id", "line", "digest", "bands"])
+                cols = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(np.frombuffer(digests, np.int64)), bands]
+                yield pa.RecordBatch.from_arrays(cols, ["doc_id", "line", "id", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line long, digest binary, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line long, id long, bands array<long>")
 
 
 def similar_links(lines: list[str]) -> list[tuple[int, int]]:
@@ -124,35 +125,36 @@ def similar_links(lines: list[str]) -> list[tuple[int, int]]:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rep`` and ``text`` of the lines ``wanted``."""
-    numbers = wanted.groupBy(F.col("rep.doc_id").alias("doc_id")).agg(F.collect_set("rep.line").alias("lines"))
+    """``id`` and ``text`` of the ``wanted`` lines (``id``, ``doc_id``, ``line``)."""
+    numbers = wanted.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("line", "id"))).alias("ids"))
     held = docs.select("doc_id", "text").join(numbers, "doc_id")
-    line = F.transform("lines", lambda n: F.struct(n.alias("line"), F.split("text", "\n")[n.cast("int")].alias("text")))
-    return held.select("doc_id", F.explode(line).alias("l")).select(
-        F.struct("doc_id", "l.line").alias("rep"), "l.text"
-    )
+    each = held.select("ids", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    found = each.select(F.col("ids")[F.col("line").cast("long")].alias("id"), "text").where("id is not null")
+    # Rows that repeat a doc_id may hold different texts; one line for each id is enough.
+    return found.dropDuplicates(["id"])
 
 
 def _links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    postings = distinct.select("rep", F.explode("bands").alias("key"))
+    postings = distinct.select("id", F.explode("bands").alias("key"))
     shared = (
         postings.groupBy("key")
-        .agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(rep))").alias("members"))
+        .agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("members"))
         .where("n > 1")
         .groupBy("n", "members")  # similar lines meet in several bands; once is enough
         .agg(F.min("key").alias("key"))
         .select("key", "n")
     )
     members = store(join_hot(postings, shared, ["key"]), "line-candidates")
-    texts = store(_texts(docs, members.select("rep").distinct()), "line-texts")
+    met = members.select("id").distinct()
+    texts = store(_texts(docs, distinct.join(met, "id").select("id", "first.*")), "line-texts")
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("rep"), parts).cast("int")
+    own = F.pmod(F.xxhash64("id"), parts).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), parts - 1), lambda x: F.struct(F.least(x, own).alias("i"), F.greatest(x, own).alias("j"))
     )
     blocks = (
-        members.join(texts, "rep")
-        .select("key", F.explode(pairs).alias("pair"), F.struct("rep", "text").alias("row"))
+        members.join(texts, "id")
+        .select("key", F.explode(pairs).alias("pair"), F.struct("id", "text").alias("row"))
         .groupBy("key", "pair")
         .agg(F.collect_list("row").alias("rows"))
     )
@@ -161,13 +163,11 @@ def _links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         a, b = [], []
         for members in rows.column(0).to_pylist():
             for i, j in similar_links([m["text"] for m in members]):
-                a.append(members[i]["rep"])
-                b.append(members[j]["rep"])
-        kind = pa.struct([("doc_id", pa.int64()), ("line", pa.int64())])
-        return pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["a", "b"])
+                a.append(members[i]["id"])
+                b.append(members[j]["id"])
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    rep = "struct<doc_id: long, line: long>"
-    return map_batches(blocks.select("rows"), batch, f"a {rep}, b {rep}")
+    return map_batches(blocks.select("rows"), batch, "a long, b long")
 
 
 def line_components(docs: DataFrame) -> DataFrame:
@@ -179,20 +179,21 @@ def line_components(docs: DataFrame) -> DataFrame:
     count as copies of one document, whose lines stay in all of them or none.
     """
     lines = store(_signed_lines(docs), "lines")
-    distinct = store(
-        lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("rep"), F.first("bands").alias("bands")),
-        "distinct-lines",
-    )
+    first = F.min(F.struct("doc_id", "line")).alias("first")
+    distinct = store(lines.groupBy("id").agg(first, F.first("bands").alias("bands")), "distinct-lines")
     roots = connected_components(_links(docs, distinct))
-    firsts = distinct.join(roots, distinct.rep == roots.vertex, "left").select(
-        "digest", F.coalesce("root", "rep").alias("first")
+    rooted = distinct.join(roots, distinct.id == roots.vertex, "left").select(
+        "id", "first", F.coalesce("root", "id").alias("root")
     )
-    return join_hot(lines.select("doc_id", "line", "digest"), firsts, ["digest"]).select(
+    rooted = store(rooted, "line-roots")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    labels = join_hot(rooted.select("id", "root"), firsts, ["root"]).select("id", "least")
+    return join_hot(lines.select("doc_id", "line", "id"), labels, ["id"]).select(
         "doc_id",
         "line",
-        F.col("first.doc_id").alias("first_doc_id"),
-        F.col("first.line").alias("first_line"),
-        (F.struct("doc_id", "line") == F.col("first")).alias("kept"),
+        F.col("least.doc_id").alias("first_doc_id"),
+        F.col("least.line").alias("first_line"),
+        (F.struct("doc_id", "line") == F.col("least")).alias("kept"),
     )
 
 

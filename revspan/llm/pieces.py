@@ -2,9 +2,14 @@
 
 No piece of the vocabulary reaches over a space into the next word, so each
 distinct word is segmented once: its substrings are joined to the piece table,
-the matches form a lattice, and a fold over the word's positions keeps the
-best-scoring way to each (Viterbi). Documents then take over the segmentation
-of their words.
+the matches form a lattice, and a fold over the lattice finds the segmentation.
+Documents then take over the segmentation of their words.
+
+In a model of merges (BPE) a piece's score is the turn at which it was learned,
+not a probability, so the best total score is not what the model means. The
+fold takes the lattice's edges in order of score instead and merges two
+neighbouring pieces wherever an edge spans exactly them. A merged piece was
+always learned after its parts, so one pass gives the model's own encoding.
 
 Frequent words would all meet in a few tasks of that last join. A bounded
 number of them is handed to every task instead; all other words are joined.
@@ -52,14 +57,13 @@ def words_of(text: Column) -> Column:
 
 
 def segment_words(words: DataFrame, path: str) -> DataFrame:
-    """``word`` and its best-scoring ``ids``, for distinct words.
+    """``word`` and its piece ``ids``, for distinct words.
 
-    A character that is no piece becomes its UTF-8 bytes, at a score below all
-    pieces. Of equal scores the longer last piece wins.
+    A character that is no piece becomes its UTF-8 bytes. Of equal pieces the
+    leftmost are merged first.
     """
     table_, single, _ = load_pieces(path)
     longest = max(len(piece) for piece, _, _ in table_)
-    worst = min(score for *_, score in table_) * 2
     vocabulary = words.sparkSession.createDataFrame(table_, "piece string, id int, score double")
     size = F.length("word")
     spots = F.flatten(
@@ -82,39 +86,27 @@ def segment_words(words: DataFrame, path: str) -> DataFrame:
     # The vocabulary has a fixed size.
     edges = parts.join(F.broadcast(vocabulary), "piece", "left").where("id is not null or n = 1")
     edge = F.struct(
-        (F.col("at") + F.col("n") - 1).alias("end"),
+        (-F.coalesce("score", F.lit(0.0))).alias("turn"),
         (F.col("at") - 1).alias("start"),
-        F.coalesce("score", F.lit(worst)).alias("score"),
+        (F.col("at") + F.col("n") - 1).alias("end"),
         F.when(F.col("id").isNotNull(), F.array("id")).otherwise(byte_ids).alias("ids"),
     )
     lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
-    def extend(best: Column, e: Column) -> Column:
-        """``best`` holds the best way to each position so far; edges come by their end."""
-        way = F.struct(
-            (best[e["start"]]["score"] + e["score"]).alias("score"), e["start"].alias("start"), e["ids"].alias("ids")
-        )
-        return (
-            F.when(F.size(best) <= e["end"], F.concat(best, F.array(way)))
-            .when(way["score"] > best[e["end"]]["score"], F.concat(F.slice(best, 1, e["end"]), F.array(way)))
-            .otherwise(best)
-        )
-
-    way = "array<struct<score: double, start: int, ids: array<int>>>"
-    origin = F.array(F.struct(F.lit(0.0), F.lit(-1), F.array().cast("array<int>"))).cast(way)
-    folded = lattices.select("word", F.aggregate("edges", origin, extend).alias("best"))
-
-    def back(state: Column, i: Column) -> Column:
-        step = F.col("best")[i]
-        return F.when(
-            state["at"] == i,
-            F.struct(step["start"].alias("at"), F.concat(F.array(step["ids"]), state["ids"]).alias("ids")),
-        ).otherwise(state)
-
-    last = F.size("best") - 1
-    none = F.struct(last.alias("at"), F.array().cast("array<array<int>>").alias("ids"))
-    path_back = F.aggregate(F.sequence(last, F.lit(1), F.lit(-1)), none, back)
-    return folded.select("word", F.flatten(path_back["ids"]).alias("ids"))
+    def merge(bounds: Column, e: Column) -> Column:
+        """``bounds`` holds where pieces start and end so far."""
+        left = F.array_position(bounds, e["start"])
+        between = (left > 0) & (F.array_position(bounds, e["end"]) == left + 2)
+        return F.when(between, F.array_remove(bounds, bounds[left.cast("int")])).otherwise(bounds)
+
+    cut = lattices.select("word", "edges", F.aggregate("edges", F.sequence(F.lit(0), size), merge).alias("bounds"))
+    ids = F.transform(
+        F.slice("bounds", 1, F.size("bounds") - 1),
+        lambda start, i: F.filter(
+            "edges", lambda e: (e["start"] == start) & (e["end"] == F.col("bounds")[i + 1])
+        )[0]["ids"],
+    )
+    return cut.select("word", F.flatten(ids).alias("ids"))
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -124,7 +116,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     their own result.
     """
     texts = docs.select("doc_id", words_of(F.coalesce("text", F.lit(""))).alias("words"))
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    counts = store(texts.select(F.explode("words").alias("word")).groupBy("word").count(), "words")
     lexicon = store(segment_words(counts, path).join(counts, "word"), "lexicon")
     top = lexicon.orderBy(F.desc("count"), "word").limit(FREQUENT).select("word", "ids")
     frequent = {r["word"]: r["ids"] for r in top.collect()}

@@ -8,15 +8,6 @@ from revspan.llm import pieces
 TEXTS = [t for t in odd_texts() if t is None or len(t) < 5000]
 
 
-def best(word: str, scores: dict[str, float], worst: float) -> float:
-    """Best total score over all segmentations, position by position."""
-    ways = [0.0]
-    for end in range(1, len(word) + 1):
-        own = [ways[at] + scores[word[at:end]] for at in range(max(0, end - 16), end) if word[at:end] in scores]
-        ways.append(max([*own, *([ways[end - 1] + worst] if word[end - 1] not in scores else [])]))
-    return ways[-1]
-
-
 def test_round_trip(spark, monkeypatch):
     monkeypatch.setattr(pieces, "FREQUENT", 20)
     texts = [*TEXTS, "  two  spaces ", "a\n\n b\t", " "]
@@ -24,19 +15,15 @@ def test_round_trip(spark, monkeypatch):
     rows = {r["doc_id"]: r for r in pieces.decode(pieces.encode(documents(spark, texts), path), path).collect()}
     assert {i: r["text"] for i, r in rows.items()} == {i: t or "" for i, t in enumerate(texts)}
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    assert all(library.decode(r["ids"]) == r["text"] for r in rows.values())
+    assert {i: r["ids"] for i, r in rows.items()} == {i: library.encode(t or "") for i, t in enumerate(texts)}
 
 
-def test_segmentation_has_the_best_score(spark):
+def test_words_are_cut_as_the_library_does(spark):
     path = pieces.piece_model_path()
-    table, single, _ = pieces.load_pieces(path)
-    scores, worst = {p: s for p, _, s in table}, min(s for *_, s in table) * 2
-    words = ["▁the", "▁international", "▁▁▁x", "q\U0001f984z", "▁naïveté", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "\n", "▁"]
-    by_id = {i: s for _, i, s in table}
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    words = ["▁the", "▁international", "▁▁▁x", "▁▁▁▁▁▁▁", "▁q\U0001f984z", "▁naïveté", "▁" + "a" * 31, "▁ththationing"]
     for r in pieces.segment_words(spark.createDataFrame([(w,) for w in words], "word string"), path).collect():
-        plain = sum(by_id[i] for i in r["ids"] if i in by_id)
-        unknown = sum(c not in scores for c in r["word"])
-        assert plain + unknown * worst == best(r["word"], scores, worst)
+        assert r["ids"] == library.encode(r["word"][1:].replace("▁", " "))
 
 
 def test_no_documents(spark):
