@@ -209,6 +209,9 @@ SELECTS = {
         {_m('month_idx')} AS calendar_month FROM term_months""",
     "customer_month_mrr": f"SELECT customer_id, {_m('month_idx')} AS calendar_month, {_money('mrr_c')} AS mrr FROM cm",
     "customer_month_plans": f"SELECT customer_id, {_m('month_idx')} AS calendar_month, plans FROM cm",
+    "customer_lifetime_value": f"""SELECT customer_id, {_money('SUM(mrr_c)')} AS total_revenue,
+        {_m('MIN(month_idx) FILTER (mrr_c > 0)')} AS first_paying_month,
+        {_m('MAX(month_idx) FILTER (mrr_c > 0)')} AS last_paying_month FROM cm GROUP BY customer_id""",
     "customer_mrr": f"SELECT customer_id, {_m('month_idx')} AS calendar_month, {_money('mrr_c')} AS mrr, plans FROM cm",
     "customer_mrr_export": f"SELECT customer_id, {_m('month_idx')} AS calendar_month, {_money('mrr_c')} AS mrr, plans FROM cm",
     "previous_month": f"""SELECT customer_id, {_m('month_idx')} AS calendar_month, {_money('s')} AS mrr_start,
@@ -387,11 +390,10 @@ SELECTS = {
 }
 
 # The streamed waterfall is the batch waterfall over the first-landed copy of
-# each matched order (least loaded_at, then least row, as the stream keeps).
+# each order, matched or not (least loaded_at, then least row, as the stream keeps).
 FIRST_LANDED_CTE = """
 first_orders AS (
   SELECT DISTINCT ON (order_id) * FROM billing_orders
-  WHERE subscription_id IN (SELECT subscription_id FROM subscriptions)
   ORDER BY order_id, loaded_at NULLS FIRST, subscription_id NULLS FIRST, order_date NULLS FIRST,
     gross_amount NULLS FIRST, checkout_metadata NULLS FIRST
 ),"""

@@ -17,14 +17,23 @@ from revspan.functions.money import RATE, TAX
 
 # A plain decimal number, optionally signed: 1, 0.19, -2.5, .5
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# A JSON number written with an exponent, such as 1e-4.
+EXPONENT = r"^-?[0-9.]+[eE][+-]?[0-9]+\z"
 # Only a JSON object (after optional JSON white space) counts as metadata.
 OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def parsed(text: Column | str) -> Column:
-    """Variant of the metadata text, NULL unless it is a valid JSON object."""
+    """Variant of the metadata text, NULL unless it is a valid JSON object.
+
+    The parser ignores what follows a complete value. Inside an array, with a
+    marker after it, the object is followed by the marker only if nothing else
+    comes between.
+    """
     s = F.col(text) if isinstance(text, str) else text
-    return F.when(s.rlike(OBJECT_START), F.try_parse_json(s))
+    pair = F.try_parse_json(F.concat(F.lit("["), s, F.lit(',"end"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == "end"
+    return F.when(s.rlike(OBJECT_START) & alone, F.variant_get(pair, "$[0]", "variant"))
 
 
 def is_valid(variant: Column) -> Column:
@@ -45,7 +54,9 @@ def string_field(variant: Column, key: str) -> Column:
 def decimal_field(variant: Column, key: str, dtype: str) -> Column:
     """A field as a decimal when it is a number or a quoted plain number, else NULL."""
     text = _field_text(variant, key)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(dtype))
+    quoted = F.schema_of_variant(F.variant_get(variant, f"$.{key}", "variant")) == "STRING"
+    number = text.rlike(PLAIN_DECIMAL) | (~quoted & text.rlike(EXPONENT))
+    return F.when(number, text.try_cast(dtype))
 
 
 def currency(variant: Column) -> Column:

@@ -19,20 +19,6 @@ from revspan.operators import cohorts
 from revspan.functions.months import month_label
 from revspan.functions.text import trim_spaces
 
-# Small relations are broadcast only below this many rows, checked at run time.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the relation turns out to be large; beyond the bound the join falls back
-    to a shuffle join chosen by Spark.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
     """Case-folded spelling -> canonical country, aliases first, then countries."""
@@ -50,7 +36,7 @@ def normalise_country(users: DataFrame, aliases: DataFrame) -> DataFrame:
     aliases, then against the canonical names; other values pass through
     trimmed and NULL stays NULL.
     """
-    lookup = bounded_broadcast(alias_lookup(aliases))
+    lookup = alias_lookup(aliases)
     v = trim_spaces("country")
     keyed = users.withColumn("_v", v).withColumn("_key", F.lower("_v"))
     joined = keyed.join(lookup, keyed["_key"] == lookup["key"], "left")
@@ -249,3 +235,35 @@ def cohort_waterfall_reconciliation(totals: DataFrame, retained: DataFrame) -> D
         cohort.alias("cohort_mrr"),
         (F.col("end_of_period_mrr") - cohort).cast(money.TOTAL).alias("diff"),
     )
+
+
+def lifetime_value(timeline: DataFrame) -> DataFrame:
+    """Total revenue of each customer, with the first and last month it paid."""
+    paid = F.when(F.col("mrr") > 0, F.col("month_idx"))
+    totals = timeline.groupBy("customer_id").agg(
+        money.total("mrr").alias("total_revenue"), F.min(paid).alias("first"), F.max(paid).alias("last")
+    )
+    return totals.select(
+        "customer_id",
+        F.col("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
+        month_label("first").alias("first_paying_month"),
+        month_label("last").alias("last_paying_month"),
+    )
+
+
+def period_change(waterfall: DataFrame, months: int = 6) -> DataFrame:
+    """Change of closing revenue against the month that many months earlier, where both exist."""
+    day = F.to_date(F.concat("calendar_month", F.lit("-01")))
+    earlier = waterfall.select(
+        F.date_format(F.add_months(day, months), "yyyy-MM").alias("calendar_month"),
+        F.col("calendar_month").alias("earlier_month"),
+        F.col("end_of_period_mrr").alias("earlier_mrr"),
+    )
+    change = (F.col("mrr") - F.col("earlier_mrr")).cast("decimal(28,2)")
+    share = F.when(F.col("earlier_mrr") > 0, money.percent("change_mrr", "earlier_mrr"))
+    return (
+        waterfall.select("calendar_month", F.col("end_of_period_mrr").alias("mrr"))
+        .join(earlier, "calendar_month")
+        .select("calendar_month", "earlier_month", "earlier_mrr", "mrr", change.alias("change_mrr"))
+        .withColumn("change_pct", share.cast("decimal(10,1)"))
+    )

@@ -86,8 +86,9 @@ def run_model(
     out_dir: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
     tolerance: float = 0.01,
+    fmt: str = "parquet",
 ) -> RunResult:
-    """The whole reporting run.
+    """The whole reporting run, from inputs in the format ``fmt`` (parquet or csv).
 
     1. Read subscriptions, billing orders and users with declared schemas;
        any missing or unreadable input stops the run before anything is written.
@@ -98,7 +99,7 @@ def run_model(
     5. Count the rows of each input and output.
     """
     names = ("subscriptions", "billing_orders", "users")
-    raw = RawInputs.load(spark, data_dir, names)
+    raw = RawInputs.load(spark, data_dir, names, fmt)
     base = out_dir or sinks.fresh_dir(spark, "mrr-run")
     tl, work = materialise(spark, build_timeline(raw, calendar), "timeline")
     totals = movements.waterfall(movements.movements_from_term_months(tl, calendar))
@@ -160,11 +161,15 @@ def mrr_model_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def customer_mrr_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the customer timeline from the raw inputs, write it, return the written rows."""
+    """Build the customer timeline from the raw inputs, write it as CSV, return its rows.
+
+    The rows come from a working table: a plan name may hold line breaks, which
+    split a record for readers that take CSV line by line.
+    """
     raw = RawInputs.load(spark, data_dir)
-    path = sinks.output_dir(spark, "customer_mrr", out_dir)
-    sinks.write_csv(timeline.present_timeline(build_timeline(raw)), path)
-    return read_outputs(spark, {"customer_mrr": path})["customer_mrr"]
+    rows, _ = materialise(spark, timeline.present_timeline(build_timeline(raw)), "customer-mrr")
+    sinks.write_csv(rows, sinks.output_dir(spark, "customer_mrr", out_dir))
+    return rows
 
 
 def mrr_waterfall_export(

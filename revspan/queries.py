@@ -443,6 +443,16 @@ def net_revenue_retention(spark: SparkSession, data_dir: str, months: int = 12)
     return reports.net_revenue_retention(customer_timeline(spark, data_dir), months)
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total net revenue of each customer, with its first and last paying month."""
+    return reports.lifetime_value(customer_timeline(spark, data_dir))
+
+
+def mrr_period_change(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """Change of monthly revenue over a period, such as a fall by half within six months."""
+    return reports.period_change(mrr_waterfall(spark, data_dir), months)
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -47,6 +47,7 @@ def read_table(
             return (
                 spark.read.schema(schema)
                 .option("header", True)
+                .option("enforceSchema", False)  # columns must be named and ordered as declared
                 .option("quote", '"')
                 .option("escape", '"')
                 .option("multiLine", True)
@@ -69,7 +70,7 @@ class RawInputs:
     """The raw tables of one reporting run."""
 
     subscriptions: DataFrame
-    billing_orders: DataFrame
+    billing_orders: DataFrame | None = None
     users: DataFrame | None = None
     country_aliases: DataFrame | None = None
 

@@ -41,7 +41,8 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not path:
-        # The warehouse location is the other folder a cluster shares by name.
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_revspan_work")
     return path
 

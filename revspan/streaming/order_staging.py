@@ -1,35 +1,21 @@
 """Continuous staging of landing order records.
 
-``billing_orders`` is read as a file stream. Each micro-batch is handled by
-:class:`OrderStager` (``foreachBatch``):
-
-1. orders of unknown subscriptions are dropped (semi join with the static
-   subscription keys);
-2. within the batch, the copy of each order id with the least ``loaded_at``
-   is kept (a per-key ``min`` aggregate with partial aggregation, so repeated
-   ids never form one large group);
-3. ids already staged by an earlier batch are dropped by an anti join against
-   the staged table, read only for landing days inside the redelivery window
-   (partition pruning on ``landed_month``), so the cost of a batch does not
-   grow with the history;
-4. the rows are written partitioned by ``landed_month`` and ``batch_id`` with
-   dynamic partition overwrite: a batch replayed after a restart rewrites
-   exactly its own partitions, and the stream checkpoint records which
-   batches are done, so nothing is lost or repeated.
-
-Orders landing long after their order date are accepted: only landing time
-bounds the work, never the order date.
+``billing_orders`` is read as a file stream. Each micro-batch drops orders of
+unknown subscriptions, stages the rest and merges them into a table that keeps,
+of all copies of an order, the one with the least ``loaded_at``. That copy wins
+whenever it arrives, however long after the others; a batch repeated after a
+restart changes nothing (see :mod:`revspan.plans.keyed_table`).
 """
 
 from __future__ import annotations
 
-import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspan.operators import staging
+from revspan.plans import keyed_table
 from revspan.sources import sinks
 from revspan.sources.readers import input_path, read_table
 from revspan.sources.schemas import BILLING_ORDERS, SUBSCRIPTIONS
@@ -49,64 +35,21 @@ def order_stream(
 
 def first_landed(orders: DataFrame) -> DataFrame:
     """One row per order id: the copy with the least ``loaded_at`` (ties: least row)."""
-    others = [c for c in orders.columns if c not in ("order_id", "loaded_at")]
-    best = orders.groupBy("order_id").agg(F.min(F.struct("loaded_at", *others)).alias("_b"))
-    return best.select("order_id", *[F.col(f"_b.{c}").alias(c) for c in ["loaded_at", *others]])
+    return keyed_table.keep_oldest(orders, "order_id", "loaded_at")
 
 
 class OrderStager:
-    """``foreachBatch`` handler appending each order once to the staged table."""
+    """``foreachBatch`` handler that stages each matched order once."""
 
-    def __init__(self, spark: SparkSession, subscriptions: DataFrame, table_dir: str,
-                 redelivery_days: int = 45):
+    def __init__(self, spark: SparkSession, subscriptions: DataFrame, table_dir: str):
         self.spark = spark
-        self.keys = (
-            subscriptions.where(F.col("subscription_id").isNotNull())
-            .select("subscription_id")
-            .distinct()
-        )
+        self.subscriptions = subscriptions
         self.table_dir = table_dir
-        self.redelivery_days = redelivery_days
-
-    def _staged_since(self, day: datetime.date, batch_id: int) -> DataFrame | None:
-        """Order ids staged by other batches in landing months from ``day``'s month on."""
-        if not sinks.path_exists(self.spark, self.table_dir):
-            return None
-        table = self.spark.read.parquet(self.table_dir)
-        month = day.replace(day=1)
-        recent = (F.col("landed_month") >= F.lit(month)) & (F.col("batch_id") != batch_id)
-        return table.where(recent).select("order_id")
-
-    def stage(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """The batch's new orders, staged, with ``landed_month`` and ``batch_id``."""
-        matched = batch.join(self.keys, "subscription_id", "left_semi")
-        first = first_landed(matched)
-        earliest = first.agg(F.min("loaded_at")).first()[0]
-        if earliest is None:
-            return None
-        staged = staging.stage_order_columns(first).select(*STAGED_WITH_LOAD)
-        since = earliest.date() - datetime.timedelta(days=self.redelivery_days)
-        prior = self._staged_since(since, batch_id)
-        new = staged if prior is None else staged.join(prior, "order_id", "left_anti")
-        return new.withColumns(
-            {
-                "landed_month": F.trunc(F.to_date("loaded_at"), "month"),
-                "batch_id": F.lit(batch_id).cast("long"),
-            }
-        )
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Write the batch's new orders; return them as read back from the table."""
-        rows = self.stage(batch, batch_id)
-        if rows is None:
-            return None
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("landed_month", "batch_id")
-            .parquet(self.table_dir)
-        )
-        return self.spark.read.parquet(self.table_dir).where(F.col("batch_id") == batch_id)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        matched = staging.drop_orphan_orders(batch, self.subscriptions)
+        staged = staging.stage_order_columns(matched).select(*STAGED_WITH_LOAD)
+        keyed_table.merge(self.spark, self.table_dir, staged, "order_id", "loaded_at", keyed_table.keep_oldest)
 
 
 def run_order_staging(
@@ -116,10 +59,9 @@ def run_order_staging(
     subscriptions: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    redelivery_days: int = 45,
 ) -> None:
     """Process everything landed so far (``availableNow``) and stop."""
-    stager = OrderStager(spark, subscriptions, table_dir, redelivery_days)
+    stager = OrderStager(spark, subscriptions, table_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stager(batch, batch_id)

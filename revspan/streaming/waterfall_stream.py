@@ -1,21 +1,10 @@
 """A waterfall kept current as order records land.
 
-Orders stream in and every micro-batch is handled by ``foreachBatch``:
-
-1. the batch's orders are staged once each by
-   :class:`revspan.streaming.order_staging.OrderStager` (the first copy of an
-   order id to land wins, redeliveries add nothing), matched to the static
-   subscription terms, fanned out over their months and pre-aggregated per
-   (customer, month);
-2. that delta is added to the previous state version (sum of revenue, count
-   of priced and of covering rows, so "NULL when every covering row is NULL"
-   survives the merge) and written as the version of this batch;
-3. the waterfall is recomputed from the new state and written, restating
-   every month a late order changed, however late it landed.
-
-The state version written by batch ``n`` is derived only from the version of
-batch ``n - 1`` and the batch itself, so a batch replayed after a restart
-rewrites the same version: no order is lost or counted twice.
+Each micro-batch is merged into a table that holds the first copy to land of
+every order, matched to a subscription or not, so redeliveries add nothing. The
+waterfall is then built from that table and written, which restates every month
+a late order changed. Both steps give the same result when a batch is repeated
+after a restart.
 """
 
 from __future__ import annotations
@@ -23,73 +12,34 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revspan.calendar import Calendar, DEFAULT_CALENDAR
-from revspan.functions import money
 from revspan.operators import movements, staging, timeline
-from revspan.plans.merges import VersionedTable
+from revspan.plans import keyed_table
 from revspan.sources import sinks
 from revspan.sources.readers import input_path, read_table
 from revspan.sources.schemas import SUBSCRIPTIONS
-from revspan.streaming.order_staging import OrderStager, order_stream
-
-STATE_COLUMNS = ["customer_id", "month_idx", "mrr_sum", "n_priced", "n_rows"]
-
-
-def month_deltas(staged: DataFrame, terms: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Per (customer, month) revenue added by a set of newly staged orders."""
-    pairs = staging.attach_revenue(terms, staged).withColumn("mrr", money.monthly("net_eur"))
-    months = timeline.expand_to_months(pairs, calendar).where(F.col("customer_id").isNotNull())
-    return months.groupBy("customer_id", "month_idx").agg(
-        F.coalesce(money.total("mrr"), F.lit(0).cast(money.TOTAL)).alias("mrr_sum"),
-        F.count("mrr").alias("n_priced"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-
-
-def fold(state: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Add a delta to the customer-month state (commutative, associative)."""
-    rows = delta if state is None else state.select(*STATE_COLUMNS).unionByName(delta)
-    return rows.groupBy("customer_id", "month_idx").agg(
-        money.total("mrr_sum").alias("mrr_sum"),
-        F.sum("n_priced").alias("n_priced"),
-        F.sum("n_rows").alias("n_rows"),
-    )
-
-
-def state_timeline(state: DataFrame) -> DataFrame:
-    """The customer timeline held by a state table."""
-    mrr = F.when(F.col("n_priced") > 0, F.col("mrr_sum")).cast(money.TOTAL)
-    return state.where(F.col("n_rows") > 0).select("customer_id", "month_idx", mrr.alias("mrr"))
+from revspan.streaming.order_staging import order_stream
 
 
 class WaterfallUpdater:
-    """``foreachBatch`` handler folding batches into state and restating the waterfall."""
+    """``foreachBatch`` handler that keeps first copies and restates the waterfall."""
 
-    def __init__(self, spark: SparkSession, subscriptions: DataFrame, base_dir: str,
-                 calendar: Calendar = DEFAULT_CALENDAR, redelivery_days: int = 45):
+    def __init__(
+        self, spark: SparkSession, subscriptions: DataFrame, base_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+    ):
         self.spark = spark
-        self.terms = staging.clean_terms(subscriptions)
-        self.stager = OrderStager(
-            spark, subscriptions, os.path.join(base_dir, "staged_orders"), redelivery_days
-        )
-        state_dir = os.path.join(base_dir, "state")
-        waterfall_dir = os.path.join(base_dir, "mrr_waterfall")
-        self.state = VersionedTable(spark, state_dir)
-        self.waterfall_dir = waterfall_dir
+        self.subscriptions = subscriptions
+        self.orders_dir = os.path.join(base_dir, "first_orders")
+        self.waterfall_dir = os.path.join(base_dir, "mrr_waterfall")
         self.calendar = calendar
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new_orders = self.stager(batch, batch_id)
-        if new_orders is None:
-            return
-        earlier = [v for v in self.state.versions() if v <= batch_id]
-        prev = self.spark.read.parquet(self.state.path(earlier[-1])) if earlier else None
-        new_state = fold(prev, month_deltas(new_orders, self.terms, self.calendar))
-        sinks.write_parquet(new_state, self.state.path(batch_id + 1))
-        tl = state_timeline(self.spark.read.parquet(self.state.path(batch_id + 1)))
-        totals = movements.waterfall(movements.movements_from_term_months(tl, self.calendar))
+        keyed_table.merge(self.spark, self.orders_dir, batch, "order_id", "loaded_at", keyed_table.keep_oldest)
+        orders = keyed_table.read(self.spark, self.orders_dir, batch)
+        terms = staging.stage_subscriptions(self.subscriptions, orders)
+        months = timeline.customer_mrr(terms, self.calendar, with_plans=False)
+        totals = movements.waterfall(movements.movements_from_term_months(months, self.calendar))
         wf = movements.present_waterfall(totals).orderBy("calendar_month")
         sinks.write_parquet(wf.coalesce(1), self.waterfall_dir)
 
@@ -100,11 +50,10 @@ def run_waterfall_stream(
     orders_pattern: str,
     subscriptions: DataFrame,
     base_dir: str,
-    redelivery_days: int = 45,
     files_per_trigger: int | None = None,
 ) -> str:
     """Process everything landed so far and stop; returns the waterfall folder."""
-    handler = WaterfallUpdater(spark, subscriptions, base_dir, redelivery_days=redelivery_days)
+    handler = WaterfallUpdater(spark, subscriptions, base_dir)
     query = (
         order_stream(spark, orders_folder, orders_pattern, files_per_trigger)
         .writeStream.foreachBatch(handler)

@@ -2,45 +2,37 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from helpers import rows
-from revspan.plans.merges import (
-    STAGED_WITH_LOAD,
-    VersionedTable,
-    keep_newest,
-    merge_order_batches,
-    stage_order_batch,
-    upsert,
-)
+from revspan.plans import keyed_table
+from revspan.plans.merges import STAGED_WITH_LOAD, stage_order_batch
 from revspan.sources.readers import RawInputs
 
 
-def test_order_merge_resumes(spark, odd_dir, tmp_dir):
+def test_order_merge_is_free_of_order_and_reruns(spark, odd_dir, tmp_dir):
     raw = RawInputs.load(spark, odd_dir)
-    one_shot = keep_newest(stage_order_batch(raw.billing_orders, raw.subscriptions), "order_id", "loaded_at")
-    table = VersionedTable(spark, os.path.join(tmp_dir, "orders"))
+    staged = stage_order_batch(raw.billing_orders, raw.subscriptions)
     cutoff = raw.billing_orders.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
-    merge_order_batches(spark, raw.billing_orders.where(F.col("loaded_at") <= cutoff), raw.subscriptions, table, 6)
-    merged = merge_order_batches(spark, raw.billing_orders, raw.subscriptions, table, 6)
-    again = merge_order_batches(spark, raw.billing_orders, raw.subscriptions, table, 6)
-    for result in (merged, again):
-        assert result.groupBy("order_id").count().where("count > 1").count() == 0
-        got = rows(result.select("order_id", "loaded_at"))
-        assert got == rows(one_shot.select("order_id", "loaded_at"))
-
-
-def test_subscription_upsert_is_order_free(spark, small_dir):
-    subs = RawInputs.load(spark, small_dir).subscriptions
-    a = subs.where(F.col("updated_at") < "2025-01-01")
-    b = subs.where(F.col("updated_at") >= "2025-01-01")
-    forward = upsert(upsert(None, a, "subscription_id", "updated_at"), b, "subscription_id", "updated_at")
-    backward = upsert(upsert(None, b, "subscription_id", "updated_at"), a, "subscription_id", "updated_at")
-    twice = upsert(forward, subs, "subscription_id", "updated_at")
-    assert rows(forward) == rows(backward) == rows(twice)
-    assert forward.count() == subs.select("subscription_id").distinct().count()
+    path = os.path.join(tmp_dir, "orders")
+    for part in (F.col("loaded_at") >= cutoff, F.col("loaded_at") <= cutoff, F.col("loaded_at") >= cutoff):
+        keyed_table.merge(spark, path, staged.where(part), "order_id", "loaded_at")
+    merged = keyed_table.read(spark, path, staged)
+    wanted = keyed_table.keep_newest(staged, "order_id", "loaded_at")
+    assert rows(merged.select("order_id", "loaded_at")) == rows(wanted.select("order_id", "loaded_at"))
+
+
+def test_small_batch_leaves_other_ranges_alone(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "ranges")
+    table = spark.createDataFrame([(1, 1, "a"), (5_000_000, 1, "b")], "id long, ts long, v string")
+    keyed_table.merge(spark, path, table, "id", "ts")
+    files = set(glob.glob(f"{path}/key_range=5/*.parquet"))
+    keyed_table.merge(spark, path, spark.createDataFrame([(1, 2, "c"), (2, 1, "d")], table.schema), "id", "ts")
+    assert files and set(glob.glob(f"{path}/key_range=5/*.parquet")) == files
+    assert rows(keyed_table.read(spark, path, table)) == {(1, 2, "c"): 1, (2, 1, "d"): 1, (5_000_000, 1, "b"): 1}
 
 
 def test_staged_columns(spark, small_dir):

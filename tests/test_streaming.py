@@ -67,9 +67,9 @@ def test_waterfall_stream_matches_batch(spark, small_dir, tmp_dir, landing):
     assert streamed.where(F.col("calendar_month").isNull()).count() == 0
 
 
-def test_replayed_batch_rewrites_only_itself(spark, small_dir, tmp_dir):
+def test_replayed_batch_changes_nothing(spark, small_dir, tmp_dir):
     """A batch handled twice (a crash after writing, before the checkpoint
-    commit) leaves the same rows as handling it once."""
+    commit) leaves the same rows as handling it once, in any order of batches."""
     from revspan.streaming.order_staging import OrderStager
 
     raw = RawInputs.load(spark, small_dir)
@@ -78,9 +78,9 @@ def test_replayed_batch_rewrites_only_itself(spark, small_dir, tmp_dir):
     first, second = orders.where(F.col("loaded_at") <= cut), orders.where(F.col("loaded_at") > cut)
     table = os.path.join(tmp_dir, "staged")
     stager = OrderStager(spark, raw.subscriptions, table)
-    stager(first, 0)
-    stager(second, 1)
-    stager(second, 1)  # replay
+    stager(second, 0)
+    stager(first, 1)
+    stager(first, 1)  # replay
     out = spark.read.parquet(table).select(*STAGED_WITH_LOAD)
     assert out.groupBy("order_id").count().where("count > 1").count() == 0
     assert rows(out) == rows(_expected_staged(spark, small_dir))
@@ -100,3 +100,21 @@ def test_waterfall_batch_replay_is_idempotent(spark, small_dir, tmp_dir):
     assert rows(spark.read.parquet(updater.waterfall_dir)) == once
     terms = staging.stage_subscriptions(raw.subscriptions, first_landed(orders))
     assert once == rows(movements.mrr_waterfall(timeline.customer_mrr(terms, with_plans=False)))
+
+
+def test_copies_of_an_order_count_once(spark, tmp_dir):
+    """A copy after 120 days adds nothing; an unmatched first copy hides matched later ones."""
+    import datetime
+
+    import helpers
+    from revspan.streaming.waterfall_stream import WaterfallUpdater
+
+    day = datetime.datetime(2024, 1, 1)
+    terms = helpers.subscriptions(spark, [(1, "c", "Pro", 1, "2024-01-01", "2025-01-01")])
+    first = [(10, 1, "2024-01-01", 120, helpers.meta(), day), (11, 99, "2024-01-01", 120, helpers.meta(), day)]
+    later = [(i, 1, "2024-01-01", 120, helpers.meta(), day + datetime.timedelta(days=120)) for i in (10, 11)]
+    updater = WaterfallUpdater(spark, terms, os.path.join(tmp_dir, "wf"))
+    updater(helpers.orders(spark, first), 0)
+    updater(helpers.orders(spark, later), 1)
+    months = spark.read.parquet(updater.waterfall_dir).where("calendar_month = '2024-03'").collect()
+    assert [float(m["end_of_period_mrr"]) for m in months] == [10.0]
