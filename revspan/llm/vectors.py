@@ -30,16 +30,18 @@ class Search:
 
     nearest: int = 20
     sample: int = 20_000  # about so many vectors the centroids are fitted on; all vectors are indexed
-    list_size: int = 500  # wanted length of a list, as far as the sample allows centroids
-    probed: float = 0.3  # share of the lists that a query looks through
-    least_probed: int = 8
+    lists: int = 16  # at most; a list has a thousand vectors or more on average
+    # Embeddings without clear clusters need most lists for a recall above 0.9;
+    # for clustered ones use more lists and look through a smaller share.
+    probed: int = 13
     column_block: int = 16
-    slack: float = 2.1  # of the hypothesis test: larger abandons fewer candidates
+    slack: float = 1.0  # of the hypothesis test: larger abandons fewer candidates
+    sparse: float = 0.05  # share of candidates left from which they are read one by one
     seed: int = 7
 
 
-#: Vectors, and queries, that one task compares at once.
-BLOCK = 2048
+#: Vectors and queries that one task compares at once.
+BLOCK, QUERIES = 4096, 1024
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -99,21 +101,27 @@ def scan(
         # The candidates that look best so far give each query a distance to beat.
         best = np.argpartition(first, k, axis=1)[:, : k + 1]
         exact = ((asked[:, None, :] - turned[best]) ** 2).sum(axis=2)
-        beat = np.max(exact, axis=1) * (1 + 1e-9)
+        beat = np.max(exact, axis=1)
     else:
         beat = np.full(len(queries), np.inf)
 
     def passes(distance: np.ndarray, limit: np.ndarray, seen: int) -> np.ndarray:
         if seen >= dims:
-            return distance <= limit
+            return distance <= limit + 1e-9  # rounding
         return distance <= limit * (seen / dims) * (1 + search.slack / np.sqrt(seen)) ** 2
 
-    q, v = np.nonzero(passes(first, beat[:, None], min(width, dims)))
+    alive, at = passes(first, beat[:, None], min(width, dims)), width
+    while at < dims and alive.mean() > search.sparse:
+        # While many are left, whole column blocks cost less than picking rows from them.
+        first += partial(at, everything, everything)
+        at += width
+        alive &= passes(first, beat[:, None], min(at, dims))
+    q, v = np.nonzero(alive)
     distance = first[q, v]
-    for at in range(width, dims, width):
+    for at in range(at, dims, width):
         distance = distance + partial(at, q, v)
-        alive = passes(distance, beat[q], min(at + width, dims))
-        q, v, distance = q[alive], v[alive], distance[alive]
+        near = passes(distance, beat[q], min(at + width, dims))
+        q, v, distance = q[near], v[near], distance[near]
     other = query_ids[q] != ids[v]
     q, v = q[other], v[other]
     # Row-wise products of equal vectors give equal scores, which a matrix product doesn't promise.
@@ -156,9 +164,9 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, search: Search = Sea
     length = float(np.sqrt(length2))
     sample = sound.sample(min(1.0, search.sample / total), seed=search.seed).select("embedding").collect()
     fitted = np.array([r[0] for r in sample or sound.select("embedding").take(1)])
-    lists = int(np.clip(total // search.list_size, 1, max(1, len(fitted) // 20)))
+    lists = int(np.clip(total // 1000, 1, search.lists))
     centroids = fit_centroids(lengthen(fitted, length), lists, search.seed)
-    probes = min(len(centroids), max(search.least_probed, int(np.ceil(search.probed * len(centroids)))))
+    probes = min(len(centroids), search.probed)
     turn = np.linalg.qr(np.random.default_rng(search.seed).normal(size=(dims + 1, dims + 1)))[0]
     half = (centroids**2).sum(axis=1) / 2
 
@@ -180,7 +188,7 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, search: Search = Sea
     blocks = _packed(dealt.withColumn("part", shard), ["list", "part"], ("ids", "flat"))
 
     asked = store(map_batches(sound.where(is_query), probe, f"{fields}, lists array<long>"), "vector-queries")
-    groups = -(-asked.count() // BLOCK)
+    groups = -(-asked.count() // QUERIES)
     spread = asked.select(
         "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, groups))).alias("group"), F.explode("lists").alias("list")
     )
