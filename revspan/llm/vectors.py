@@ -41,19 +41,18 @@ class Search:
 
 
 #: Vectors and queries that one task compares at once.
-BLOCK, QUERIES = 4096, 1024
+BLOCK, QUERIES = 4096, 256
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` (doubles) of the vectors that can be compared.
+    """``vec_id`` and ``embedding`` of the vectors that can be compared.
 
     Null, empty and zero vectors and those with null or non-finite components
     take no part.
     """
-    x = F.col("embedding").cast("array<double>")
     sound = F.forall("embedding", lambda v: F.coalesce((F.abs(v) < float("inf")) & ~F.isnan(v), F.lit(False)))
     return (
-        vectors.select("vec_id", x.alias("embedding"))
+        vectors.select("vec_id", "embedding")
         .where(F.col("embedding").isNotNull() & sound)
         .where(F.exists("embedding", lambda v: v != 0))
     )
@@ -84,6 +83,7 @@ def scan(
     turn: np.ndarray, length: float, search: Search,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nearest ``vectors`` of each query within one block: query ids, ids and scores."""
+    queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
     k, width = search.nearest, search.column_block
     turned = lengthen(vectors, length) @ turn
     asked = np.hstack([queries, np.zeros((len(queries), 1))]) @ turn
@@ -134,7 +134,7 @@ def scan(
 
 
 def _rows(column: pa.Array, dims: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dims)
 
 
 def _packed(dealt: DataFrame, keys: list[str], names: tuple[str, str]) -> DataFrame:
@@ -155,7 +155,7 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, search: Search = Sea
     sound = store(usable(vectors), "vectors")
     total, length2, dims = sound.agg(
         F.count("*"),
-        F.max(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v)),
+        F.max(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v)),
         F.max(F.size("embedding")),
     ).first()
     empty = "query_id long, rank int, vec_id long, score double"
@@ -163,7 +163,7 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, search: Search = Sea
         return vectors.sparkSession.createDataFrame([], empty)
     length = float(np.sqrt(length2))
     sample = sound.sample(min(1.0, search.sample / total), seed=search.seed).select("embedding").collect()
-    fitted = np.array([r[0] for r in sample or sound.select("embedding").take(1)])
+    fitted = np.array([r[0] for r in sample or sound.select("embedding").take(1)], dtype=np.float64)
     lists = int(np.clip(total // 1000, 1, search.lists))
     centroids = fit_centroids(lengthen(fitted, length), lists, search.seed)
     probes = min(len(centroids), search.probed)
@@ -180,7 +180,7 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, search: Search = Sea
         near = np.argsort(half - x @ centroids[:, :dims].T, axis=1, kind="stable")[:, :probes]
         return pa.RecordBatch.from_arrays([*rows.columns, pa.array(near.tolist())], ["vec_id", "embedding", "lists"])
 
-    fields = "vec_id long, embedding array<double>"
+    fields = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}"
     dealt = store(map_batches(sound, assign, f"{fields}, list long"), "vector-lists")
     sizes = {r["list"]: r["count"] for r in dealt.groupBy("list").count().collect()}  # one row per centroid
     parts = F.array(*[F.lit(-(-sizes.get(i, 1) // BLOCK)) for i in range(len(centroids))])
