@@ -35,7 +35,7 @@ class Search:
     # for clustered ones use more lists and look through a smaller share.
     probed: int = 13
     column_block: int = 16
-    slack: float = 1.0  # of the hypothesis test: larger abandons fewer candidates
+    slack: float = 1.5  # of the hypothesis test: larger abandons fewer candidates
     sparse: float = 0.05  # share of candidates left from which they are read one by one
     seed: int = 7
 
@@ -97,11 +97,12 @@ def scan(
 
     everything = slice(None)
     first = partial(0, everything, everything)
-    if len(ids) > k + 1:
-        # The candidates that look best so far give each query a distance to beat.
-        best = np.argpartition(first, k, axis=1)[:, : k + 1]
-        exact = ((asked[:, None, :] - turned[best]) ** 2).sum(axis=2)
-        beat = np.max(exact, axis=1)
+    if len(ids) > 8 * (k + 1):
+        # Of the candidates that look best so far, the nearest give each query a distance to beat.
+        best = np.argpartition(first, 8 * k, axis=1)[:, : 8 * k]
+        exact = (asked**2).sum(axis=1)[:, None] + (turned**2).sum(axis=1)[best]
+        exact -= 2 * np.einsum("qd,qmd->qm", asked, turned[best])
+        beat = np.partition(exact, k, axis=1)[:, k]
     else:
         beat = np.full(len(queries), np.inf)
 
