@@ -64,22 +64,23 @@ def rewrite_texts(
     docs: DataFrame,
     change: Callable[[str, list | None], str | None],
     edits: DataFrame | None = None,
+    key: Column | None = None,
 ) -> DataFrame:
     """``docs`` with each text replaced by ``change(text, edit)``; rows for which that is None go.
 
-    ``edits`` has at most one row per ``doc_id`` with its ``edit``, an array;
-    other documents get None. Without ``edits`` nothing is shuffled. A null
+    ``edits`` has at most one row per ``key`` with its ``edit``, an array; other
+    documents, and those whose ``key`` (a column of ``docs``) is null, get None. Without ``edits`` nothing is shuffled. A null
     text is passed as empty, and stays null where the result is empty too. All
     columns stay, whatever their names, and ``n_chars`` follows the text.
     """
     names = docs.columns
     text, chars = names.index("text"), names.index("n_chars") if "n_chars" in names else None
-    rows = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    renamed = [F.col(f"`{n}`").alias(f"c{i}") for i, n in enumerate(names)]
     if edits is None:
-        rows = rows.withColumn("edit", F.lit(None).cast("array<long>"))
+        rows = docs.select(*renamed, F.lit(None).cast("array<long>").alias("edit"))
     else:
-        key = rows[f"c{names.index('doc_id')}"]
-        rows = rows.join(edits, key == edits["doc_id"], "left").drop("doc_id")
+        given = edits.where("key is not null").select(join_key("key").alias("key"), "edit")
+        rows = docs.select(*renamed, join_key(key).alias("key")).join(given, "key", "left").drop("key")
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
         *cols, given = rows.columns

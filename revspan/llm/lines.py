@@ -207,9 +207,12 @@ def drop_lines(text: str, numbers: list[int] | None) -> str | None:
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without lines that repeat an earlier one; documents left without words go."""
-    gone = line_components(docs).where("not kept").groupBy("doc_id").agg(F.collect_set("line").alias("edit"))
-    return rewrite_texts(docs, drop_lines, gone)
+    """``docs`` without lines that repeat an earlier one; documents left without words go.
+
+    Documents without a doc_id keep all their lines.
+    """
+    gone = line_components(docs).where("not kept").groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("line").alias("edit"))
+    return rewrite_texts(docs, drop_lines, gone, F.col("doc_id"))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

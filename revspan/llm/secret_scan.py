@@ -73,25 +73,32 @@ def _scan(blobs: DataFrame, rule_version: int) -> DataFrame:
     return map_batches(blobs, batch, LEDGER)
 
 
+def _blob(text: F.Column) -> F.Column:
+    """Address of a content: the SHA-256 of its UTF-8 bytes."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
+
+
 def scan_documents(
     docs: DataFrame, ledger_dir: str, rule_version: int = RULE_VERSION
 ) -> DataFrame:
     """``doc_id``, ``blob`` and ``spans`` of every document, scanning only new contents.
 
     ``ledger_dir`` holds the ledger of earlier runs, or nothing yet; what this
-    run scans is added to it. A null text counts as empty. Repeated rows are
-    scanned once and each keeps its result row; a run that fails before its
-    ledger entries are committed scans them again.
+    run scans is added to it. A null text counts as empty. Copies are scanned
+    once and each keeps its result row; only rows that repeat both id and text,
+    and runs that fail before their ledger entries are committed, scan again.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    paths = store(docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("blob")), "blob-paths")
-    unseen = paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
+    # The document to read a content from; those without an id go by a hash of their text.
+    owner = F.coalesce("doc_id", F.xxhash64("text"))
+    paths = store(docs.select("doc_id", _blob(F.col("text")).alias("blob"), owner.alias("owner")), "blob-paths")
+    unseen = paths.groupBy("blob").agg(F.min("owner").alias("owner"))
     if sinks.path_exists(spark, ledger_dir):
         known = spark.read.schema(LEDGER).parquet(ledger_dir).where(F.col("rule_version") == rule_version)
         unseen = unseen.join(known, "blob", "left_anti")
     owners = store(unseen, "blob-owners")
-    texts = docs.select("doc_id", text.alias("text")).join(owners, "doc_id")
+    texts = docs.select(owner.alias("owner"), text.alias("text")).join(owners, "owner")
     # Rows that repeat a doc_id may differ in text; the content decides.
     fresh = texts.where(F.unhex(F.sha2("text", 256)) == F.col("blob")).select("blob", "text")
     _scan(fresh, rule_version).write.mode("append").parquet(ledger_dir)
@@ -128,12 +135,12 @@ def _of_kind(kind: str) -> F.Column:
 def redact(docs: DataFrame, ledger_dir: str, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every found secret replaced by ``mark``; the others stay as they are."""
     found = scan_documents(docs, ledger_dir).where(F.size("spans") > 0)
-    edits = found.groupBy("doc_id").agg(F.first("spans").alias("edit"))
+    edits = found.groupBy(F.col("blob").alias("key")).agg(F.first("spans").alias("edit"))
 
     def change(text: str, spans: list | None) -> str:
         return replace_spans(text, [(s["start"], s["end"]) for s in spans or []], mark)
 
-    return rewrite_texts(docs, change, edits)
+    return rewrite_texts(docs, change, edits, _blob(F.col("text")))
 
 
 def replace_spans(text: str, spans: list[tuple[int, int]], mark: str) -> str:

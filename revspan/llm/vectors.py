@@ -47,13 +47,13 @@ BLOCK, QUERIES = 4096, 256
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the vectors that can be compared.
 
-    Null, empty and zero vectors and those with null or non-finite components
-    take no part.
+    Null, empty and zero vectors, those with null or non-finite components and
+    rows without an id take no part.
     """
     sound = F.forall("embedding", lambda v: F.coalesce((F.abs(v) < float("inf")) & ~F.isnan(v), F.lit(False)))
     return (
         vectors.select("vec_id", "embedding")
-        .where(F.col("embedding").isNotNull() & sound)
+        .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound)
         .where(F.exists("embedding", lambda v: v != 0))
     )
 

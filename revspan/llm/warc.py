@@ -36,6 +36,7 @@ SAMPLE_RECORDS = 1000
 SAMPLE_BYTES = 16_384
 
 _RECORD_ID = "urn:record:"
+_NO_ID = "unnumbered"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -59,7 +60,8 @@ def mark_revisits(records: DataFrame) -> DataFrame:
     """``records`` with ``digest`` (SHA-1), ``payload_bytes`` and ``refers_to``.
 
     Of equal payloads of at least ``REVISIT_BYTES``, all but the one with the
-    largest ``record_id`` refer to that one. Smaller payloads never do.
+    largest ``record_id`` refer to that one. Smaller payloads never do, and
+    rows that repeat the largest id are all kept whole.
     """
     known = records.withColumns(
         {"digest": F.unhex(F.sha1("payload")), "payload_bytes": F.octet_length("payload").cast("long")}
@@ -71,7 +73,7 @@ def mark_revisits(records: DataFrame) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
-    refers = F.when(F.col("original") != F.col("record_id"), F.col("original"))
+    refers = F.when(~F.col("original").eqNullSafe(F.col("record_id")), F.col("original"))
     return join_hot(known, copies, ["digest"], "left").withColumn("refers_to", refers).drop("original")
 
 
@@ -89,7 +91,7 @@ def encode_record(row: dict, date: str) -> bytes:
         block += row["payload"]
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"),
-        ("WARC-Record-ID", f"<{_RECORD_ID}{row['record_id']}>"),
+        ("WARC-Record-ID", f"<{_RECORD_ID}{_NO_ID if row['record_id'] is None else row['record_id']}>"),
         ("WARC-Date", date),
         ("WARC-Target-URI", row["url"]),
         ("WARC-Payload-Digest", "sha1:" + base64.b32encode(row["digest"]).decode()),
@@ -147,7 +149,11 @@ def decode_record(record: bytes) -> dict:
     whole = fields["WARC-Type"] == "response"
     if whole and hashlib.sha1(body).digest() != digest:
         raise ValueError(f"payload of {fields['WARC-Record-ID']} doesn't match its digest")
-    number = lambda name: int(fields[name].strip("<>").removeprefix(_RECORD_ID)) if name in fields else None
+
+    def number(name: str) -> int | None:
+        found = fields.get(name, _NO_ID).strip("<>").removeprefix(_RECORD_ID)
+        return None if found == _NO_ID else int(found)
+
     return {
         "record_id": number("WARC-Record-ID"),
         "url": fields.get("WARC-Target-URI"),

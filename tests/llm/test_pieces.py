@@ -28,3 +28,11 @@ def test_words_are_cut_as_the_library_does(spark):
 
 def test_no_documents(spark):
     assert pieces.encode(documents(spark, []), pieces.piece_model_path()).count() == 0
+
+
+def test_rows_that_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "FREQUENT", 2)
+    texts = ["one rare wording", "another unusual phrase", "one rare wording"]
+    docs = spark.createDataFrame([(i, t) for t in texts for i in (None, 1)], "doc_id long, text string")
+    path = pieces.piece_model_path()
+    assert sorted(r["text"] for r in pieces.decode(pieces.encode(docs, path), path).collect()) == sorted(texts * 2)

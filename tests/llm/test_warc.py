@@ -47,3 +47,12 @@ def test_any_reader_can_open_an_archive(spark):
 
 def test_no_pages(spark):
     assert archive(spark, [])[1] == {}
+
+
+def test_pages_without_an_id(spark):
+    page = bytearray(b"page " * 300)
+    path = sinks.fresh_dir(spark, "archives")
+    rows = [(None, "u", page), (3, None, page), (None, None, bytearray(b"other " * 300))]
+    warc.write_archives(spark.createDataFrame(rows, "record_id long, url string, payload binary"), path, DATE)
+    found = {(r["record_id"], r["record_type"], r["refers_to"]) for r in warc.read_archives(spark, path).collect()}
+    assert found == {(None, "revisit", 3), (3, "response", None), (None, "response", None)}
