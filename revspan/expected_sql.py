@@ -400,12 +400,69 @@ first_orders AS (
 SELECTS["streaming_mrr_waterfall"] = WATERFALL_SELECT
 ON_FIRST_LANDED = {"streaming_mrr_waterfall"}
 
+AGES = range(12, 42)
+SELECTS["retention_pct_matrix"] = f"""SELECT {_m('cohort_idx')} AS cohort_month,
+    {', '.join(f"{_pct(f'MAX(pct10) FILTER (month_number = {a})')} AS m{a}" for a in AGES)}
+    FROM retention GROUP BY cohort_idx"""
+SELECTS["plan_transitions"] = f"""SELECT {_m('c.month_idx')} AS calendar_month, p.plans AS plans_before,
+    c.plans AS plans_after, COUNT(*) AS customers, {_money('SUM(COALESCE(c.mrr_c, 0) - COALESCE(p.mrr_c, 0))')} AS mrr_change
+    FROM cm c JOIN cm p ON p.customer_id = c.customer_id AND p.month_idx = c.month_idx - 1
+    WHERE c.plans IS DISTINCT FROM p.plans GROUP BY c.month_idx, p.plans, c.plans"""
+SELECTS["cohort_revenue_by_country"] = f"""WITH {MODEL_CTES}, people AS ({SELECTS['normalise_country']}),
+    split AS (SELECT country, cohort_idx, month_number, COUNT(*) AS n, SUM(mrr_c) AS c
+      FROM cohort_rows r LEFT JOIN people p ON p.user_id = r.customer_id GROUP BY ALL)
+    SELECT s.country, {_m('s.cohort_idx')} AS cohort_month, CAST(s.month_number AS INTEGER) AS month_number,
+      s.n AS retained_customers, {_money('s.c')} AS retained_mrr, {_money('b.c')} AS cohort_mrr_month0, b.n AS cohort_size,
+      {_pct('sign(s.c) * ((2 * abs(1000 * s.c) + b.c) // (2 * b.c))')} AS mrr_retention_pct
+    FROM split s JOIN split b ON b.month_number = 0 AND b.cohort_idx = s.cohort_idx AND b.country IS NOT DISTINCT FROM s.country"""
+
+
+def _newest_ctes(terms: bool = True, before: str = "9999-01-01") -> str:
+    """The model over the newest row of each order (and term) that landed before a day."""
+    ctes = MODEL_CTES.replace("FROM billing_orders", "FROM new_orders")
+    return f"""new_orders AS (SELECT DISTINCT ON (order_id) * FROM billing_orders WHERE loaded_at < '{before}'
+        ORDER BY order_id, loaded_at DESC, subscription_id NULLS FIRST, order_date NULLS FIRST,
+          gross_amount NULLS FIRST, checkout_metadata NULLS FIRST),
+      new_terms AS (SELECT DISTINCT ON (subscription_id) * FROM subscriptions WHERE updated_at < '{before}'
+        ORDER BY subscription_id, updated_at DESC, customer_id NULLS FIRST, plan_name NULLS FIRST,
+          number_of_licenses NULLS FIRST, start_date NULLS FIRST, end_date NULLS FIRST),
+      {ctes.replace("FROM subscriptions", "FROM new_terms") if terms else ctes}"""
+
+
+def revenue(ctes: str) -> str:
+    """Revenue in cents per calendar month, 0 where there is none."""
+    return f"""(WITH {ctes} SELECT cal.month_idx, COALESCE(SUM(mrr_c), 0) AS c
+        FROM cal LEFT JOIN cm ON cm.month_idx = cal.month_idx GROUP BY cal.month_idx)"""
+
+
+def known_revenue(before: str) -> str:
+    """Revenue per month from the newest rows that landed before a day."""
+    return f"SELECT {_m('month_idx')} AS calendar_month, {_money('c')} AS mrr FROM {revenue(_newest_ctes(before=before))}"
+
+
+SELECTS["mrr_overstatement"] = f"""SELECT {_m('r.month_idx')} AS calendar_month, {_money('r.c')} AS reported_mrr,
+    {_money('r.c - o.c')} AS order_repeats_mrr, {_money('o.c - k.c')} AS term_repeats_mrr, {_money('k.c')} AS clean_mrr
+    FROM {revenue(MODEL_CTES)} r JOIN {revenue(_newest_ctes(terms=False))} o ON o.month_idx = r.month_idx
+    JOIN {revenue(_newest_ctes())} k ON k.month_idx = r.month_idx"""
+SELECTS["renewal_outcomes"] = f"""WITH {_newest_ctes()},
+    kept_terms AS (SELECT * FROM terms WHERE customer_id IS NOT NULL AND first_idx <= last_idx),
+    due AS (SELECT customer_id, last_idx + 1 AS d, SUM(mrr_c) AS c FROM kept_terms GROUP BY ALL HAVING SUM(mrr_c) > 0),
+    begun AS (SELECT customer_id, first_idx AS d, SUM(mrr_c) AS c FROM kept_terms GROUP BY ALL HAVING SUM(mrr_c) > 0)
+    SELECT {_m('due.d')} AS due_month, COUNT(*) AS customers_due, COUNT(begun.c) AS customers_renewed,
+      {_money('SUM(due.c)')} AS due_mrr, {_money('COALESCE(SUM(begun.c), 0)')} AS renewed_mrr,
+      {_pct('(2000 * COUNT(begun.c) + COUNT(*)) // (2 * COUNT(*))')} AS renewal_pct
+    FROM due LEFT JOIN begun ON begun.customer_id = due.customer_id AND begun.d = due.d GROUP BY due.d"""
+#: Statements that bring their own model.
+WHOLE = {"cohort_revenue_by_country", "mrr_overstatement", "renewal_outcomes"}
+
 
 def statement(name: str) -> str | None:
     """The full DuckDB statement for query ``name`` (None when there is none)."""
     sel = SELECTS.get(name)
     if sel is None:
         return None
+    if name in WHOLE:
+        return sel
     if name in ON_FIRST_LANDED:
         ctes = MODEL_CTES.replace("FROM billing_orders", "FROM first_orders")
         return f"WITH {FIRST_LANDED_CTE}{ctes}\n{sel}"

@@ -69,13 +69,15 @@ def cohort_calendar(cohorts: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -
     )
 
 
-def cohort_cells(rows: DataFrame) -> DataFrame:
+def cohort_cells(rows: DataFrame, *by: str) -> DataFrame:
     """Customers and revenue retained per (cohort, age); empty cells are absent.
 
+    The columns ``by``, attributes of a customer, split the cells further.
+
     Rows are unique per (customer, month) and the age fixes the month within a
     cohort, so a row count is the distinct customer count.
     """
-    return rows.groupBy("cohort_idx", "month_number").agg(
+    return rows.groupBy(*by, "cohort_idx", "month_number").agg(
         F.count(F.lit(1)).alias("retained_customers"),
         money.total("mrr").alias("retained_mrr"),
     )
@@ -90,14 +92,14 @@ def cohort_baseline(cells: DataFrame) -> DataFrame:
     )
 
 
-def attach_baseline(cells: DataFrame) -> DataFrame:
+def attach_baseline(cells: DataFrame, *by: str) -> DataFrame:
     """Add the cohort's month-0 revenue and size to each of its cells.
 
     A window over the cohort's cells, not a join of the cells with their own
     age-0 rows: a self join would plan the whole timeline twice. Cells number
     at most (calendar months)^2 / 2, so the window partitions are tiny.
     """
-    w = Window.partitionBy("cohort_idx")
+    w = Window.partitionBy(*by, "cohort_idx")
     at0 = F.col("month_number") == 0
     return cells.withColumns(
         {

@@ -58,6 +58,35 @@ def country_mrr(timeline: DataFrame, users: DataFrame) -> DataFrame:
     ).select("country", month_label("month_idx").alias("calendar_month"), "mrr", "customers")
 
 
+def cohort_revenue_by_country(timeline: DataFrame, users: DataFrame) -> DataFrame:
+    """Cohort cells split by the customers' canonical country (NULL for unknown)."""
+    people = users.groupBy(F.col("user_id").alias("customer_id")).agg(F.min("country").alias("country"))
+    rows = cohorts.cohort_rows(timeline).join(people, "customer_id", "left")
+    cells = cohorts.cohort_cells(rows, "country")
+    return cohorts.retention(cohorts.attach_baseline(cells, "country")).select("country", *_cell_columns())
+
+
+def _cell_columns() -> list:
+    label = month_label("cohort_idx").alias("cohort_month")
+    return [label if c == "cohort_month" else F.col(c) for c in cohorts.CELL_COLUMNS]
+
+
+def plan_transitions(timeline: DataFrame) -> DataFrame:
+    """Customers and revenue moving from one set of plans to another, per month."""
+    w = Window.partitionBy("customer_id").orderBy("month_idx")  # at most one row per calendar month
+    before = F.lag(F.struct("month_idx", "plans", "mrr")).over(w)
+    moved = timeline.withColumn("before", before).where(
+        (F.col("before.month_idx") == F.col("month_idx") - 1) & ~F.col("before.plans").eqNullSafe(F.col("plans"))
+    )
+    zero = money.zero_total()
+    change = F.coalesce("mrr", zero) - F.coalesce("before.mrr", zero)
+    return (
+        moved.groupBy("month_idx", F.col("before.plans").alias("plans_before"), F.col("plans").alias("plans_after"))
+        .agg(F.count("*").alias("customers"), money.total(change).alias("mrr_change"))
+        .select(month_label("month_idx").alias("calendar_month"), "plans_before", "plans_after", "customers", "mrr_change")
+    )
+
+
 def plan_mrr(term_months: DataFrame) -> DataFrame:
     """Monthly revenue and customers per canonical plan (the revenue mix).
 
@@ -175,17 +204,19 @@ def _ranked_by_month(waterfall: DataFrame, col: str, where) -> DataFrame:
     return w.select("calendar_month", F.col(col).alias("value"), F.row_number().over(win).alias("rank"))
 
 
-def retention_matrix(retained: DataFrame, ages: range = range(12, 42)) -> DataFrame:
-    """Cohort x age grid of retained revenue, columns ``m<age>``, NULL where absent."""
+def retention_matrix(
+    retained: DataFrame, ages: range = range(12, 42), metric: str = "retained_mrr"
+) -> DataFrame:
+    """Cohort x age grid of a cell's ``metric``, columns ``m<age>``, NULL where absent."""
     ages = list(ages)
     grid = (
         retained.groupBy("cohort_idx")
         .pivot("month_number", ages)
-        .agg(F.first("retained_mrr"))
+        .agg(F.first(metric))
     )
     return grid.select(
         month_label("cohort_idx").alias("cohort_month"),
-        *[F.col(str(a)).cast(money.TOTAL).alias(f"m{a}") for a in ages],
+        *[F.col(str(a)).alias(f"m{a}") for a in ages],
     )
 
 

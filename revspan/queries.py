@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspan.calendar import Calendar, DEFAULT_CALENDAR
+from revspan.calendar import Calendar, DEFAULT_CALENDAR, parse_month
 from revspan.functions import money
 from revspan.functions.months import month_label
 from revspan.functions.text import canonical_plan
-from revspan.operators import cohorts, movements, quality, reports, staging, timeline
+from revspan.operators import cohorts, movements, quality, reports, staging, timeline, versions
 from revspan.plans.model_run import relation_counts
 from revspan.sources.readers import RawInputs, input_path, read_table
 from revspan.sources.schemas import INPUTS
@@ -391,6 +391,11 @@ def retention_matrix(spark: SparkSession, data_dir: str, ages: range = range(12,
     return reports.retention_matrix(_retained(spark, data_dir), ages)
 
 
+def retention_pct_matrix(spark: SparkSession, data_dir: str, ages: range = range(12, 42)) -> DataFrame:
+    """Cohort by age grid of revenue retention percentages for a heat map."""
+    return reports.retention_matrix(_retained(spark, data_dir), ages, "mrr_retention_pct")
+
+
 def retention_summary(
     spark: SparkSession, data_dir: str, ages: tuple[int, ...] = (12, 24)
 ) -> DataFrame:
@@ -433,6 +438,43 @@ def country_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_mrr(customer_timeline(spark, data_dir), users)
 
 
+def cohort_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention split by the customers' canonical country."""
+    users = reports.normalise_country(
+        _table(spark, data_dir, "users"), _table(spark, data_dir, "country_aliases")
+    )
+    return reports.cohort_revenue_by_country(customer_timeline(spark, data_dir), users)
+
+
+def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue moving between plans each month."""
+    return reports.plan_transitions(customer_timeline(spark, data_dir, with_plans=True))
+
+
+def mrr_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as known when it closed against what is known now."""
+    raw = _load(spark, data_dir)
+    return versions.restatement(raw.subscriptions, raw.billing_orders)
+
+
+def mrr_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue that comes only from records delivered or exported more than once."""
+    raw = _load(spark, data_dir)
+    return versions.overstatement(raw.subscriptions, raw.billing_orders)
+
+
+def renewal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue up for renewal per month, and how much renewed."""
+    raw = _load(spark, data_dir)
+    return versions.renewal_outcomes(raw.subscriptions, raw.billing_orders)
+
+
+def mrr_forecast(spark: SparkSession, data_dir: str, first: str = "2026-01", months: int = 6) -> DataFrame:
+    """Revenue forecast from what landed before the month ``first``, with what came."""
+    raw = _load(spark, data_dir)
+    return versions.forecast(raw.subscriptions, raw.billing_orders, parse_month(first), months)
+
+
 def plan_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and customers per canonical plan."""
     return reports.plan_mrr(timeline.expand_to_months(staged_terms(spark, data_dir)))
