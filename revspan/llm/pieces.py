@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspan.llm.common import map_batches, store, table
+from revspan.llm.common import join_key, map_batches, store, table
 
 SPACE = "▁"
 #: The most frequent words, which every task knows; all others are joined.
 FREQUENT = 50_000
+#: Distinct words whose lattices one task builds.
+TASK_WORDS = 20_000
 #: Spaces belong to the word they precede; a line break is in no piece.
 WORD = f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
 
@@ -60,8 +62,12 @@ def segment_words(words: DataFrame, path: str) -> DataFrame:
     """``word`` and its piece ``ids``, for distinct words.
 
     A character that is no piece becomes its UTF-8 bytes. Of equal pieces the
-    leftmost are merged first.
+    leftmost are merged first. ``words`` is read twice, so pass a stored table.
+
+    Words are dealt to tasks before they are exploded: their edges then already
+    lie together, and only the words themselves are shuffled.
     """
+    words = words.select("word").repartition(-(-words.count() // TASK_WORDS) or 1, "word")
     table_, single, _ = load_pieces(path)
     longest = max(len(piece) for piece, _, _ in table_)
     vocabulary = words.sparkSession.createDataFrame(table_, "piece string, id int, score double")
@@ -115,20 +121,23 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     A null or empty text has no pieces. Rows that repeat a doc_id each keep
     their own result.
     """
-    texts = docs.select("doc_id", words_of(F.coalesce("text", F.lit(""))).alias("words"))
-    counts = store(texts.select(F.explode("words").alias("word")).groupBy("word").count(), "words")
-    lexicon = store(segment_words(counts, path).join(counts, "word"), "lexicon")
-    top = lexicon.orderBy(F.desc("count"), "word").limit(FREQUENT).select("word", "ids")
-    frequent = {r["word"]: r["ids"] for r in top.collect()}
+    # Texts that share a key by chance only know each other's words as well.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    words = words_of(F.col("text")).alias("words")
+    counts = store(texts.select(F.explode(words).alias("word")).groupBy("word").count(), "words")
+    lexicon = store(segment_words(counts, path), "lexicon")
+    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).select("word")
+    frequent = {r["word"]: r["ids"] for r in lexicon.join(F.broadcast(top), "word").collect()}
     # Both lists have at most FREQUENT words.
     known = F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in frequent], "word string"))
     rare = (
-        texts.select("doc_id", F.explode(F.array_distinct("words")).alias("word"))
+        texts.select("text_hash", F.explode(F.array_distinct(words)).alias("word"))
         .join(known, "word", "left_anti")
         .distinct()
-        .join(lexicon.select("word", "ids"), "word")
-        .groupBy("doc_id")
+        .join(lexicon, "word")
+        .groupBy("text_hash")
         .agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
+        .select(join_key("text_hash").alias("key"), "rare")
     )
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -138,7 +147,9 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
             out.append([i for w in words for i in (frequent.get(w) or own[w])])
         return pa.RecordBatch.from_arrays([rows.column(0), pa.array(out, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
-    return map_batches(texts.join(rare, "doc_id", "left").select("doc_id", "words", "rare"), batch, "doc_id long, ids array<int>")
+    # Texts are cut into words again after the join: as arrays they would take several times the shuffle.
+    joined = texts.select("doc_id", "text", join_key("text_hash").alias("key")).join(rare, "key", "left")
+    return map_batches(joined.select("doc_id", words, "rare"), batch, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
