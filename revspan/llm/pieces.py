@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as joins over a word lattice.
 
-No piece of the vocabulary reaches over a space into the next word, so each
-distinct word is segmented once: its substrings are joined to the piece table,
+No piece of the vocabulary reaches over a space into the next word, or from
+letters into digits and signs, so each distinct run of either is segmented once: its substrings are joined to the piece table,
 the matches form a lattice, and a fold over the lattice finds the segmentation.
 Documents then take over the segmentation of their words.
 
@@ -21,6 +21,7 @@ import os
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +32,17 @@ SPACE = "▁"
 FREQUENT = 50_000
 #: Distinct words whose lattices one task builds.
 TASK_WORDS = 20_000
-#: Spaces belong to the word they precede; a line break is in no piece.
-WORD = f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
+#: A word is a run of letters or of other characters. Spaces belong to the word they
+#: precede; a line break is in no piece.
+WORD = rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}\n]+|{SPACE}+|\n"
 
 
 @lru_cache(maxsize=1)
 def load_pieces(path: str) -> tuple[list[tuple[str, int, float]], list[int], list[bytes]]:
-    """Pieces with id and score, the ids of the 256 single bytes, and the bytes of every id."""
+    """Pieces with id and score, the ids of the 256 single bytes, and the bytes of every id.
+
+    A model with pieces that reach over several words is refused.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -49,7 +54,11 @@ def load_pieces(path: str) -> tuple[list[tuple[str, int, float]], list[int], lis
         content[i] = model.id_to_piece(i).replace(SPACE, " ").encode()
     for b, i in enumerate(single):
         content[i] = bytes([b])
-    return [(model.id_to_piece(i), i, model.get_score(i)) for i in plain], single, content
+    pieces = [(model.id_to_piece(i), i, model.get_score(i)) for i in plain]
+    mixed = [piece for piece, _, _ in pieces if not regex.fullmatch(WORD, piece)]
+    if mixed:
+        raise ValueError(f"{path} has pieces of several words, such as {mixed[0]!r}")
+    return pieces, single, content
 
 
 def words_of(text: Column) -> Column:
@@ -72,17 +81,10 @@ def segment_words(words: DataFrame, path: str) -> DataFrame:
     longest = max(len(piece) for piece, _, _ in table_)
     vocabulary = words.sparkSession.createDataFrame(table_, "piece string, id int, score double")
     size = F.length("word")
-    spots = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), size),
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(longest), size - i + 1)),
-                lambda n: F.struct(i.alias("at"), n.alias("n")),
-            ),
-        )
-    )
-    parts = words.select("word", F.explode(spots).alias("s")).select(
-        "word", "s.*", F.substring("word", F.col("s.at"), F.col("s.n")).alias("piece")
+    starts = words.select("word", F.explode(F.sequence(F.lit(1), size)).alias("at"))
+    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("at") + 1))
+    parts = starts.select("word", "at", F.explode(lengths).alias("n")).withColumn(
+        "piece", F.substring("word", F.col("at"), F.col("n"))
     )
     codes = F.transform(
         F.sequence(F.lit(1), F.octet_length("piece")),
@@ -106,13 +108,14 @@ def segment_words(words: DataFrame, path: str) -> DataFrame:
         return F.when(between, F.array_remove(bounds, bounds[left.cast("int")])).otherwise(bounds)
 
     cut = lattices.select("word", "edges", F.aggregate("edges", F.sequence(F.lit(0), size), merge).alias("bounds"))
-    ids = F.transform(
-        F.slice("bounds", 1, F.size("bounds") - 1),
-        lambda start, i: F.filter(
-            "edges", lambda e: (e["start"] == start) & (e["end"] == F.col("bounds")[i + 1])
-        )[0]["ids"],
-    )
-    return cut.select("word", F.flatten(ids).alias("ids"))
+
+    def chosen(e: Column) -> Column:
+        """Whether the edge ``e`` spans two neighbouring bounds."""
+        left = F.array_position("bounds", e["start"])
+        return (left > 0) & (F.array_position("bounds", e["end"]) == left + 1)
+
+    path_edges = F.transform(F.filter("edges", chosen), lambda e: F.struct(e["start"], e["ids"].alias("ids")))
+    return cut.select("word", F.flatten(F.sort_array(path_edges)["ids"]).alias("ids"))
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
