@@ -40,7 +40,7 @@ def _priced(terms: DataFrame, orders: DataFrame, *marks: str) -> DataFrame:
     """
     cleaned = staging.clean_terms(terms).where(F.col("customer_id").isNotNull())
     left = cleaned.select(
-        "subscription_id", "first_month_idx", "last_month_idx", *[F.col(m).alias(f"term_{m}") for m in marks]
+        "customer_id", "subscription_id", "first_month_idx", "last_month_idx", *[F.col(m).alias(f"term_{m}") for m in marks]
     )
     right = staging.stage_order_columns(orders).select(
         "subscription_id", money.monthly("net_eur").alias("mrr"), *[F.col(m).alias(f"order_{m}") for m in marks]
@@ -48,6 +48,17 @@ def _priced(terms: DataFrame, orders: DataFrame, *marks: str) -> DataFrame:
     return left.join(right, "subscription_id")
 
 
+def priced_since(subscriptions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Terms with the monthly amount of each order and the month ``since`` which both are known.
+
+    It is null where a record doesn't tell when it landed.
+    """
+    landed = [df.withColumn("since", month_index(ts)) for df, ts in ((subscriptions, TERM_TIME), (orders, ORDER_TIME))]
+    pairs = _priced(*landed, "since")
+    told = F.col("term_since").isNotNull() & F.col("order_since").isNotNull()
+    return pairs.withColumn("since", F.when(told, F.greatest("term_since", "order_since")))
+
+
 def _per_month(term_months: DataFrame, calendar: Calendar, **amounts: Column) -> DataFrame:
     """Total of ``mrr`` where each condition of ``amounts`` holds, for every calendar month."""
     totals = term_months.groupBy("month_idx").agg(

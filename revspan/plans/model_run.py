@@ -36,6 +36,9 @@ RETENTION_SCHEMA = (
     "mrr_retention_pct decimal(10,1)"
 )
 
+#: The reports that are one sorted file each, and their order.
+REPORT_ORDER = {"mrr_waterfall": ("calendar_month",), "cohort_retention": ("cohort_month", "month_number")}
+
 
 def relation_counts(relations: dict[str, DataFrame]) -> DataFrame:
     """One row per named relation: ``table_name, n_rows`` (repeats included)."""
@@ -100,13 +103,13 @@ def run_model(
     """
     names = ("subscriptions", "billing_orders", "users")
     raw = RawInputs.load(spark, data_dir, names, fmt)
+    inputs = relation_counts({name: getattr(raw, name) for name in names})
+    counts = {r.table_name: r.n_rows for r in inputs.collect()}  # one row per input
     base = out_dir or sinks.fresh_dir(spark, "mrr-run")
     tl, work = materialise(spark, build_timeline(raw, calendar), "timeline")
     totals = movements.waterfall(movements.movements_from_term_months(tl, calendar))
-    wf = movements.present_waterfall(totals).orderBy("calendar_month")
-    retained = cohorts.present_cells(cohorts.cohort_retention(tl)).orderBy(
-        "cohort_month", "month_number"
-    )
+    wf = movements.present_waterfall(totals)
+    retained = cohorts.present_cells(cohorts.cohort_retention(tl))
     paths = {
         "mrr_waterfall": os.path.join(base, "mrr_movements"),
         "cohort_retention": os.path.join(base, "cohort_retention"),
@@ -117,16 +120,12 @@ def run_model(
     reports = {"mrr_waterfall": wf, "cohort_retention": retained, "customer_mrr": timeline.present_timeline(tl)}
     for name, df in reports.items():
         counted = df.observe(observed[name], F.count(F.lit(1)).alias("n_rows"))
-        sinks.write_csv(counted, paths[name], single_file=name != "customer_mrr")
+        sinks.write_csv(counted, paths[name], REPORT_ORDER.get(name, ()))
 
     written = read_outputs(spark, paths)
     bad = quality.balance_check(written["mrr_waterfall"], tolerance).collect()  # bounded: <= months
     for row in bad:
         log.warning("waterfall does not balance in %s: diff %s", row.calendar_month, row.diff)
-    inputs = relation_counts(
-        {"subscriptions": raw.subscriptions, "billing_orders": raw.billing_orders, "users": raw.users}
-    )
-    counts = {r.table_name: r.n_rows for r in inputs.collect()}  # one row per input
     counts.update({name: obs.get["n_rows"] for name, obs in observed.items()})
     for name, n in counts.items():
         log.info("%s: %d rows", name, n)
@@ -180,7 +179,7 @@ def mrr_waterfall_export(
     tl = build_timeline(raw)
     wf = movements.present_waterfall(movements.waterfall(movements.movements_from_term_months(tl)))
     path = sinks.output_dir(spark, "mrr_movements", out_dir)
-    sinks.write_csv(wf.orderBy("calendar_month"), path, single_file=True)
+    sinks.write_csv(wf, path, REPORT_ORDER["mrr_waterfall"])
     written = read_outputs(spark, {"mrr_waterfall": path})["mrr_waterfall"]
     for row in quality.balance_check(written, tolerance).collect():  # bounded: <= months
         log.warning("waterfall does not balance in %s: diff %s", row.calendar_month, row.diff)
@@ -194,6 +193,6 @@ def cohort_retention_export(
     raw = RawInputs.load(spark, data_dir)
     cells = cohorts.present_cells(cohorts.cohort_retention(build_timeline(raw)))
     path = sinks.output_dir(spark, "cohort_retention", out_dir)
-    sinks.write_csv(cells.orderBy("cohort_month", "month_number"), path, single_file=True)
+    sinks.write_csv(cells, path, REPORT_ORDER["cohort_retention"])
     written = read_outputs(spark, {"cohort_retention": path})["cohort_retention"]
     return written.orderBy("cohort_month", "month_number")

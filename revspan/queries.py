@@ -19,8 +19,8 @@ from revspan.calendar import Calendar, DEFAULT_CALENDAR, parse_month
 from revspan.functions import money
 from revspan.functions.months import month_label
 from revspan.functions.text import canonical_plan
-from revspan.operators import cohorts, movements, quality, reports, staging, timeline, versions
-from revspan.plans.model_run import relation_counts
+from revspan.operators import churn, cohorts, movements, quality, reports, staging, timeline, versions
+from revspan.plans.model_run import materialise, relation_counts
 from revspan.sources.readers import RawInputs, input_path, read_table
 from revspan.sources.schemas import INPUTS
 
@@ -475,6 +475,12 @@ def mrr_forecast(spark: SparkSession, data_dir: str, first: str = "2026-01", mon
     return versions.forecast(raw.subscriptions, raw.billing_orders, parse_month(first), months)
 
 
+def churn_scores(spark: SparkSession, data_dir: str, month: str = "2025-12", horizon: int = 6) -> DataFrame:
+    """Each paying customer's risk of paying nothing some months later, to act before a renewal."""
+    raw = _load(spark, data_dir)
+    return churn.churn_scores(raw.subscriptions, raw.billing_orders, parse_month(month), horizon)
+
+
 def plan_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and customers per canonical plan."""
     return reports.plan_mrr(timeline.expand_to_months(staged_terms(spark, data_dir)))
@@ -513,7 +519,7 @@ def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the inputs and of the exported relations."""
     raw = _load(spark, data_dir, "subscriptions", "billing_orders", "users")
-    t = customer_timeline(spark, data_dir, with_plans=True)
+    t, _ = materialise(spark, customer_timeline(spark, data_dir, with_plans=True), "timeline")
     relations = {
         "subscriptions": raw.subscriptions,
         "billing_orders": raw.billing_orders,

@@ -33,6 +33,31 @@ def _check_schema(name: str, df: DataFrame, schema: T.StructType) -> None:
             )
 
 
+#: Stands for an absent value while a file is parsed, so that empty text stays text.
+_ABSENT = "\x00"
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, label: str) -> DataFrame:
+    """Delimited text whose columns are found by the names in its header line."""
+    reader = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", _ABSENT)
+        .option("emptyValue", "")
+        .option("mode", "FAILFAST")
+    )
+    header = reader.csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in header]
+    if missing:
+        raise InputError(f"{label}: column {missing[0]!r} is missing")
+    declared = {f.name: f for f in schema.fields}
+    found = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header])
+    # Every further file must have the same header line.
+    return reader.schema(found).option("enforceSchema", False).csv(path).select(*schema.fieldNames())
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, name: str = "", fmt: str = "parquet"
 ) -> DataFrame:
@@ -44,16 +69,7 @@ def read_table(
             _check_schema(label, df, schema)
             return df.select(*[f.name for f in schema.fields])
         if fmt == "csv":
-            return (
-                spark.read.schema(schema)
-                .option("header", True)
-                .option("enforceSchema", False)  # columns must be named and ordered as declared
-                .option("quote", '"')
-                .option("escape", '"')
-                .option("multiLine", True)
-                .option("mode", "FAILFAST")
-                .csv(path)
-            )
+            return _read_csv(spark, path, schema, label)
     except InputError:
         raise
     except Exception as exc:  # the Spark error names the path and the cause

@@ -8,14 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, order_by: tuple[str, ...] = ()) -> None:
     """Write delimited text with a header, replacing earlier output at ``path``.
 
-    ``single_file`` is for reports whose size is bounded by the calendar (the
-    waterfall and the cohort table); large relations keep one part file per
-    task so the write stays parallel.
+    ``order_by`` gives one sorted file. It is for reports whose size is bounded by
+    the calendar (the waterfall and the cohort table); large relations keep one
+    part file per task so the write stays parallel. Null is written as nothing,
+    empty text as ``""``, and times keep their microseconds.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1).sortWithinPartitions(*order_by) if order_by else df
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -23,6 +24,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )
 

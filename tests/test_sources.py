@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
@@ -10,7 +11,7 @@ import pytest
 from helpers import rows
 from revspan.sources import sinks
 from revspan.sources.readers import InputError, ingest, read_table
-from revspan.sources.schemas import BILLING_ORDERS
+from revspan.sources.schemas import BILLING_ORDERS, SUBSCRIPTIONS
 
 
 def test_ingest_is_all_or_nothing(spark, small_dir, tmp_dir):
@@ -54,3 +55,21 @@ def test_run_stops_before_writing_when_an_input_is_missing(spark, small_dir, tmp
     with pytest.raises(InputError):
         run_model(spark, partial, out)  # users is missing
     assert not os.path.exists(out)
+
+
+def test_csv_keeps_every_value_and_finds_columns_by_name(spark, tmp_dir):
+    moment = datetime.datetime(2024, 1, 1, 2, 3, 4, 567891)
+    # Made-up records with padding, quotes, line breaks, empty text and nulls.
+    data = [
+        (1, "", " padded ", None, "\t2024", 'a "quoted", \r\n part\r', moment),
+        (None, None, "naïve 你好", 3, "\\N", "null", None),
+        (2, '"', ",", 0, "\\", "\n", moment.replace(microsecond=0)),
+    ]
+    src = spark.createDataFrame(data, SUBSCRIPTIONS)
+    swapped = os.path.join(tmp_dir, "swapped")
+    sinks.write_csv(src.select(*reversed(src.columns)), swapped)
+    assert rows(read_table(spark, swapped, SUBSCRIPTIONS, fmt="csv")) == rows(src)
+    lacking = os.path.join(tmp_dir, "lacking")
+    sinks.write_csv(src.drop("end_date"), lacking)
+    with pytest.raises(InputError, match="end_date"):
+        read_table(spark, lacking, SUBSCRIPTIONS, fmt="csv")
