@@ -1,18 +1,19 @@
-"""Removal of lines that nearly repeat another line of the corpus.
+"""Removal of lines that repeat, or nearly repeat, another line of the corpus.
 
-Equal lines are counted as one from the start. Each distinct line gets a
-MinHash signature over its character shingles; lines that agree in a band of
-the signature meet as candidates, and their exact Jaccard similarity decides.
-Linked lines form components, of which only the first line stays.
+Equal lines are counted as one from the start, whatever their length. Each
+distinct line that has a character shingle gets a MinHash signature over its
+shingles; lines that agree in a band of the signature meet as candidates, and
+their exact Jaccard similarity decides. Linked lines form components, of which
+only the first line stays.
 
-A line takes part from a least length on: short ones ("Yes.", "Contents")
-repeat without being copies. Lines are told apart by 64-bit digests; among ten
-billion distinct lines about three pairs share one by chance.
+Every line with words takes part. Lines are told apart by 64-bit digests; among
+ten billion distinct lines about three pairs share one by chance.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from revspan.llm.common import join_hot, map_batches, rewrite_texts, store, table
 from revspan.llm.components import connected_components
 
-MIN_CHARS = 40
+#: Shorter lines have no shingle and are linked to equal ones only.
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 #: Eight bands of four values each: lines at the similarity limit meet with a
@@ -52,6 +53,8 @@ def shingle_hashes(codes: np.ndarray) -> np.ndarray:
 
 def band_values(lines: list[str]) -> np.ndarray:
     """For each line, of ``SHINGLE_CHARS`` or more characters, one value per band."""
+    if not lines:
+        return np.zeros((0, BANDS), dtype=np.int64)
     codes = np.frombuffer("".join(lines).encode("utf-32-le"), dtype=np.uint32)
     ends = np.cumsum([len(line) for line in lines])
     starts = np.concatenate([[0], ends[:-1]])
@@ -68,11 +71,11 @@ def band_values(lines: list[str]) -> np.ndarray:
 
 
 def _chunks(rows: pa.RecordBatch) -> Iterator[list[tuple[int, int, str]]]:
-    """Lines that take part, as (doc_id, line number, line), some at a time."""
+    """Lines with words, as (doc_id, line number, line), some at a time."""
     part, size = [], 0
     for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
         for number, line in enumerate((text or "").split("\n")):
-            if len(line) >= MIN_CHARS:
+            if line.strip():
                 part.append((doc_id, number, line))
                 size += len(line)
         if size >= CHUNK:
@@ -88,8 +91,10 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
             for part in _chunks(batch):
                 ids, numbers, lines = zip(*part, strict=True)
                 digests = b"".join(hashlib.blake2b(line.encode(), digest_size=8).digest() for line in lines)
-                values = band_values(list(lines))
-                bands = pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * BANDS, values.ravel())
+                signed = [len(line) >= SHINGLE_CHARS for line in lines]
+                values = band_values([line for line, s in zip(lines, signed, strict=True) if s])
+                ends = np.cumsum([0, *signed], dtype=np.int32) * np.int32(BANDS)
+                bands = pa.ListArray.from_arrays(ends, values.ravel())
                 cols = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(np.frombuffer(digests, np.int64)), bands]
                 yield pa.RecordBatch.from_arrays(cols, ["doc_id", "line", "id", "bands"])
 
@@ -171,7 +176,7 @@ def _links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def line_components(docs: DataFrame) -> DataFrame:
-    """Each line that takes part, the first line of its component, and whether it stays.
+    """Each line with words, the first line of its component, and whether it stays.
 
     Returns ``doc_id``, ``line`` (numbered from 0), ``first_doc_id``,
     ``first_line`` and ``kept``. First is the least doc_id, then the least
@@ -197,22 +202,33 @@ def line_components(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_lines(text: str, numbers: list[int] | None) -> str | None:
-    """``text`` without the numbered lines; None if no words are left of a text that lost some."""
+def drop_lines(text: str, numbers: list[int] | None, spared: re.Pattern | None = None) -> str | None:
+    """``text`` without the numbered lines; None if no words are left of a text that lost some.
+
+    Lines in which ``spared`` is found stay as long as other words do.
+    """
     if not numbers:
         return text
-    gone = set(numbers)
-    rest = [line for i, line in enumerate(text.split("\n")) if i not in gone]
-    return "\n".join(rest) if any(line.strip() for line in rest) else None
+    gone, lines = set(numbers), text.split("\n")
+    if not any(line.strip() for i, line in enumerate(lines) if i not in gone):
+        return None
+    return "\n".join(line for i, line in enumerate(lines) if i not in gone or spared and spared.search(line))
 
 
-def deduplicate_lines(docs: DataFrame) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, spared: str | None = None) -> DataFrame:
     """``docs`` without lines that repeat an earlier one; documents left without words go.
 
-    Documents without a doc_id keep all their lines.
+    Documents without a doc_id keep all their lines. Repeated lines in which
+    the pattern ``spared`` is found stay where a document keeps other words:
+    marks that a later step needs to read the text around them.
     """
+    pattern = spared and re.compile(spared)
+
+    def change(text: str, numbers: list[int] | None) -> str | None:
+        return drop_lines(text, numbers, pattern)
+
     gone = line_components(docs).where("not kept").groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("line").alias("edit"))
-    return rewrite_texts(docs, drop_lines, gone, F.col("doc_id"))
+    return rewrite_texts(docs, change, gone, F.col("doc_id"))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

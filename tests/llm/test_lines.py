@@ -9,6 +9,8 @@ from revspan.llm import lines
 
 def similarity(a: str, b: str) -> float:
     k = lines.SHINGLE_CHARS
+    if min(len(a), len(b)) < k:
+        return float(a == b)
     x, y = ({t[i : i + k] for i in range(len(t) - k + 1)} for t in (a, b))
     return len(x & y) / len(x | y)
 
@@ -19,7 +21,7 @@ def test_links_match_brute_force(spark):
     near = [t[:100] + "X" + t[101:] for t in base[:12]] + [t[:60] + "YY" + t[70:] for t in base[:6]]
     texts = [*odd_texts()[5:18], "\n".join(base), "\n".join(near), base[3], near[2]]
     found = {(r["doc_id"], r["line"]): (r["first_doc_id"], r["first_line"]) for r in lines.line_components(documents(spark, texts)).collect()}
-    parts = {(d, n): x for d, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if len(x) >= lines.MIN_CHARS}
+    parts = {(d, n): x for d, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if x.strip()}
     root = {k: k for k in parts}
     keys = sorted(parts)
     for _ in range(4):
@@ -35,10 +37,31 @@ def test_text_keeps_first_lines_only(spark):
     a, b, c = (prose(rng, 20).replace("\n", " ") for _ in range(3))
     texts = [f"{a}\nshort\n{b}", f"{b}\nshort\n{c}\n{b}", a, None, "short", ""]
     rows = {r["doc_id"]: r for r in lines.deduplicate_lines(documents(spark, texts)).collect()}
-    assert {i: r["text"] for i, r in rows.items()} == {0: texts[0], 1: f"short\n{c}", 3: None, 4: "short", 5: ""}
+    assert {i: r["text"] for i, r in rows.items()} == {0: texts[0], 1: c, 3: None, 5: ""}
     assert rows[1]["n_chars"] == len(rows[1]["text"]) and rows[1]["edit"] == "e"
 
 
+def test_short_lines_are_linked_too(spark):
+    texts = ["Yes.\nSee the table of contents below\n \n", "No.\nYes.\nSee the table of contents below.", "}\nother words\n}"]
+    found = {(r["doc_id"], r["line"]): (r["first_doc_id"], r["first_line"], r["kept"]) for r in lines.line_components(documents(spark, texts)).collect()}
+    assert found == {
+        (0, 0): (0, 0, True),
+        (0, 1): (0, 1, True),
+        (1, 0): (1, 0, True),
+        (1, 1): (0, 0, False),
+        (1, 2): (0, 1, False),
+        (2, 0): (2, 0, True),
+        (2, 1): (2, 1, True),
+        (2, 2): (2, 0, False),
+    }
+
+
+def test_spared_lines_stay_beside_other_words(spark):
+    texts = ["<<\none\n>>", "<<\ntwo\n>>", "<<\none\n>>"]
+    rows = lines.deduplicate_lines(documents(spark, texts), "<<|>>").collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: texts[1]}
+
+
 def test_no_documents(spark):
     assert lines.line_components(documents(spark, [])).count() == 0
     assert lines.deduplicate_lines(documents(spark, [])).count() == 0
