@@ -18,6 +18,19 @@ from pyspark.sql import functions as F
 from revspan.llm.common import join_key, map_batches, rewrite_texts, store, table
 from revspan.sources import sinks
 
+#: First and last line of a private key in PEM form.
+KEY_BEGIN, KEY_END = (rf"-----{edge} [A-Z ]*PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+#: What parts the lines of a key: white space, also escaped, and the marks of quoted or joined strings.
+_GAP = r"""(?:\\[nrt]|[\s"'`,>\\]|\+(?=\s))*+"""
+#: A private key with all its Base64 lines. Without an end line it reaches as far as
+#: long pieces of Base64 do, and over a shorter last one that is padded or fills its line.
+_KEY = (
+    rf"{KEY_BEGIN}(?:{_GAP}(?:Proc-Type|DEK-Info):\x20*[^\s\\]+)*+"
+    rf"(?:[A-Za-z0-9+/=\s\"'`,>\\]*+{KEY_END}"
+    rf"|(?:{_GAP}[A-Za-z0-9+/]{{16,}}+=*+)++(?:{_GAP}[A-Za-z0-9+/]{{1,15}}+=++|\r?\n[A-Za-z0-9+/]{{1,15}}+(?=\s*?(?:\n|\Z)))?"
+    r")?"
+)
+
 #: Kind, pattern, number of the group that holds the value, least length of the value.
 #: The first three kinds are the base rules; their order breaks ties between spans.
 RULES = [
@@ -30,13 +43,13 @@ RULES = [
     ),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    ("private_key", _KEY, 0, 0),
     ("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
     ("host_token", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 #: Change it with the rules: contents scanned under another version are scanned again.
-RULE_VERSION = 1
+RULE_VERSION = 2
 
 SPANS = "array<struct<start: long, kind: int, end: long>>"
 LEDGER = f"blob binary, rule_version int, spans {SPANS}"

@@ -29,6 +29,17 @@ def test_near_copies_leave_one_document(spark):
     assert sorted(r["doc_id"] for r in out.collect()) == [0, 1]
 
 
+def test_private_keys_go_from_every_document(spark):
+    # Invented keys: random characters between the usual marks, which both documents share.
+    rng = random.Random(9)
+    keys = ["\n".join("".join(rng.choices("abcdefghABCDEFGH01234567+/", k=64)) for _ in range(4)) for _ in range(2)]
+    texts = [f"{long_prose(10 + i)}\n-----BEGIN PRIVATE KEY-----\n{k}\n-----END PRIVATE KEY-----\nend {i}" for i, k in enumerate(keys)]
+    docs = documents(spark, texts)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    assert {r["doc_id"]: r["text"] for r in docs.collect()} == {i: f"{long_prose(10 + i)}\n[secret]\nend {i}" for i in range(2)}
+
+
 def test_documents_without_an_id(spark):
     # An invented credential; it opens nothing.
     texts = [long_prose(3), long_prose(4) + "\npassword = abcdefghijklmnop", long_prose(5)]
