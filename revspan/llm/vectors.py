@@ -106,10 +106,13 @@ def scan(
     else:
         beat = np.full(len(queries), np.inf)
 
+    # Distances are differences of squared lengths; between copies only their rounding is left.
+    rounding = 1e-9 * length**2
+
     def passes(distance: np.ndarray, limit: np.ndarray, seen: int) -> np.ndarray:
-        if seen >= dims:
-            return distance <= limit + 1e-9  # rounding
-        return distance <= limit * (seen / dims) * (1 + search.slack / np.sqrt(seen)) ** 2
+        if seen < dims:
+            limit = limit * (seen / dims) * (1 + search.slack / np.sqrt(seen)) ** 2
+        return distance <= limit + rounding
 
     alive, at = passes(first, beat[:, None], min(width, dims)), width
     while at < dims and alive.mean() > search.sparse:

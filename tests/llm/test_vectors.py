@@ -56,3 +56,12 @@ def test_fewer_candidates_than_asked(spark):
     assert [i for i, _ in found[0]] == [1, 2]
     assert search(spark, []) == {}
     assert search(spark, [(0, [1.0])]) == {}
+
+
+def test_many_copies_of_the_longest_vectors(spark):
+    rng = np.random.default_rng(5)
+    signs = rng.choice([-0.125, 0.125], size=(20, 64))  # all of one length
+    rows = [(i, (signs[i // 40] if i < 800 else rng.normal(size=64) / 20).tolist()) for i in range(1200)]
+    found, wanted = search(spark, rows, lists=1), brute(rows)
+    for q in range(0, 800, 20):
+        assert [i for i, _ in found[q]] == [i for i, _ in wanted[q]]
