@@ -56,16 +56,18 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint's bits as a long) of every document."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` (longs) and ``fp`` (the fingerprint's bits as a long) of every document."""
+    names = [*keys, "fp"]
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
-        fps = [fingerprint(t or b"", words) for t in rows.column(1).to_pylist()]
+        *kept, texts = rows.columns
+        fps = [fingerprint(t or b"", words) for t in texts.to_pylist()]
         signed = np.array(fps, dtype=np.uint64).view(np.int64)
-        return pa.RecordBatch.from_arrays([rows.column(0), pa.array(signed)], ["doc_id", "fp"])
+        return pa.RecordBatch.from_arrays([*kept, pa.array(signed)], names)
 
     return map_batches(
-        docs.select("doc_id", F.col("text").cast("binary")), batch, "doc_id long, fp long"
+        docs.select(*keys, F.col("text").cast("binary")), batch, ", ".join(f"{n} long" for n in names)
     )
 
 
@@ -162,6 +164,38 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return join_hot(fps, labels, ["fp"])
 
 
+def keep_first(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, one with the least doc_id.
+
+    Rows are judged by their own text: of rows that share a doc_id, near-duplicates
+    leave one and different texts all stay. Rows without a doc_id stay.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    named = docs.where("doc_id is not null").select("doc_id", row.alias("row"), "text")
+    fps = store(fingerprints(named, keys=("doc_id", "row")), "simhash-rows")
+    classes = fps.groupBy("fp").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    # Fingerprints stand for themselves here, since one doc_id may have several.
+    classes = store(classes.withColumn("rep", F.col("fp")), "simhash-classes")
+    roots = connected_components(links(classes.select("fp", "rep")))
+    rooted = classes.join(roots, classes.rep == roots.vertex, "left").select("fp", "first", F.coalesce("root", "rep").alias("root"))
+    rooted = store(rooted, "simhash-roots")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    labels = join_hot(rooted.select("fp", "root"), firsts, ["root"]).select("fp", F.col("least.row").alias("least"))
+    surplus = (
+        join_hot(fps, labels, ["fp"])
+        .groupBy(F.col("row").alias("surplus_row"))
+        .agg(F.max(F.expr("row = least")).alias("first"), F.count("*").alias("n"))
+        .where("not first or n > 1")
+    )
+    surplus = store(surplus, "simhash-surplus")
+    alone = docs.join(surplus, row == F.col("surplus_row"), "left_anti")
+    repeated = surplus.where("first")
+    if repeated.isEmpty():
+        return alone
+    # Equal rows that come first in their group: one of them stays.
+    return alone.union(docs.join(repeated, row == F.col("surplus_row"), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(table(spark, data_dir, "documents"))

@@ -29,6 +29,15 @@ def test_near_copies_leave_one_document(spark):
     assert sorted(r["doc_id"] for r in out.collect()) == [0, 1]
 
 
+def test_rows_that_share_an_id_leave_one_of_each_text(spark):
+    a, b, c = long_prose(6), long_prose(7), long_prose(8)
+    near = a.replace(".", ",", 1)
+    given = [(5, a), (5, a), (5, a), (5, near), (5, b), (7, b), (7, c), (7, c), (9, a)]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t), "e", 1, 2, 3) for i, t in given], SCHEMA)
+    rows = [(r["doc_id"], r["text"].replace(",", ".")) for r in corpus_pipeline.near_dedup(spark, docs, "").collect()]
+    assert sorted(rows) == sorted([(5, a), (5, b), (7, c)])
+
+
 def test_private_keys_go_from_every_document(spark):
     # Invented keys: random characters between the usual marks, which both documents share.
     rng = random.Random(9)
