@@ -70,13 +70,13 @@ def band_values(lines: list[str]) -> np.ndarray:
     return out.T.view(np.int64)
 
 
-def _chunks(rows: pa.RecordBatch) -> Iterator[list[tuple[int, int, str]]]:
-    """Lines with words, as (doc_id, line number, line), some at a time."""
+def _chunks(rows: pa.RecordBatch) -> Iterator[list[tuple[int, int, int, str]]]:
+    """Lines with words, as (doc_id, text key, line number, line), some at a time."""
     part, size = [], 0
-    for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
+    for doc_id, key, text in zip(*(c.to_pylist() for c in rows.columns), strict=True):
         for number, line in enumerate((text or "").split("\n")):
             if line.strip():
-                part.append((doc_id, number, line))
+                part.append((doc_id, key, number, line))
                 size += len(line)
         if size >= CHUNK:
             yield part
@@ -89,16 +89,20 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _chunks(batch):
-                ids, numbers, lines = zip(*part, strict=True)
+                ids, keys, numbers, lines = zip(*part, strict=True)
                 digests = b"".join(hashlib.blake2b(line.encode(), digest_size=8).digest() for line in lines)
                 signed = [len(line) >= SHINGLE_CHARS for line in lines]
                 values = band_values([line for line, s in zip(lines, signed, strict=True) if s])
                 ends = np.cumsum([0, *signed], dtype=np.int32) * np.int32(BANDS)
                 bands = pa.ListArray.from_arrays(ends, values.ravel())
-                cols = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(np.frombuffer(digests, np.int64)), bands]
-                yield pa.RecordBatch.from_arrays(cols, ["doc_id", "line", "id", "bands"])
+                places = [pa.array(c, pa.int64()) for c in (ids, keys, numbers)]
+                cols = [*places, pa.array(np.frombuffer(digests, np.int64)), bands]
+                yield pa.RecordBatch.from_arrays(cols, ["doc_id", "text_key", "line", "id", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line long, id long, bands array<long>")
+    # Documents without an id are found again by a hash of their text.
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_key")
+    schema = "doc_id long, text_key long, line long, id long, bands array<long>"
+    return docs.select("doc_id", key, "text").mapInArrow(run, schema)
 
 
 def similar_links(lines: list[str]) -> list[tuple[int, int]]:
@@ -130,9 +134,9 @@ def similar_links(lines: list[str]) -> list[tuple[int, int]]:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id`` and ``text`` of the ``wanted`` lines (``id``, ``doc_id``, ``line``)."""
-    numbers = wanted.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("line", "id"))).alias("ids"))
-    held = docs.select("doc_id", "text").join(numbers, "doc_id")
+    """``id`` and ``text`` of the ``wanted`` lines (``id``, ``doc_id``, ``line``, ``text_key``)."""
+    numbers = wanted.groupBy(F.coalesce("doc_id", "text_key").alias("owner")).agg(F.map_from_entries(F.collect_set(F.struct("line", "id"))).alias("ids"))
+    held = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("owner"), "text").join(numbers, "owner")
     each = held.select("ids", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     found = each.select(F.col("ids")[F.col("line").cast("long")].alias("id"), "text").where("id is not null")
     # Rows that repeat a doc_id may hold different texts; one line for each id is enough.
@@ -184,7 +188,7 @@ def line_components(docs: DataFrame) -> DataFrame:
     count as copies of one document, whose lines stay in all of them or none.
     """
     lines = store(_signed_lines(docs), "lines")
-    first = F.min(F.struct("doc_id", "line")).alias("first")
+    first = F.min(F.struct("doc_id", "line", "text_key")).alias("first")
     distinct = store(lines.groupBy("id").agg(first, F.first("bands").alias("bands")), "distinct-lines")
     roots = connected_components(_links(docs, distinct))
     rooted = distinct.join(roots, distinct.id == roots.vertex, "left").select(
@@ -198,7 +202,7 @@ def line_components(docs: DataFrame) -> DataFrame:
         "line",
         F.col("least.doc_id").alias("first_doc_id"),
         F.col("least.line").alias("first_line"),
-        (F.struct("doc_id", "line") == F.col("least")).alias("kept"),
+        (F.struct("doc_id", "line") == F.struct("least.doc_id", "least.line")).alias("kept"),
     )
 
 

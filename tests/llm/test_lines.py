@@ -62,6 +62,14 @@ def test_spared_lines_stay_beside_other_words(spark):
     assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: texts[1]}
 
 
+def test_near_copies_of_a_line_without_a_doc_id(spark):
+    line = prose(random.Random(10), 30).replace("\n", " ")
+    rows = [(None, f"first\n{line}"), (1, line), (2, f"second\n{line}X"), (3, f"{line}Y\nthird")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in lines.deduplicate_lines(docs).collect()}
+    assert kept == {None: rows[0][1], 2: "second", 3: "third"}
+
+
 def test_no_documents(spark):
     assert lines.line_components(documents(spark, [])).count() == 0
     assert lines.deduplicate_lines(documents(spark, [])).count() == 0
