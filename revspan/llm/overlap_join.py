@@ -38,14 +38,26 @@ SKIP = 0.01
 _LOW = np.uint64(32)
 
 
-def shingle_set(text: bytes) -> np.ndarray:
+class WordHashes(dict):
+    """64-bit hashes of words, each computed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh64_intdigest(word)
+        return found
+
+
+def shingle_set(text: bytes, known: WordHashes) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct word n-grams of a UTF-8 text; of all its words if they are fewer."""
     words = text.lower().split()
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    digest = xxhash.xxh64_intdigest
     n = max(1, len(words) - WORDS + 1)
-    return np.unique(np.fromiter((digest(b" ".join(words[i : i + WORDS])) for i in range(n)), np.uint64, n))
+    hashes = np.zeros(n + WORDS - 1, dtype=np.uint64)
+    hashes[: len(words)] = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    out = hashes[:n]
+    for i in range(1, WORDS):
+        out = _mixed(out) + hashes[i : i + n]
+    return np.unique(_mixed(out))
 
 
 def required(a: int, b: int) -> int:
@@ -150,9 +162,9 @@ def _signed(rows: DataFrame) -> DataFrame:
     """``doc_id``, ``row``, size ``n``, the set's hash ``id`` and its ``keys``, for every document."""
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, ids, keys = [], [], []
+        sizes, ids, keys, known = [], [], [], WordHashes()
         for text in rows.column(2).to_pylist():
-            hashes = shingle_set(text or b"")
+            hashes = shingle_set(text or b"", known)
             sizes.append(len(hashes))
             ids.append(xxhash.xxh64_intdigest(hashes.tobytes()))
             keys.append(set_keys(hashes).view(np.int64))
@@ -166,29 +178,32 @@ def _sets(texts: DataFrame) -> DataFrame:
     """``id`` and ``hashes`` of the sets of some ``texts`` (``id``, ``text``)."""
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
-        hashes = [shingle_set(t).view(np.int64) for t in rows.column(1).to_pylist()]
+        known = WordHashes()
+        hashes = [shingle_set(t, known).view(np.int64) for t in rows.column(1).to_pylist()]
         return pa.RecordBatch.from_arrays([rows.column(0), pa.array(hashes, pa.list_(pa.int64()))], ["id", "hashes"])
 
     return map_batches(texts, batch, "id long, hashes array<long>")
 
 
-def _search(queries: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` of ``queries`` to ``members`` (``block``, ``id``, ``star``) of the same block.
+def _packed(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """The sets of each ``block`` of ``rows`` (``block``, ``id``, ``star``) as one array."""
+    entry = F.struct("id", "star", "hashes")
+    return rows.join(sets, "id").groupBy("block").agg(F.collect_list(entry).alias(name))
+
+
+def _search(blocks: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` of the sets ``asked`` to the sets ``held`` of the same row.
 
     Sets of one ``star`` are known to be connected; only links that connect
     more are returned, so a dense group gives no more links than it has sets.
     """
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        entry = F.struct("id", "star", "hashes")
-        return rows.join(sets, "id").groupBy("block").agg(F.collect_list(entry).alias(name))
-
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
         a, b = [], []
         for i in range(rows.num_rows):
             asked, held = (c[i].values for c in rows.columns)
-            sets = [np.asarray(h.values).view(np.uint64) for h in held.field("hashes")]
             ids, stars = held.field("id").to_pylist(), held.field("star").to_pylist()
+            lists = Lists([np.asarray(h.values).view(np.uint64) for h in held.field("hashes")])
             root: dict[int, int] = {}
 
             def find(x: int) -> int:
@@ -196,22 +211,19 @@ def _search(queries: DataFrame, members: DataFrame, sets: DataFrame) -> DataFram
                     x = root[x]
                 return x
 
-            lists = Lists(sets)
             for query, star, hashes in zip(*(asked.field(n) for n in ("id", "star", "hashes")), strict=True):
-                query, star = query.as_py(), star.as_py()
                 for j in lists.search(np.asarray(hashes.values).view(np.uint64)).tolist():
-                    own, other = find(star), find(stars[j])
+                    own, other = find(star.as_py()), find(stars[j])
                     if own != other:
                         root[own] = other
-                        a.append(query)
+                        a.append(query.as_py())
                         b.append(ids[j])
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    pairs = packed(queries, "asked").join(packed(members, "held"), "block").select("asked", "held")
-    return map_batches(pairs, batch, "a long, b long")
+    return map_batches(blocks.select("asked", "held"), batch, "a long, b long")
 
 
-def _blocks(size: str) -> F.Column:
+def _count(size: str) -> F.Column:
     return F.ceil(F.col(size) / BLOCK).cast("int")
 
 
@@ -219,18 +231,22 @@ def _shard(blocks: str) -> F.Column:
     return F.pmod(F.xxhash64("id", F.lit("block")), F.col(blocks)).cast("int")
 
 
+def _within(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within groups (``root``) that one task can hold."""
+    groups = members.select(F.col("root").alias("block"), "id", F.col("id").alias("star")).distinct()
+    return _search(_packed(groups, sets, "held").withColumn("asked", F.col("held")))
+
+
 def _to_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links of each set to the pivot of its groups: in a group of near copies that reaches most."""
-    order = F.struct(F.xxhash64("id").alias("hash"), "id")
-    pivots = members.groupBy("key").agg(F.min(order).alias("pivot"))
-    nearest = join_hot(members, pivots, ["key"]).groupBy("id", "n").agg(F.min("pivot").alias("pivot"))
-    led = store(nearest.select("id", "n", F.col("pivot.id").alias("pivot")).where("id != pivot"), "overlap-pivots")
-    sizes = led.groupBy("pivot").agg(F.sum("n").alias("size")).withColumn("blocks", _blocks("size"))
+    pivot = F.col("pivot.id").alias("pivot")
+    led = store(members.groupBy("id", "n").agg(F.min("pivot").alias("pivot")).select("id", "n", pivot).where("id != pivot"), "overlap-pivots")
+    sizes = led.groupBy("pivot").agg(F.sum("n").alias("size")).withColumn("blocks", _count("size"))
     block = F.struct("pivot", "part").alias("block")
     asked = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    held = join_hot(led, sizes, ["pivot"]).withColumn("part", _shard("blocks"))
-    own = F.col("id").alias("star")
-    return _search(asked.select(block, F.col("pivot").alias("id"), F.col("pivot").alias("star")), held.select(block, "id", own), sets)
+    asked = asked.select(block, F.col("pivot").alias("id"), F.col("pivot").alias("star"))
+    held = join_hot(led, sizes, ["pivot"]).withColumn("part", _shard("blocks")).select(block, "id", F.col("id").alias("star"))
+    return _search(_packed(asked, sets, "asked").join(_packed(held, sets, "held"), "block"))
 
 
 def _across(members: DataFrame, stars: DataFrame, sets: DataFrame) -> DataFrame:
@@ -238,7 +254,7 @@ def _across(members: DataFrame, stars: DataFrame, sets: DataFrame) -> DataFrame:
 
     Of each group, the sets outside its largest star are compared with all of it.
     """
-    marked = members.join(stars, "id", "left").withColumn("star", F.coalesce("star", "id"))
+    marked = members.join(stars, "id", "left").select("key", "id", "n", F.coalesce("star", "id").alias("star"))
     marked = store(marked, "overlap-stars")
     largest = (
         marked.groupBy("key", "star")
@@ -247,7 +263,7 @@ def _across(members: DataFrame, stars: DataFrame, sets: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "star", "size")).alias("top"), F.count("*").alias("stars"), F.sum("size").alias("size"))
         .where("stars > 1")
         .select("key", F.col("top.star").alias("top"), "size", (F.col("size") - F.col("top.size")).alias("rest"))
-        .select("key", "top", _blocks("size").alias("blocks"), _blocks("rest").alias("asking"))
+        .select("key", "top", _count("size").alias("blocks"), _count("rest").alias("asking"))
     )
     rows = store(join_hot(marked, largest, ["key"]), "overlap-rest")
     block = F.struct("key", "asked", "held").alias("block")
@@ -255,26 +271,38 @@ def _across(members: DataFrame, stars: DataFrame, sets: DataFrame) -> DataFrame:
     queries = queries.withColumn("held", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     held = rows.withColumn("held", _shard("blocks"))
     held = held.withColumn("asked", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)))
-    return _search(queries.select(block, "id", "star"), held.select(block, "id", "star"), sets)
+    asked, held = queries.select(block, "id", "star"), held.select(block, "id", "star")
+    return _search(_packed(asked, sets, "asked").join(_packed(held, sets, "held"), "block"))
 
 
 def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
     postings = classes.select("id", "n", F.explode("keys").alias("key"))
+    pivot = F.struct(F.xxhash64("id").alias("hash"), "id")
     shared = (
         postings.groupBy("key")
-        .agg(F.count("*").alias("count"), F.expr("bit_xor(xxhash64(id))").alias("members"))
+        .agg(F.count("*").alias("count"), F.expr("bit_xor(xxhash64(id))").alias("members"), F.min(pivot).alias("pivot"))
         .where("count > 1")
         .groupBy("count", "members")  # similar sets share many keys; once is enough
-        .agg(F.min("key").alias("key"))
-        .select("key")
+        .agg(F.min(F.struct("key", "pivot")).alias("group"))
+        .select("group.*")
     )
     members = store(join_hot(postings, shared, ["key"]), "overlap-candidates")
-    met = classes.join(members.select("id").distinct(), "id").select("id", "row")
-    sets = store(_sets(rows.join(met, "row").select("id", "text").dropDuplicates(["id"])), "overlap-sets")
-    direct = store(_to_pivots(members, sets), "overlap-links")
+    # All that may be linked to a set is in one group with it. Most groups are small and searched whole.
+    met = members.select("id", "n").distinct()
+    roots = connected_components(members.select(F.col("id").alias("a"), F.col("pivot.id").alias("b")))
+    rooted = store(met.join(roots, met.id == roots.vertex, "left").select("id", "n", F.coalesce("root", "id").alias("root")), "overlap-groups")
+    sizes = rooted.groupBy("root").agg(F.sum("n").alias("size"))
+    rooted = store(join_hot(rooted, sizes, ["root"]), "overlap-groups")
+    wanted = classes.join(rooted, "id").select("id", "row")
+    sets = store(_sets(rows.join(wanted, "row").select("id", "text").dropDuplicates(["id"])), "overlap-sets")
+    small = _within(rooted.where(F.col("size") <= BLOCK), sets)
+    large = members.join(rooted.where(F.col("size") > BLOCK).select("id"), "id")
+    if large.isEmpty():
+        return small
+    direct = store(_to_pivots(large, sets), "overlap-links")
     # Each set is linked to one pivot at most.
     stars = direct.select(F.col("b").alias("id"), F.col("a").alias("star"))
-    return direct.union(_across(members, stars, sets))
+    return small.union(direct).union(_across(large, stars, sets))
 
 
 def overlapping_documents(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from odd_rows import documents, odd_texts, prose
 
 from revspan.llm import overlap_join
-from revspan.llm.overlap_join import Lists, overlapping_documents, set_keys, shingle_set
+from revspan.llm.overlap_join import Lists, WordHashes, overlapping_documents, set_keys, shingle_set
 
 
 def words(text: str | None) -> list[str]:
@@ -96,7 +96,7 @@ def test_missing_and_repeated_ids(spark):
     text = prose(random.Random(8), 80)
     rows = [(None, text), (5, text + " end"), (5, "another"), (5, text), (3, text + " at last"), (None, "lonely"), (9, None)]
     found = overlapping_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    size = len(shingle_set(text.encode()))
+    size = len(shingle_set(text.encode(), WordHashes()))
     assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in found) == sorted(
         [(0, size, 3), (5, size + 1, 3), (5, 1, 5), (5, size, 3), (3, size + 2, 3), (0, 1, 0), (9, 0, 9)]
     )
