@@ -10,6 +10,8 @@ The test suite compares each query with its statement.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 # Calendar 2023-01 .. 2026-06 as month indexes (year * 12 + month - 1).
 FIRST_MONTH = 2023 * 12
 LAST_MONTH = 2026 * 12 + 5
@@ -452,8 +454,138 @@ SELECTS["renewal_outcomes"] = f"""WITH {_newest_ctes()},
       {_money('SUM(due.c)')} AS due_mrr, {_money('COALESCE(SUM(begun.c), 0)')} AS renewed_mrr,
       {_pct('(2000 * COUNT(begun.c) + COUNT(*)) // (2 * COUNT(*))')} AS renewal_pct
     FROM due LEFT JOIN begun ON begun.customer_id = due.customer_id AND begun.d = due.d GROUP BY due.d"""
+def _cents(num: str, den: str) -> str:
+    """Integer quotient of ``num`` and a positive ``den``, rounded half away from zero."""
+    return f"sign({num}) * ((2 * abs({num}) + ({den})) // (2 * ({den})))"
+
+
+SELECTS["rate_repair"] = f"""WITH {MODEL_CTES},
+    staged AS (SELECT *, upper(currency) AS cur, CAST(gross_amount * 100 AS HUGEINT) AS g,
+        CAST(tax_rate * 10000 AS HUGEINT) + 10000 AS t
+      FROM orders_all WHERE subscription_id IN (SELECT subscription_id FROM subscriptions)),
+    known AS (SELECT DISTINCT ON (o.cur, o.order_date) o.cur, o.order_date, s.order_date AS rate_date, s.exchange_rate AS rate
+      FROM staged o JOIN staged s ON s.cur = o.cur AND s.order_date <= o.order_date AND s.exchange_rate > 0
+      ORDER BY o.cur, o.order_date, s.order_date DESC, s.order_id DESC, s.exchange_rate DESC),
+    priced AS (SELECT o.*, COALESCE(o.exchange_rate > 0, FALSE) AS own, k.rate_date,
+        CASE WHEN o.exchange_rate > 0 THEN o.exchange_rate ELSE k.rate END AS rate
+      FROM staged o LEFT JOIN known k ON k.cur = o.cur AND k.order_date = o.order_date)
+    SELECT order_id, subscription_id, order_date, cur AS currency, rate AS exchange_rate,
+      CASE WHEN NOT own THEN rate_date END AS rate_date,
+      {_money(_cents("g * sign(t) * 10000000000", "abs(t) * CAST(rate * 1000000 AS HUGEINT)"), 'DECIMAL(18,2)')} AS net_eur
+    FROM priced"""
+
+SELECTS["deferred_revenue"] = f"""WITH {_newest_ctes()},
+    spread AS (SELECT t.net_eur_c AS c, t.first_idx AS f, t.last_idx - t.first_idx + 1 AS n,
+        COALESCE(year(o.order_date) * 12 + month(o.order_date) - 1, t.first_idx) AS b
+      FROM terms t JOIN orders_all o ON o.order_id = t.order_id WHERE t.net_eur_c IS NOT NULL),
+    so_far AS (SELECT m.range AS m, COALESCE(SUM(c), 0) AS billed,
+        COALESCE(SUM(CASE WHEN n > 0 THEN {_cents('c * LEAST(GREATEST(m.range - f + 1, 0), n)', 'n')} ELSE c END), 0) AS earned
+      FROM range({FIRST_MONTH} - 1, {LAST_MONTH} + 1) m LEFT JOIN spread ON b <= m.range GROUP BY m.range)
+    SELECT {_m('s.m')} AS calendar_month, {_money('s.billed - p.billed')} AS billed_eur,
+      {_money('s.earned - p.earned')} AS earned_eur, {_money('s.billed - s.earned')} AS deferred_eur
+    FROM so_far s JOIN so_far p ON p.m = s.m - 1"""
+
+SELECTS["tax_return"] = f"""WITH {_newest_ctes()}, people AS ({SELECTS['normalise_country']}),
+    taxed AS (SELECT year(o.order_date) || '-Q' || quarter(o.order_date) AS quarter, p.country, o.tax_rate, o.net_eur_c AS n,
+        CASE WHEN o.net_eur_c IS NOT NULL
+          THEN {_cents('CAST(o.gross_amount * 100 AS HUGEINT) * 1000000', 'CAST(o.exchange_rate * 1000000 AS HUGEINT)')} END AS g
+      FROM orders_all o JOIN terms_clean t ON t.subscription_id = o.subscription_id LEFT JOIN people p ON p.user_id = t.customer_id)
+    SELECT quarter, country, tax_rate, COUNT(*) AS orders, COUNT(*) - COUNT(n) AS unpriced_orders,
+      {_money('COALESCE(SUM(n), 0)')} AS net_eur, {_money('COALESCE(SUM(g) - SUM(n), 0)')} AS tax_eur
+    FROM taxed GROUP BY quarter, country, tax_rate"""
+
+# The effect of a factor in one order of changes: those changed before it have their new values.
+_FACTORS = {"s": "seats", "p": "price", "t": "tax", "c": "currency"}
+_EFFECTS = {
+    name: f"(n.{f} - o.{f}) * " + " * ".join(f"(CASE WHEN r.{k} < r.{f} THEN n.{k} ELSE o.{k} END)" for k in _FACTORS if k != f)
+    for f, name in _FACTORS.items()
+}
+SELECTS["revenue_drivers"] = f"""WITH {_newest_ctes()},
+    ranks AS (SELECT s.range AS s, p.range AS p, t.range AS t, c.range AS c
+      FROM range(4) s, range(4) p, range(4) t, range(4) c WHERE len(list_distinct([s.range, p.range, t.range, c.range])) = 4),
+    held AS (SELECT customer_id, month_idx, bool_or(number_of_licenses IS NULL) AS no_seats, SUM(number_of_licenses) AS seats
+      FROM (SELECT DISTINCT customer_id, month_idx, subscription_id, number_of_licenses FROM term_months WHERE mrr_c IS NOT NULL)
+      GROUP BY ALL),
+    paid AS (SELECT t.customer_id, t.month_idx, SUM(o.gross_amount) AS gross, SUM(o.net_local_c) AS net, SUM(t.mrr_c) AS mrr
+      FROM term_months t JOIN orders_all o ON o.order_id = t.order_id WHERE t.mrr_c IS NOT NULL GROUP BY ALL HAVING SUM(t.mrr_c) > 0),
+    states AS (SELECT p.customer_id, p.month_idx, p.mrr, NOT no_seats AND gross > 0 AND net > 0 AS known,
+        CAST(seats AS DOUBLE) AS s, gross::DOUBLE / seats AS p, CASE WHEN gross > 0 THEN net / 100.0 / gross::DOUBLE END AS t,
+        CASE WHEN net > 0 THEN mrr::DOUBLE / net::DOUBLE END AS c
+      FROM paid p JOIN held h ON h.customer_id = p.customer_id AND h.month_idx = p.month_idx),
+    effects AS (SELECT n.month_idx, {', '.join(f'SUM({e}) / 24 AS {name}' for name, e in _EFFECTS.items())}
+      FROM states n JOIN states o ON o.customer_id = n.customer_id AND o.month_idx = n.month_idx - 1 CROSS JOIN ranks r
+      WHERE n.known AND o.known GROUP BY n.month_idx),
+    changes AS (SELECT n.month_idx, SUM(n.mrr - o.mrr) AS change,
+        COALESCE(SUM(n.mrr - o.mrr) FILTER (NOT COALESCE(n.known AND o.known, FALSE)), 0) AS other
+      FROM states n JOIN states o ON o.customer_id = n.customer_id AND o.month_idx = n.month_idx - 1 GROUP BY n.month_idx)
+    SELECT {_m('c.month_idx')} AS calendar_month,
+      {', '.join(f'CAST(round(COALESCE({name}, 0), 2) AS DECIMAL(28,2)) AS {name}_mrr' for name in _EFFECTS)},
+      {_money('c.other')} AS other_mrr, {_money('c.change')} AS change_mrr
+    FROM changes c LEFT JOIN effects e ON e.month_idx = c.month_idx"""
+
+SELECTS["customer_survival"] = f"""WITH {MODEL_CTES},
+    ages AS (SELECT co.customer_id, k.range AS k, cm.customer_id IS NULL AS gone
+      FROM cohorts co JOIN range(1, {LAST_MONTH - FIRST_MONTH} + 1) k ON co.cohort_idx + k.range <= {LAST_MONTH}
+      LEFT JOIN cm ON cm.customer_id = co.customer_id AND cm.month_idx = co.cohort_idx + k.range AND cm.mrr_c > 0),
+    ends AS (SELECT customer_id, MIN(k) FILTER (gone) AS k FROM ages GROUP BY customer_id),
+    risk AS (SELECT a.k, COUNT(*) AS n, COUNT(*) FILTER (e.k = a.k) AS d
+      FROM ages a JOIN ends e ON e.customer_id = a.customer_id AND (e.k IS NULL OR e.k >= a.k) GROUP BY a.k),
+    curve AS (SELECT k, n, d, product(1 - d / n) OVER (ORDER BY k) AS s,
+        sqrt(SUM(CASE WHEN n > d THEN d / (n * (n - d)) END) OVER (ORDER BY k)) AS e FROM risk)
+    SELECT CAST(k AS INTEGER) AS month_number, n AS at_risk, d AS left_customers, s AS survival,
+      CASE WHEN s = 0 THEN 0 ELSE GREATEST(s - 1.96 * s * e, 0) END AS survival_low,
+      CASE WHEN s = 0 THEN 0 ELSE LEAST(s + 1.96 * s * e, 1) END AS survival_high FROM curve"""
+
+# Seats are at their peak on a day on which some term starts.
+SELECTS["peak_seats"] = f"""WITH {_newest_ctes()},
+    held AS (SELECT customer_id, start_date AS f, end_date AS u, number_of_licenses AS n FROM terms_clean
+      WHERE customer_id IS NOT NULL AND number_of_licenses IS NOT NULL AND start_date < end_date),
+    days AS (SELECT s.customer_id, s.f, SUM(h.n) AS seats FROM (SELECT DISTINCT customer_id, f FROM held) s
+      JOIN held h ON h.customer_id = s.customer_id AND h.f <= s.f AND h.u > s.f GROUP BY ALL)
+    SELECT DISTINCT ON (customer_id) customer_id, CAST(seats AS BIGINT) AS peak_seats, f AS peak_date
+    FROM days ORDER BY customer_id, seats DESC, f"""
+
+SELECTS["signup_conversion"] = f"""WITH {MODEL_CTES},
+    paid AS (SELECT customer_id, MIN(start_date) AS d FROM terms WHERE mrr_c > 0 GROUP BY customer_id),
+    days AS (SELECT u.signup_date, GREATEST(p.d - u.signup_date, CASE WHEN p.d IS NOT NULL THEN 0 END) AS n
+      FROM users u LEFT JOIN paid p ON p.customer_id = u.user_id)
+    SELECT strftime(signup_date, '%Y-%m') AS signup_month, COUNT(*) AS signups, COUNT(n) AS paying_users,
+      COUNT(*) FILTER (n <= 30) AS paying_30_days, CAST(quantile_disc(n, 0.5) AS INTEGER) AS median_days
+    FROM days GROUP BY ALL"""
+
+_PRICES = f"""prices AS (SELECT t.*, upper(o.currency) AS currency, o.tax_rate, o.order_date,
+      {_cents('t.net_eur_c', 't.number_of_licenses')} AS p FROM terms t JOIN orders_all o ON o.order_id = t.order_id)"""
+SELECTS["price_outliers"] = f"""WITH {_newest_ctes()}, {_PRICES},
+    ranked AS (SELECT *, strftime(order_date, '%Y-%m') AS mo,
+        COUNT(*) OVER (PARTITION BY plan_name, currency, strftime(order_date, '%Y-%m') ORDER BY p) AS below,
+        COUNT(*) OVER (PARTITION BY plan_name, currency, strftime(order_date, '%Y-%m')) AS n
+      FROM prices WHERE net_eur_c > 0 AND number_of_licenses IS NOT NULL),
+    limits AS (SELECT plan_name, currency, mo, MIN(p) FILTER (4 * below >= n) AS q1, MIN(p) FILTER (4 * below >= 3 * n) AS q3
+      FROM ranked GROUP BY ALL)
+    SELECT r.order_id, r.subscription_id, r.plan_name, r.currency, r.mo AS order_month, {_money('r.p', 'DECIMAL(18,2)')} AS price,
+      {_money('4 * q1 - 3 * q3')} AS low_limit, {_money('4 * q3 - 3 * q1')} AS high_limit
+    FROM ranked r JOIN limits l ON l.plan_name IS NOT DISTINCT FROM r.plan_name
+      AND l.currency IS NOT DISTINCT FROM r.currency AND l.mo IS NOT DISTINCT FROM r.mo
+    WHERE r.p < 4 * q1 - 3 * q3 OR r.p > 4 * q3 - 3 * q1"""
+
+_BILLING = {"customer_id", "plan_name", "number_of_licenses", "currency", "tax_rate", "price"}
+_RULES = [
+    (own, other) for other in sorted(_BILLING) for n in range(1, 6) for own in combinations(sorted(_BILLING - {other}), n)
+]
+_TRIED = " UNION ALL ".join(
+    f"""SELECT {list(own)} AS own, '{other}' AS other, CAST(SUM(n) - SUM(most) AS BIGINT) AS broken
+      FROM (SELECT SUM(n) AS n, MAX(n) AS most FROM (SELECT {', '.join(own)}, {other}, COUNT(*) AS n FROM billed GROUP BY ALL)
+        GROUP BY {', '.join(own)})"""
+    for own, other in _RULES
+)
+SELECTS["column_dependencies"] = f"""WITH {_newest_ctes()}, {_PRICES},
+    billed AS MATERIALIZED (SELECT customer_id, plan_name, number_of_licenses, currency, tax_rate, p AS price FROM prices),
+    rules AS MATERIALIZED (SELECT * FROM ({_TRIED}) WHERE 100 * broken <= (SELECT COUNT(*) FROM billed))
+    SELECT array_to_string(own, ',') AS determinant, other AS dependent, broken AS exceptions FROM rules r
+    WHERE NOT EXISTS (SELECT 1 FROM rules s WHERE s.other = r.other AND len(s.own) < len(r.own) AND list_has_all(r.own, s.own))"""
+
 #: Statements that bring their own model.
-WHOLE = {"cohort_revenue_by_country", "mrr_overstatement", "renewal_outcomes"}
+WHOLE = {name for name, sql in SELECTS.items() if sql and sql.startswith("WITH ")} | {"mrr_overstatement"}
 
 
 def statement(name: str) -> str | None:

@@ -65,6 +65,16 @@ def stage_order_columns(orders: DataFrame) -> DataFrame:
     return o.withColumn("order_date", parse_date_text("order_date"))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with every column computed at this point.
+
+    Spark moves a later filter below the columns it names and computes them once
+    more for each mention, which parses every metadata text several times. It
+    does not move one below a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 STAGED_ORDER_COLUMNS = [
     "order_id",
     "subscription_id",

@@ -19,9 +19,23 @@ from revspan.calendar import Calendar, DEFAULT_CALENDAR, parse_month
 from revspan.functions import money
 from revspan.functions.months import month_label
 from revspan.functions.text import canonical_plan
-from revspan.operators import churn, cohorts, movements, quality, reports, staging, timeline, versions
+from revspan.operators import (
+    accounting,
+    accounts,
+    churn,
+    cohorts,
+    customers,
+    movements,
+    patterns,
+    quality,
+    reports,
+    staging,
+    timeline,
+    versions,
+)
 from revspan.plans.model_run import materialise, relation_counts
 from revspan.sources.readers import RawInputs, input_path, read_table
+from revspan.sources import sinks
 from revspan.sources.schemas import INPUTS
 
 
@@ -529,3 +543,91 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_mrr": t,
     }
     return relation_counts(relations)
+
+
+# ---------------------------------------------------- books, customers, patterns
+
+
+def _newest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The newest version of each subscription term and of each order."""
+    raw = _load(spark, data_dir)
+    return (
+        versions.newest(raw.subscriptions, versions.TERM_KEY, versions.TERM_TIME),
+        versions.newest(raw.billing_orders, versions.ORDER_KEY, versions.ORDER_TIME),
+    )
+
+
+def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with canonical countries."""
+    return reports.normalise_country(_table(spark, data_dir, "users"), _table(spark, data_dir, "country_aliases"))
+
+
+def rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged orders, those without a usable exchange rate priced at the latest earlier one of their currency."""
+    raw = _load(spark, data_dir)
+    columns = ["order_id", "subscription_id", "order_date", "currency", "exchange_rate", "rate_date", "net_eur"]
+    return accounting.repair_rates(staging.stage_orders(raw.billing_orders, raw.subscriptions)).select(*columns)
+
+
+def deferred_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed, earned and deferred revenue per month, as the balance sheet needs it."""
+    return accounting.deferred_revenue(*_newest(spark, data_dir))
+
+
+def tax_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales tax collected per quarter, customer country and tax rate, in euros."""
+    return accounting.tax_return(*_newest(spark, data_dir), _users(spark, data_dir))
+
+
+def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly expansion and contraction by cause: seats, price, tax and exchange rates."""
+    return accounting.revenue_drivers(*_newest(spark, data_dir))
+
+
+def customer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still paying after each month, recent ones counted as long as they were seen."""
+    return customers.survival(customer_timeline(spark, data_dir))
+
+
+def customer_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated paying customers that any two months, quarters or years share.
+
+    The summaries of the months are stored and serve later comparisons too.
+    """
+    path = sinks.output_dir(spark, "customer-sketches", out_dir)
+    customers.store_month_sketches(customer_timeline(spark, data_dir), path)
+    return customers.overlap(spark.read.parquet(path))
+
+
+def peak_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most seats each customer held at the same time, and since when."""
+    terms = _load(spark, data_dir, "subscriptions").subscriptions
+    return customers.peak_seats(versions.newest(terms, versions.TERM_KEY, versions.TERM_TIME))
+
+
+def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each sign-up month became paying customers, and how soon."""
+    terms = staging.computed_once(staged_terms(spark, data_dir))
+    return customers.signup_conversion(_table(spark, data_dir, "users"), terms)
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who signed up more than once, by e-mail or nearly equal name, with their group."""
+    return accounts.duplicate_accounts(_users(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose price per seat is far from what others paid for the same plan."""
+    return patterns.price_outliers(patterns.seat_prices(*_newest(spark, data_dir)))
+
+
+def revenue_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which the revenue trend of a country and plan changed."""
+    months = timeline.expand_to_months(staged_terms(spark, data_dir))
+    return patterns.trend_breaks(months, _users(spark, data_dir))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which billing columns fix others, and how many records break the rule."""
+    columns = ["customer_id", "plan_name", "number_of_licenses", "currency", "tax_rate", "price"]
+    return patterns.column_dependencies(patterns.seat_prices(*_newest(spark, data_dir)), columns)

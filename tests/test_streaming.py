@@ -118,3 +118,38 @@ def test_copies_of_an_order_count_once(spark, tmp_dir):
     updater(helpers.orders(spark, later), 1)
     months = spark.read.parquet(updater.waterfall_dir).where("calendar_month = '2024-03'").collect()
     assert [float(m["end_of_period_mrr"]) for m in months] == [10.0]
+
+
+def test_waterfall_equals_the_batch_result_after_every_batch(spark, tmp_dir):
+    """Late, repeated, unpriced and refunded orders; an earlier copy that replaces a counted one."""
+    import datetime
+
+    import helpers
+    from revspan.streaming.waterfall_stream import WaterfallUpdater
+
+    def at(day: int) -> datetime.datetime:
+        return datetime.datetime(2024, 1, 1) + datetime.timedelta(days=day)
+
+    terms = helpers.subscriptions(
+        spark,
+        [
+            (1, "a", "Pro", 1, "2024-01-01", "2024-04-01"),
+            (2, "a", "Pro", 1, "2024-03-01", "2024-06-01"),
+            (3, "b", "Pro", 1, "2024-02-01", "2024-05-01"),
+            (4, None, "Pro", 1, "2024-02-01", "2024-05-01"),
+        ],
+    )
+    batches = [
+        [(10, 1, "2024-01-01", 120, helpers.meta(), at(5)), (14, 3, "2024-01-01", 60, helpers.meta(rate=0), at(5))],
+        [(11, 2, "2024-01-01", 240, helpers.meta(), at(6)), (10, 1, "2024-01-01", 120, helpers.meta(), at(7))],
+        [(10, 3, "2024-01-01", 360, helpers.meta(), at(1)), (12, 2, "2024-01-01", -240, helpers.meta(), at(8))],
+        [(13, 3, "2024-01-01", 12, helpers.meta(), at(9)), (15, 4, "2024-01-01", 12, helpers.meta(), at(9))],
+    ]
+    updater = WaterfallUpdater(spark, terms, os.path.join(tmp_dir, "wf"))
+    landed = []
+    for i, batch in enumerate(batches):
+        landed += batch
+        updater(helpers.orders(spark, batch), i)
+        staged = staging.stage_subscriptions(terms, first_landed(helpers.orders(spark, landed)))
+        batch_result = movements.mrr_waterfall(timeline.customer_mrr(staged, with_plans=False))
+        assert rows(spark.read.parquet(updater.waterfall_dir)) == rows(batch_result)
