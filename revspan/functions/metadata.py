@@ -28,11 +28,12 @@ def parsed(text: Column | str) -> Column:
 
     The parser ignores what follows a complete value. Inside an array, with a
     marker after it, the object is followed by the marker only if nothing else
-    comes between.
+    comes between and nothing follows.
     """
     s = F.col(text) if isinstance(text, str) else text
     pair = F.try_parse_json(F.concat(F.lit("["), s, F.lit(',"end"]')))
-    alone = F.try_variant_get(pair, "$[1]", "string") == "end"
+    more = F.variant_get(pair, "$[2]", "variant").isNotNull()
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & ~more
     return F.when(s.rlike(OBJECT_START) & alone, F.variant_get(pair, "$[0]", "variant"))
 
 

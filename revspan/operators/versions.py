@@ -182,8 +182,7 @@ def forecast(
     multiple, taken over the last ``origins`` months whose outcome was known.
     Without such months it is the committed revenue.
     """
-    landed = [df.withColumn("since", month_index(ts)) for df, ts in ((subscriptions, TERM_TIME), (orders, ORDER_TIME))]
-    pairs = _priced(*landed, "since").withColumn("since", F.greatest("term_since", "order_since"))
+    pairs = priced_since(subscriptions, orders)
     span = Calendar(format_month(first - months - origins), format_month(first + months - 1))
     # One row per month of landing and month of revenue.
     triangle = timeline.expand_to_months(pairs, span).groupBy("since", "month_idx").agg(F.sum("mrr").alias("mrr"))

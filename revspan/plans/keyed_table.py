@@ -54,7 +54,8 @@ def merge(
     keep: Callable[[DataFrame, str, str], DataFrame] = keep_newest,
 ) -> None:
     """Merge ``rows`` into the table at ``path``, keeping one row per ``key``."""
-    key_range = F.floor(F.col(key) / KEYS_PER_RANGE).cast("long")
+    # Rows without a key have a range too: an empty one would never be found again.
+    key_range = F.coalesce(F.floor(F.col(key) / KEYS_PER_RANGE).cast("long"), F.lit(-1))
     batch_dir = sinks.fresh_dir(spark, "merge")
     sinks.write_parquet(rows, batch_dir)
     batch = spark.read.schema(rows.schema).parquet(batch_dir)

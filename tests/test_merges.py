@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows
 from revspan.plans import keyed_table
-from revspan.plans.merges import STAGED_WITH_LOAD, stage_order_batch
+from revspan.plans.merges import STAGED_WITH_LOAD, merge_orders, merged_until, stage_order_batch
 from revspan.sources.readers import RawInputs
 
 
@@ -38,3 +38,25 @@ def test_small_batch_leaves_other_ranges_alone(spark, tmp_dir):
 def test_staged_columns(spark, small_dir):
     raw = RawInputs.load(spark, small_dir)
     assert stage_order_batch(raw.billing_orders, raw.subscriptions).columns == STAGED_WITH_LOAD
+
+
+def test_rows_without_a_key_follow_the_same_rule(spark, tmp_dir):
+    schema = "id long, ts long, v string"
+    old, new = (spark.createDataFrame(r, schema) for r in ([(None, 1, "a"), (-3, 1, "b")], [(None, 2, "c"), (-3, 2, "d")]))
+    for name, batches in (("up", (old, new)), ("down", (new, old))):
+        for batch in batches:
+            keyed_table.merge(spark, os.path.join(tmp_dir, name), batch, "id", "ts")
+        assert rows(keyed_table.read(spark, os.path.join(tmp_dir, name), old)) == {(None, 2, "c"): 1, (-3, 2, "d"): 1}
+
+
+def test_order_merge_resumes_and_takes_late_rows(spark, small_dir, tmp_dir):
+    raw = RawInputs.load(spark, small_dir)
+    orders, path = raw.billing_orders, os.path.join(tmp_dir, "orders")
+    late = F.col("order_id") % 7 == 0
+    cut = orders.agg(F.percentile_approx("loaded_at", 0.4)).first()[0]
+    merge_orders(spark, orders.where(~late & (F.col("loaded_at") <= cut)), raw.subscriptions, path)
+    assert merged_until(spark, path) <= cut
+    merged = merge_orders(spark, orders, raw.subscriptions, path)
+    wanted = keyed_table.keep_newest(stage_order_batch(orders, raw.subscriptions), "order_id", "loaded_at")
+    assert rows(merged.select("order_id", "loaded_at")) == rows(wanted.select("order_id", "loaded_at"))
+    assert merged_until(spark, path) == wanted.agg(F.max("loaded_at")).first()[0]

@@ -18,6 +18,8 @@ CASES = [
     ('{"exchange_rate": 1.5}]', False, None),
     ('{"exchange_rate": 1.5}}', False, None),
     ('{"exchange_rate": 1.5, "exchange_rate": 2}', False, None),
+    ('{"exchange_rate": 1.5},"end"', False, None),
+    ('{"exchange_rate": 1.5},"end",null', False, None),
     ("[1]", False, None),
     (None, False, None),
 ]
