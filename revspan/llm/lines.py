@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspan.llm.common import join_hot, map_batches, rewrite_texts, store, table
@@ -71,12 +71,12 @@ def band_values(lines: list[str]) -> np.ndarray:
 
 
 def _chunks(rows: pa.RecordBatch) -> Iterator[list[tuple[int, int, int, str]]]:
-    """Lines with words, as (doc_id, text key, line number, line), some at a time."""
+    """Lines with words, as (doc_id, row, line number, line), some at a time."""
     part, size = [], 0
-    for doc_id, key, text in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+    for doc_id, row, text in zip(*(c.to_pylist() for c in rows.columns), strict=True):
         for number, line in enumerate((text or "").split("\n")):
             if line.strip():
-                part.append((doc_id, key, number, line))
+                part.append((doc_id, row, number, line))
                 size += len(line)
         if size >= CHUNK:
             yield part
@@ -85,24 +85,27 @@ def _chunks(rows: pa.RecordBatch) -> Iterator[list[tuple[int, int, int, str]]]:
         yield part
 
 
+def _row() -> Column:
+    """Tells rows apart that share a doc_id or have none; equal rows are one."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _signed_lines(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _chunks(batch):
-                ids, keys, numbers, lines = zip(*part, strict=True)
+                ids, owners, numbers, lines = zip(*part, strict=True)
                 digests = b"".join(hashlib.blake2b(line.encode(), digest_size=8).digest() for line in lines)
                 signed = [len(line) >= SHINGLE_CHARS for line in lines]
                 values = band_values([line for line, s in zip(lines, signed, strict=True) if s])
                 ends = np.cumsum([0, *signed], dtype=np.int32) * np.int32(BANDS)
                 bands = pa.ListArray.from_arrays(ends, values.ravel())
-                places = [pa.array(c, pa.int64()) for c in (ids, keys, numbers)]
+                places = [pa.array(c, pa.int64()) for c in (ids, owners, numbers)]
                 cols = [*places, pa.array(np.frombuffer(digests, np.int64)), bands]
-                yield pa.RecordBatch.from_arrays(cols, ["doc_id", "text_key", "line", "id", "bands"])
+                yield pa.RecordBatch.from_arrays(cols, ["doc_id", "row", "line", "id", "bands"])
 
-    # Documents without an id are found again by a hash of their text.
-    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_key")
-    schema = "doc_id long, text_key long, line long, id long, bands array<long>"
-    return docs.select("doc_id", key, "text").mapInArrow(run, schema)
+    schema = "doc_id long, row long, line long, id long, bands array<long>"
+    return docs.select("doc_id", _row().alias("row"), "text").mapInArrow(run, schema)
 
 
 def similar_links(lines: list[str]) -> list[tuple[int, int]]:
@@ -134,12 +137,12 @@ def similar_links(lines: list[str]) -> list[tuple[int, int]]:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id`` and ``text`` of the ``wanted`` lines (``id``, ``doc_id``, ``line``, ``text_key``)."""
-    numbers = wanted.groupBy(F.coalesce("doc_id", "text_key").alias("owner")).agg(F.map_from_entries(F.collect_set(F.struct("line", "id"))).alias("ids"))
-    held = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("owner"), "text").join(numbers, "owner")
+    """``id`` and ``text`` of the ``wanted`` lines (``id``, ``row``, ``line``)."""
+    numbers = wanted.groupBy("row").agg(F.map_from_entries(F.collect_set(F.struct("line", "id"))).alias("ids"))
+    held = docs.select(_row().alias("row"), "text").join(numbers, "row")
     each = held.select("ids", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     found = each.select(F.col("ids")[F.col("line").cast("long")].alias("id"), "text").where("id is not null")
-    # Rows that repeat a doc_id may hold different texts; one line for each id is enough.
+    # Of repeated rows one line for each id is enough.
     return found.dropDuplicates(["id"])
 
 
@@ -179,16 +182,10 @@ def _links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     return map_batches(blocks.select("rows"), batch, "a long, b long")
 
 
-def line_components(docs: DataFrame) -> DataFrame:
-    """Each line with words, the first line of its component, and whether it stays.
-
-    Returns ``doc_id``, ``line`` (numbered from 0), ``first_doc_id``,
-    ``first_line`` and ``kept``. First is the least doc_id, then the least
-    number. Null and empty texts have no such lines; rows that repeat a doc_id
-    count as copies of one document, whose lines stay in all of them or none.
-    """
+def _rooted_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line``, ``row`` and the ``least`` such entry of each line's component."""
     lines = store(_signed_lines(docs), "lines")
-    first = F.min(F.struct("doc_id", "line", "text_key")).alias("first")
+    first = F.min(F.struct("doc_id", "line", "row")).alias("first")
     distinct = store(lines.groupBy("id").agg(first, F.first("bands").alias("bands")), "distinct-lines")
     roots = connected_components(_links(docs, distinct))
     rooted = distinct.join(roots, distinct.id == roots.vertex, "left").select(
@@ -197,12 +194,28 @@ def line_components(docs: DataFrame) -> DataFrame:
     rooted = store(rooted, "line-roots")
     firsts = rooted.groupBy("root").agg(F.min("first").alias("least"))
     labels = join_hot(rooted.select("id", "root"), firsts, ["root"]).select("id", "least")
-    return join_hot(lines.select("doc_id", "line", "id"), labels, ["id"]).select(
+    return join_hot(lines.select("doc_id", "line", "row", "id"), labels, ["id"]).drop("id")
+
+
+def _is_first() -> Column:
+    return F.struct("doc_id", "line", "row") == F.col("least")
+
+
+def line_components(docs: DataFrame) -> DataFrame:
+    """Each line with words, the first line of its component, and whether it stays.
+
+    Returns ``doc_id``, ``line`` (numbered from 0), ``first_doc_id``,
+    ``first_line`` and ``kept``. First is the least doc_id, then the least
+    number. Null and empty texts have no such lines. Different texts that share
+    a doc_id are told apart; equal rows count as one, whose lines stay in all
+    of them or none.
+    """
+    return _rooted_lines(docs).select(
         "doc_id",
         "line",
         F.col("least.doc_id").alias("first_doc_id"),
         F.col("least.line").alias("first_line"),
-        (F.struct("doc_id", "line") == F.struct("least.doc_id", "least.line")).alias("kept"),
+        _is_first().alias("kept"),
     )
 
 
@@ -231,8 +244,9 @@ def deduplicate_lines(docs: DataFrame, spared: str | None = None) -> DataFrame:
     def change(text: str, numbers: list[int] | None) -> str | None:
         return drop_lines(text, numbers, pattern)
 
-    gone = line_components(docs).where("not kept").groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("line").alias("edit"))
-    return rewrite_texts(docs, change, gone, F.col("doc_id"))
+    gone = _rooted_lines(docs).where(F.col("doc_id").isNotNull() & ~_is_first())
+    edits = gone.groupBy(F.col("row").alias("key")).agg(F.collect_set("line").alias("edit"))
+    return rewrite_texts(docs, change, edits, F.when(F.col("doc_id").isNotNull(), _row()))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

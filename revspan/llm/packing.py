@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 from functools import lru_cache
 
@@ -39,12 +40,16 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 @lru_cache(maxsize=1)
 def load_encoder(path: str):
-    """Encoder of a rank file; special tokens' strings are ordinary text to it."""
+    """Encoder of a rank file, with the added tokens that the JSON file of the same name lists."""
     import tiktoken
 
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as described:
+        added = {t["content"]: t["id"] for t in json.load(described)["added_tokens"]}
+
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE) -> DataFrame:
@@ -59,7 +64,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE) ->
         encoder = load_encoder(vocabulary)
         out: list[tuple] = []
         for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True):
-            ids = encoder.encode_to_numpy(text or "", disallowed_special=())
+            ids = encoder.encode_to_numpy(text or "", allowed_special="all")
             ids = np.append(ids, END).astype("<u4")
             out += [
                 (doc_id, at, min(size, len(ids) - at), len(ids), ids[at : at + size].tobytes())

@@ -149,19 +149,26 @@ def links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id``, the least doc_id linked to it by any chain.
 
-    Copies share a fingerprint and are linked through one representative.
+    Copies share a fingerprint and are linked as one. Documents without a doc_id
+    link others but lend no name; a group of only such documents has none.
     Documents without words (null and empty texts too) have fingerprint zero.
     Repeated rows give equal result rows; other columns of ``docs`` are not read.
     """
     if max_bits > 3:
         raise ValueError("the index guarantees pairs of at most 3 differing bits")
     fps = store(fingerprints(docs, words), "simhash")
-    classes = store(fps.groupBy("fp").agg(F.min("doc_id").alias("rep")), "simhash-classes")
-    roots = connected_components(links(classes, max_bits))
-    labels = classes.join(roots, classes.rep == roots.vertex, "left").select(
-        "fp", F.coalesce("root", "rep").alias("component_id")
-    )
-    return join_hot(fps, labels, ["fp"])
+    rooted = _rooted(fps.groupBy("fp").agg(F.min("doc_id").alias("first")), max_bits)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return join_hot(fps, join_hot(rooted.select("fp", "root"), firsts, ["root"]).drop("root"), ["fp"])
+
+
+def _rooted(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``classes`` (one row per ``fp``, with its ``first``) with the fingerprint ``root`` of their group."""
+    # Fingerprints stand for themselves, since documents may lack a doc_id or share one.
+    classes = store(classes.withColumn("rep", F.col("fp")), "simhash-classes")
+    roots = connected_components(links(classes.select("fp", "rep"), max_bits))
+    rooted = classes.join(roots, classes.rep == roots.vertex, "left")
+    return store(rooted.select("fp", "first", F.coalesce("root", "rep").alias("root")), "simhash-roots")
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
@@ -173,12 +180,7 @@ def keep_first(docs: DataFrame) -> DataFrame:
     row = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
     named = docs.where("doc_id is not null").select("doc_id", row.alias("row"), "text")
     fps = store(fingerprints(named, keys=("doc_id", "row")), "simhash-rows")
-    classes = fps.groupBy("fp").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    # Fingerprints stand for themselves here, since one doc_id may have several.
-    classes = store(classes.withColumn("rep", F.col("fp")), "simhash-classes")
-    roots = connected_components(links(classes.select("fp", "rep")))
-    rooted = classes.join(roots, classes.rep == roots.vertex, "left").select("fp", "first", F.coalesce("root", "rep").alias("root"))
-    rooted = store(rooted, "simhash-roots")
+    rooted = _rooted(fps.groupBy("fp").agg(F.min(F.struct("doc_id", "row")).alias("first")))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("least"))
     labels = join_hot(rooted.select("fp", "root"), firsts, ["root"]).select("fp", F.col("least.row").alias("least"))
     surplus = (

@@ -73,3 +73,23 @@ def test_near_copies_of_a_line_without_a_doc_id(spark):
 def test_no_documents(spark):
     assert lines.line_components(documents(spark, [])).count() == 0
     assert lines.deduplicate_lines(documents(spark, [])).count() == 0
+
+
+def test_different_texts_that_share_a_doc_id(spark):
+    rng = random.Random(11)
+    a, b, c = (prose(rng, 30).replace("\n", " ") for _ in range(3))
+    rows = [(7, f"{a}\n{b}"), (7, f"{c}\n{a}X"), (7, f"{c}\n{a}X"), (8, f"{b}Y\nown words"), (9, f"{c}Z"), (6, f"first {c[5:]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in lines.line_components(docs).collect()} == {6, 7, 8, 9}
+    kept = lines.deduplicate_lines(docs).collect()
+    found = [line for r in kept for line in r["text"].split("\n")]
+    # One of each group of near copies is left; a repeated row keeps the same lines twice.
+    for part in (a, b, c):
+        assert len({line for line in found if part[10:60] in line}) == 1
+    assert "own words" in found and len(kept) >= 3
+
+
+def test_one_repeated_id_does_not_hide_a_copy(spark):
+    line = prose(random.Random(12), 30).replace("\n", " ")
+    docs = spark.createDataFrame([(1, "something else"), (1, line), (2, f"{line}X")], "doc_id long, text string")
+    assert sorted(r["text"] for r in lines.deduplicate_lines(docs).collect()) == sorted(["something else", line])

@@ -13,7 +13,8 @@ from revspan.llm import packing
 
 def test_every_token_lies_in_one_place(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = odd_texts() * 3
+    marked = ["<|endoftext|>", "<|endoftext|> start", "in <|endoftext|>side", "end\n <|endoftext|>", "<|endoftext|><|endoftext|> x"]
+    texts = odd_texts() * 3 + marked
     rows = packing.pack_documents(documents(spark, texts), packing.vocabulary_path()).collect()
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
     seen, sequences = defaultdict(list), defaultdict(list)

@@ -77,3 +77,22 @@ def test_short_text_is_one_shingle():
 
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_documents_without_a_doc_id_link_others(spark):
+    """A chain of texts, each near the next, that runs through documents without a doc_id."""
+    rng = random.Random(6)
+    words = [str(rng.random()) for _ in range(400)]
+    texts = []
+    for i in range(40):
+        words[i * 9] = "changed"
+        texts.append(" ".join(words))
+    rows = [(None if i % 3 else i, t) for i, t in enumerate(texts)] + [(None, "alone here"), (None, None), (50, "")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    fps = [slow_fingerprint(t) for _, t in rows]
+    roots = slow_components(dict(enumerate(fps)))
+    names: dict[int, list] = {}
+    for i, (doc_id, _) in enumerate(rows):
+        names.setdefault(roots[i], []).append(doc_id)
+    wanted = sorted((str(d), f, str(min((n for n in names[roots[i]] if n is not None), default=None))) for i, ((d, _), f) in enumerate(zip(rows, fps, strict=True)))
+    assert sorted((str(r["doc_id"]), r["fp"] % (1 << 64), str(r["component_id"])) for r in found) == wanted
