@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspan.llm.common import store, table
+from revspan.llm.common import join_hot, store, table
 
 #: Verdict and rule (host, then path); a rule covers its host and all subdomains.
 RULES = [
@@ -69,6 +69,25 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(*parts), lambda t: ~t.endswith(":")))
 
 
+def merge_inseparable(urls: DataFrame, labelled: DataFrame, min_support: float) -> DataFrame:
+    """``urls`` with each token replaced by the first of those that no labelled URL has apart.
+
+    A path of many fixed segments would give a frequent set for every choice of
+    them; as one token it gives one. The tokens that are looked at are frequent,
+    so their number is bounded by the tokens of a URL over ``min_support``.
+    """
+    sets = labelled.groupBy("tokens").agg(F.count("*").alias("n"))
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    tokens = sets.select("n", F.xxhash64("tokens").alias("set"), F.explode("tokens").alias("token"))
+    held = tokens.groupBy("token").agg(F.sum("n").alias("n"), F.expr("bit_xor(set)").alias("sets"))
+    together = held.where(F.col("n") >= min_support * total).groupBy("n", "sets").agg(F.array_sort(F.collect_set("token")).alias("tokens"))
+    others = {t: r["tokens"][0] for r in together.where("size(tokens) > 1").collect() for t in r["tokens"][1:]}
+    if not others:
+        return urls
+    first = F.create_map(*[F.lit(t) for pair in others.items() for t in pair])
+    return urls.withColumn("tokens", F.array_distinct(F.transform("tokens", lambda t: F.coalesce(F.try_element_at(first, t), t))))
+
+
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Token sets that go with a block: ``antecedent`` and its ``confidence``.
 
@@ -138,10 +157,11 @@ def judge_urls(pages: DataFrame, mining: Mining = Mining()) -> DataFrame:
         parts.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), tokens.alias("tokens")),
         "urls",
     )
+    urls = merge_inseparable(urls, urls.where("verdict is not null"), mining.min_support)
     labelled = urls.where("verdict is not null").select("tokens", (F.col("verdict") == "block").alias("blocked"))
     open_urls = urls.where("verdict is null")
     blocked = matched(open_urls, mine_rules(labelled, mining)).withColumn("mined", F.lit("block"))
-    found = open_urls.join(blocked, "tokens", "left").withColumn("verdict", F.coalesce("mined", F.lit("allow")))
+    found = join_hot(open_urls, blocked, ["tokens"], "left").withColumn("verdict", F.coalesce("mined", F.lit("allow")))
     columns = ["page_id", "host", "path", "rule", "verdict"]
     return urls.where("verdict is not null").select(columns).union(found.select(columns))
 

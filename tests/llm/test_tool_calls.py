@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from revspan.llm import tool_calls
 
 SEARCH = {
@@ -63,3 +65,43 @@ def test_calls_are_linked_ordered_and_checked(spark):
 
 def test_no_messages(spark):
     assert link(spark, []) == {}
+
+
+def test_calls_that_share_or_lack_an_identifier(spark):
+    first, second = json.dumps({"q": "one"}), json.dumps({"q": {"$result": "c0"}})
+    turns = [
+        (1, 0, "tool", answer("c0", "too early")),
+        (1, 1, "assistant", says(call("c0", arguments=first))),
+        (1, 2, "tool", answer("c0", "r1")),
+        (1, 3, "assistant", says(call("c0"), call("c1", arguments=second), call(None))),
+        (1, 4, "tool", answer("c0", "r2")),
+        (1, 5, "assistant", says(call("c0"), call("c0"))),
+        (1, 6, "tool", answer("c0", "r4")),
+        (1, 6, "tool", answer(None, "nobody")),
+    ]
+    messages = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = tool_calls.link_tool_calls(messages, {"search": SEARCH}).collect()
+    found = sorted((r["turn"], str(r["call_id"]), str(json.loads(r["record"])["result"]), r["level"]) for r in rows)
+    assert found == [
+        (1, "c0", "r1", 0), (3, "None", "None", 0), (3, "c0", "r2", 0), (3, "c1", "None", 1), (5, "c0", "None", 0), (5, "c0", "r4", 0),
+    ]
+    assert [r["errors"] for r in rows if r["call_id"] is None] == [["no identifier"]]
+
+
+def test_schema_constraints():
+    schema = {
+        "type": ["object", "null"],
+        "properties": {
+            "n": {"type": "integer", "minimum": 1, "exclusiveMaximum": 5},
+            "s": {"anyOf": [{"type": "string", "pattern": "^a", "maxLength": 3}, {"const": 1}]},
+            "l": {"type": "array", "minItems": 1, "items": {"type": "number"}},
+        },
+        "additionalProperties": {"type": "boolean"},
+    }
+    tool_calls.check_schema(schema)
+    good = [None, {"n": 4, "s": "abc"}, {"n": 2.0, "s": 1, "l": [1, 2.5], "more": True}]
+    assert [tool_calls.schema_errors(v, schema) for v in good] == [[], [], []]
+    bad = [3, {"n": 0}, {"n": 5}, {"n": True}, {"s": "abcd"}, {"s": True}, {"l": []}, {"l": ["x"]}, {"more": 1}]
+    assert [len(tool_calls.schema_errors(v, schema)) for v in bad] == [1] * len(bad)
+    with pytest.raises(ValueError, match="oneOf"):
+        tool_calls.check_schema({"properties": {"a": {"oneOf": []}}})

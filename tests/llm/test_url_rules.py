@@ -60,3 +60,13 @@ def test_matching_needs_all_tokens(spark):
 
 def test_no_pages(spark):
     assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_many_fixed_path_segments_are_mined_as_one(spark):
+    """Every choice of thirty segments would be a frequent set of its own."""
+    deep = "/".join(f"s{i}" for i in range(30))
+    urls = [f"https://a{i % 7}.net/es/{deep}/{i}" for i in range(60)] + [f"https://b.com/{i}" for i in range(60)]
+    urls += [f"https://c.org/{deep}", "https://c.org/s3", "https://c.org/other"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages).collect()}
+    assert [found[i] for i in (0, 60, 120, 121, 122)] == ["block", "allow", "block", "block", "allow"]
