@@ -32,6 +32,9 @@ WORDS = 3
 PERCENT = 90
 #: N-grams of the sets that a task searches at once, and of the sets it searches for.
 BLOCK = 500_000
+#: Candidates connected by shared keys are compared as one group up to so many blocks. That moves
+#: a set once per block; beyond it, once per key, of which a set has dozens, costs less.
+WHOLE_BLOCKS = 32
 #: Weight of a list's length when long lists are told from short ones.
 SKIP = 0.01
 
@@ -296,13 +299,14 @@ def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
     wanted = classes.join(rooted, "id").select("id", "row")
     sets = store(_sets(rows.join(wanted, "row").select("id", "text").dropDuplicates(["id"])), "overlap-sets")
     small = _within(rooted.where(F.col("size") <= BLOCK), sets)
-    large = members.join(rooted.where(F.col("size") > BLOCK).select("id"), "id")
+    large = members.join(rooted.where(F.col("size") > BLOCK).select("id", "root", "size"), "id")
     if large.isEmpty():
         return small
     direct = store(_to_pivots(large, sets), "overlap-links")
     # Each set is linked to one pivot at most.
     stars = direct.select(F.col("b").alias("id"), F.col("a").alias("star"))
-    return small.union(direct).union(_across(large, stars, sets))
+    group = F.when(F.col("size") <= WHOLE_BLOCKS * BLOCK, F.col("root")).otherwise(F.col("key"))
+    return small.union(direct).union(_across(large.select(group.alias("key"), "id", "n").distinct(), stars, sets))
 
 
 def overlapping_documents(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from odd_rows import documents, odd_texts, prose
 
 from revspan.llm import overlap_join
@@ -59,8 +60,10 @@ def test_equals_brute_force(spark):
     assert found(spark, texts) == slow_components(texts)
 
 
-def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("whole", [0, 32])
+def test_large_groups_are_searched_in_blocks(spark, monkeypatch, whole):
     monkeypatch.setattr(overlap_join, "BLOCK", 1000)
+    monkeypatch.setattr(overlap_join, "WHOLE_BLOCKS", whole)
     rng = random.Random(3)
     base, passage = prose(rng, 100), prose(rng, 60)
     texts = [varied(rng, base, rng.randint(0, 3)) for _ in range(150)]
