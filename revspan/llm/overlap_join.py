@@ -178,14 +178,14 @@ def _signed(rows: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame) -> DataFrame:
-    """``id`` and ``hashes`` of the sets of some ``texts`` (``id``, ``text``)."""
+    """``id``, ``size`` and ``hashes`` of the sets of some ``texts`` (``id``, ``size``, ``text``)."""
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
         known = WordHashes()
-        hashes = [shingle_set(t, known).view(np.int64) for t in rows.column(1).to_pylist()]
-        return pa.RecordBatch.from_arrays([rows.column(0), pa.array(hashes, pa.list_(pa.int64()))], ["id", "hashes"])
+        hashes = [shingle_set(t, known).view(np.int64) for t in rows.column(2).to_pylist()]
+        return pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(hashes, pa.list_(pa.int64()))], ["id", "size", "hashes"])
 
-    return map_batches(texts, batch, "id long, hashes array<long>")
+    return map_batches(texts, batch, "id long, size long, hashes array<long>")
 
 
 def _packed(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
@@ -296,9 +296,10 @@ def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
     rooted = store(met.join(roots, met.id == roots.vertex, "left").select("id", "n", F.coalesce("root", "id").alias("root")), "overlap-groups")
     sizes = rooted.groupBy("root").agg(F.sum("n").alias("size"))
     rooted = store(join_hot(rooted, sizes, ["root"]), "overlap-groups")
-    wanted = classes.join(rooted, "id").select("id", "row")
-    sets = store(_sets(rows.join(wanted, "row").select("id", "text").dropDuplicates(["id"])), "overlap-sets")
-    small = _within(rooted.where(F.col("size") <= BLOCK), sets)
+    wanted = classes.join(rooted, "id").select("id", "row", "size")
+    sets = store(_sets(rows.join(wanted, "row").select("id", "size", "text").dropDuplicates(["id"])), "overlap-sets")
+    small = _within(rooted.where(F.col("size") <= BLOCK), sets.where(F.col("size") <= BLOCK))
+    sets = sets.where(F.col("size") > BLOCK)
     large = members.join(rooted.where(F.col("size") > BLOCK).select("id", "root", "size"), "id")
     if large.isEmpty():
         return small
