@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revspan.sources.working import join_hot, join_key, store
 
-__all__ = ["join_hot", "join_key", "map_batches", "rewrite_texts", "store", "table"]
+__all__ = ["join_hot", "join_key", "map_batches", "possibly_in", "rewrite_texts", "store", "table"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +33,24 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+#: Words of 64 bits in the bitmap of :func:`possibly_in`, as a power of two: some 10 MB at most.
+BITMAP_WORDS = 18
+
+
+def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key``, a 64-bit hash, is not in ``wanted``.
+
+    Put before a join, this keeps rows with long texts that would find no match
+    from being moved. The bitmap of hashes has a fixed size, so it may always be
+    broadcast. With more than some ten million wanted keys it lets most rows
+    through, and the join does all the work.
+    """
+    word = F.shiftrightunsigned(F.col(key), 64 - BITMAP_WORDS)
+    bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def rewrite_texts(
     docs: DataFrame,
     change: Callable[[str, list | None], str | None],

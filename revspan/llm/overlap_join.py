@@ -24,17 +24,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspan.llm.common import join_hot, map_batches, store, table
+from revspan.llm.common import join_hot, map_batches, possibly_in, store, table
 from revspan.operators.links import connected_components
 
 WORDS = 3
 #: Sets are linked if their intersection makes up this percentage of their union.
 PERCENT = 90
 #: N-grams of the sets that a task searches at once, and of the sets it searches for.
-BLOCK = 500_000
+BLOCK = 2_000_000
 #: Candidates connected by shared keys are compared as one group up to so many blocks. That moves
-#: a set once per block; beyond it, once per key, of which a set has dozens, costs less.
-WHOLE_BLOCKS = 32
+#: a set twice per block; beyond it, once per key, of which a set has dozens, costs less.
+WHOLE_BLOCKS = 16
 #: Weight of a list's length when long lists are told from short ones.
 SKIP = 0.01
 
@@ -188,14 +188,14 @@ def _sets(texts: DataFrame) -> DataFrame:
     return map_batches(texts, batch, "id long, size long, hashes array<long>")
 
 
-def _packed(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    """The sets of each ``block`` of ``rows`` (``block``, ``id``, ``star``) as one array."""
-    entry = F.struct("id", "star", "hashes")
-    return rows.join(sets, "id").groupBy("block").agg(F.collect_list(entry).alias(name))
+def _packed(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of each ``block`` of ``rows`` (``block``, ``id``, ``star``, ``asks``, ``held``) as one array."""
+    entry = F.struct("id", "star", "asks", "held", "hashes")
+    return rows.join(sets, "id").groupBy("block").agg(F.collect_list(entry).alias("sets"))
 
 
 def _search(blocks: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` of the sets ``asked`` to the sets ``held`` of the same row.
+    """Links ``a``, ``b`` of the sets of a block that ask to those that are held there.
 
     Sets of one ``star`` are known to be connected; only links that connect
     more are returned, so a dense group gives no more links than it has sets.
@@ -203,8 +203,10 @@ def _search(blocks: DataFrame) -> DataFrame:
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
         a, b = [], []
-        for i in range(rows.num_rows):
-            asked, held = (c[i].values for c in rows.columns)
+        for members in rows.column(0):
+            asked, held = (members.values.filter(members.values.field(role)) for role in ("asks", "held"))
+            if not len(asked) or not len(held):
+                continue
             ids, stars = held.field("id").to_pylist(), held.field("star").to_pylist()
             lists = Lists([np.asarray(h.values).view(np.uint64) for h in held.field("hashes")])
             root: dict[int, int] = {}
@@ -223,7 +225,7 @@ def _search(blocks: DataFrame) -> DataFrame:
                         b.append(ids[j])
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return map_batches(blocks.select("asked", "held"), batch, "a long, b long")
+    return map_batches(blocks.select("sets"), batch, "a long, b long")
 
 
 def _count(size: str) -> F.Column:
@@ -236,20 +238,21 @@ def _shard(blocks: str) -> F.Column:
 
 def _within(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links within groups (``root``) that one task can hold."""
-    groups = members.select(F.col("root").alias("block"), "id", F.col("id").alias("star")).distinct()
-    return _search(_packed(groups, sets, "held").withColumn("asked", F.col("held")))
+    both = F.lit(True)
+    groups = members.select(F.col("root").alias("block"), "id", F.col("id").alias("star"), both.alias("asks"), both.alias("held"))
+    return _search(_packed(groups, sets))
 
 
 def _to_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links of each set to the pivot of its groups: in a group of near copies that reaches most."""
-    pivot = F.col("pivot.id").alias("pivot")
-    led = store(members.groupBy("id", "n").agg(F.min("pivot").alias("pivot")).select("id", "n", pivot).where("id != pivot"), "overlap-pivots")
+    led = store(members.groupBy("id", "n").agg(F.min("pivot").alias("pivot")).where("id != pivot"), "overlap-pivots")
     sizes = led.groupBy("pivot").agg(F.sum("n").alias("size")).withColumn("blocks", _count("size"))
     block = F.struct("pivot", "part").alias("block")
     asked = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asked = asked.select(block, F.col("pivot").alias("id"), F.col("pivot").alias("star"))
-    held = join_hot(led, sizes, ["pivot"]).withColumn("part", _shard("blocks")).select(block, "id", F.col("id").alias("star"))
-    return _search(_packed(asked, sets, "asked").join(_packed(held, sets, "held"), "block"))
+    asked = asked.select(block, F.col("pivot").alias("id"), F.col("pivot").alias("star"), F.lit(True).alias("asks"), F.lit(False).alias("held"))
+    held = join_hot(led, sizes, ["pivot"]).withColumn("part", _shard("blocks"))
+    held = held.select(block, "id", F.col("id").alias("star"), F.lit(False).alias("asks"), F.lit(True).alias("held"))
+    return _search(_packed(asked.union(held), sets))
 
 
 def _across(members: DataFrame, stars: DataFrame, sets: DataFrame) -> DataFrame:
@@ -268,36 +271,44 @@ def _across(members: DataFrame, stars: DataFrame, sets: DataFrame) -> DataFrame:
         .select("key", F.col("top.star").alias("top"), "size", (F.col("size") - F.col("top.size")).alias("rest"))
         .select("key", "top", _count("size").alias("blocks"), _count("rest").alias("asking"))
     )
-    rows = store(join_hot(marked, largest, ["key"]), "overlap-rest")
-    block = F.struct("key", "asked", "held").alias("block")
-    queries = rows.where("star != top").withColumn("asked", _shard("asking"))
-    queries = queries.withColumn("held", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    held = rows.withColumn("held", _shard("blocks"))
-    held = held.withColumn("asked", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)))
-    asked, held = queries.select(block, "id", "star"), held.select(block, "id", "star")
-    return _search(_packed(asked, sets, "asked").join(_packed(held, sets, "held"), "block"))
-
-
-def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    postings = classes.select("id", "n", F.explode("keys").alias("key"))
-    pivot = F.struct(F.xxhash64("id").alias("hash"), "id")
+    rows = join_hot(marked, largest, ["key"])
+    # Block (i, j) compares the i-th part of the asking sets with the j-th part of all.
+    asks = F.when(F.col("star") != F.col("top"), F.pmod(F.xxhash64("id", F.lit("asks")), F.col("asking")).cast("int"))
+    rows = store(rows.select("key", "id", "star", "blocks", "asking", asks.alias("i"), _shard("blocks").alias("j")), "overlap-rest")
+    as_held = F.transform(F.sequence(F.lit(0), F.col("asking") - 1), lambda i: F.struct(i.alias("i"), F.col("j").alias("j")))
+    as_asking = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.col("i").alias("i"), j.alias("j")))
+    cells = F.when(F.col("i").isNull(), as_held).otherwise(F.array_union(as_held, as_asking))
+    placed = rows.withColumn("cell", F.explode(cells)).select(
+        F.struct("key", "cell").alias("block"),
+        "id",
+        "star",
+        F.coalesce(F.col("cell.i") == F.col("i"), F.lit(False)).alias("asks"),
+        (F.col("cell.j") == F.col("j")).alias("held"),
+    )
+    return _search(_packed(placed, sets))
+
+
+def _links(rows: DataFrame, keyed: DataFrame, classes: DataFrame) -> DataFrame:
+    postings = keyed.select("id", "n", F.explode("keys").alias("key"))
+    # An id is a hash itself, so the least one is as good a pivot as any, and their exclusive or tells groups apart.
     shared = (
         postings.groupBy("key")
-        .agg(F.count("*").alias("count"), F.expr("bit_xor(xxhash64(id))").alias("members"), F.min(pivot).alias("pivot"))
+        .agg(F.count("*").alias("count"), F.expr("bit_xor(id)").alias("members"), F.min("id").alias("pivot"))
         .where("count > 1")
-        .groupBy("count", "members")  # similar sets share many keys; once is enough
-        .agg(F.min(F.struct("key", "pivot")).alias("group"))
-        .select("group.*")
+        .groupBy("count", "members", "pivot")  # similar sets share many keys; once is enough
+        .agg(F.min("key").alias("key"))
+        .select("key", "pivot")
     )
     members = store(join_hot(postings, shared, ["key"]), "overlap-candidates")
     # All that may be linked to a set is in one group with it. Most groups are small and searched whole.
     met = members.select("id", "n").distinct()
-    roots = connected_components(members.select(F.col("id").alias("a"), F.col("pivot.id").alias("b")))
+    roots = connected_components(members.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
     rooted = store(met.join(roots, met.id == roots.vertex, "left").select("id", "n", F.coalesce("root", "id").alias("root")), "overlap-groups")
     sizes = rooted.groupBy("root").agg(F.sum("n").alias("size"))
     rooted = store(join_hot(rooted, sizes, ["root"]), "overlap-groups")
-    wanted = classes.join(rooted, "id").select("id", "row", "size")
-    sets = store(_sets(rows.join(wanted, "row").select("id", "size", "text").dropDuplicates(["id"])), "overlap-sets")
+    wanted = store(classes.join(rooted, "id").select("id", "row", "size"), "overlap-wanted")
+    texts = possibly_in(rows, wanted, "row").join(wanted, "row").select("id", "size", "text")
+    sets = store(_sets(texts.dropDuplicates(["id"])), "overlap-sets")
     small = _within(rooted.where(F.col("size") <= BLOCK), sets.where(F.col("size") <= BLOCK))
     sets = sets.where(F.col("size") > BLOCK)
     large = members.join(rooted.where(F.col("size") > BLOCK).select("id", "root", "size"), "id")
@@ -319,12 +330,12 @@ def overlapping_documents(docs: DataFrame) -> DataFrame:
     without a doc_id link others but lend no name; a component of only such
     documents has a null component_id.
     """
-    row = F.xxhash64("text").alias("row")
+    row = F.xxhash64("doc_id", "text").alias("row")
     rows = docs.select("doc_id", row, F.col("text").cast("binary").alias("text"))
     signed = store(_signed(rows), "overlap-keys")
-    classes = signed.where("n > 0").groupBy("id", "n").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"), F.first("keys").alias("keys"))
-    classes = store(classes, "overlap-classes")
-    roots = connected_components(_links(rows, classes))
+    classes = store(signed.where("n > 0").groupBy("id").agg(F.min("doc_id").alias("first"), F.min("row").alias("row")), "overlap-classes")
+    keyed = signed.where("size(keys) > 0").groupBy("id", "n").agg(F.first("keys").alias("keys"))
+    roots = connected_components(_links(rows, keyed, classes))
     rooted = classes.join(roots, classes.id == roots.vertex, "left").select("id", "first", F.coalesce("root", "id").alias("root"))
     rooted = store(rooted, "overlap-roots")
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
