@@ -7,6 +7,7 @@ import pytest
 from odd_rows import documents, odd_texts, prose
 
 from revspan.llm import overlap_join
+from revspan.llm.common import possibly_in
 from revspan.llm.overlap_join import Lists, WordHashes, overlapping_documents, set_keys, shingle_set
 
 
@@ -107,3 +108,11 @@ def test_missing_and_repeated_ids(spark):
 
 def test_no_documents(spark):
     assert found(spark, []) == {}
+
+
+def test_bitmap_keeps_all_wanted_rows(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id = 7, null, xxhash64(id)) as row")
+    wanted = rows.where("id % 100 = 7").select("row")
+    kept = [r["id"] for r in possibly_in(rows, wanted, "row").collect()]
+    assert {i for i in range(20_000) if i % 100 == 7 and i != 7} <= set(kept)
+    assert len(kept) == len(set(kept)) < 300
