@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revspan.sources.working import join_hot, join_key, store
 
-__all__ = ["join_hot", "join_key", "map_batches", "possibly_in", "rewrite_texts", "store", "table"]
+__all__ = ["join_hot", "join_key", "map_batches", "possibly_in", "rewrite_texts", "store", "surely_not_in", "table"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,10 +45,19 @@ def possibly_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     broadcast. With more than some ten million wanted keys it lets most rows
     through, and the join does all the work.
     """
+    return _by_bitmap(rows, wanted, key, "left_semi")
+
+
+def surely_not_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`possibly_in` leaves out. ``wanted`` must be a stored table, the same for both."""
+    return _by_bitmap(rows, wanted, key, "left_anti")
+
+
+def _by_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     word = F.shiftrightunsigned(F.col(key), 64 - BITMAP_WORDS)
     bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
     marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), how)
 
 
 def rewrite_texts(

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from odd_rows import documents, odd_texts, prose
 
 from revspan.llm import lines
@@ -93,3 +94,21 @@ def test_one_repeated_id_does_not_hide_a_copy(spark):
     line = prose(random.Random(12), 30).replace("\n", " ")
     docs = spark.createDataFrame([(1, "something else"), (1, line), (2, f"{line}X")], "doc_id long, text string")
     assert sorted(r["text"] for r in lines.deduplicate_lines(docs).collect()) == sorted(["something else", line])
+
+
+def test_groups_compared_together_match_single_pairs():
+    rng = random.Random(13)
+    texts, groups = [], []
+    for group in range(60):
+        for _ in range(rng.choice([1, 1, 2, 6])):
+            line = "".join(rng.choices("abc \u00e9\U0001f600", k=rng.choice([8, 9, 40, 200])))
+            copies = [line[:at] + "X" + line[at:] for at in rng.choices(range(len(line)), k=rng.choice([0, 1, 5]))]
+            texts += [line, *copies, "a" * 30]
+            groups += [group] * (len(copies) + 2)
+    root = list(range(len(texts)))
+    for a, b in zip(*lines.similar_links(texts, np.array(groups)), strict=True):
+        assert groups[a] == groups[b] and similarity(texts[a], texts[b]) >= lines.SIMILARITY
+        old, new = root[b], root[a]
+        root = [new if r == old else r for r in root]
+    for a, b in ((a, b) for b in range(len(texts)) for a in range(b) if groups[a] == groups[b]):
+        assert root[a] == root[b] or similarity(texts[a], texts[b]) < lines.SIMILARITY

@@ -7,7 +7,7 @@ import pytest
 from odd_rows import documents, odd_texts, prose
 
 from revspan.llm import overlap_join
-from revspan.llm.common import possibly_in
+from revspan.llm.common import possibly_in, surely_not_in
 from revspan.llm.overlap_join import Lists, WordHashes, overlapping_documents, set_keys, shingle_set
 
 
@@ -116,3 +116,5 @@ def test_bitmap_keeps_all_wanted_rows(spark):
     kept = [r["id"] for r in possibly_in(rows, wanted, "row").collect()]
     assert {i for i in range(20_000) if i % 100 == 7 and i != 7} <= set(kept)
     assert len(kept) == len(set(kept)) < 300
+    rest = [r["id"] for r in surely_not_in(rows, wanted, "row").collect()]
+    assert sorted(kept + rest) == list(range(20_000))
