@@ -288,18 +288,21 @@ def _across(members: DataFrame, stars: DataFrame, sets: DataFrame) -> DataFrame:
     return _search(_packed(placed, sets))
 
 
-def _links(rows: DataFrame, keyed: DataFrame, classes: DataFrame) -> DataFrame:
-    postings = keyed.select("id", "n", F.explode("keys").alias("key"))
+def _links(rows: DataFrame, signed: DataFrame, classes: DataFrame) -> DataFrame:
+    postings = signed.select("id", "n", F.explode("keys").alias("key"))
+    # Few keys are held by different sets; the bitmap leaves the postings of most others where they are.
+    shared = postings.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
+    shared = store(shared.where("least < greatest").select("key"), "overlap-shared")
+    meeting = store(join_hot(possibly_in(postings, shared, "key").distinct(), shared, ["key"]), "overlap-meeting")
     # An id is a hash itself, so the least one is as good a pivot as any, and their exclusive or tells groups apart.
-    shared = (
-        postings.groupBy("key")
+    groups = (
+        meeting.groupBy("key")
         .agg(F.count("*").alias("count"), F.expr("bit_xor(id)").alias("members"), F.min("id").alias("pivot"))
-        .where("count > 1")
         .groupBy("count", "members", "pivot")  # similar sets share many keys; once is enough
         .agg(F.min("key").alias("key"))
         .select("key", "pivot")
     )
-    members = store(join_hot(postings, shared, ["key"]), "overlap-candidates")
+    members = store(join_hot(meeting, groups, ["key"]), "overlap-candidates")
     # All that may be linked to a set is in one group with it. Most groups are small and searched whole.
     met = members.select("id", "n").distinct()
     roots = connected_components(members.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
@@ -334,8 +337,7 @@ def overlapping_documents(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", row, F.col("text").cast("binary").alias("text"))
     signed = store(_signed(rows), "overlap-keys")
     classes = store(signed.where("n > 0").groupBy("id").agg(F.min("doc_id").alias("first"), F.min("row").alias("row")), "overlap-classes")
-    keyed = signed.where("size(keys) > 0").groupBy("id", "n").agg(F.first("keys").alias("keys"))
-    roots = connected_components(_links(rows, keyed, classes))
+    roots = connected_components(_links(rows, signed, classes))
     rooted = classes.join(roots, classes.id == roots.vertex, "left").select("id", "first", F.coalesce("root", "id").alias("root"))
     rooted = store(rooted, "overlap-roots")
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
