@@ -33,6 +33,12 @@ def order_stream(
     return reader.parquet(folder)
 
 
+def landed_orders(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and name pattern of the order files in ``data_dir``: one file, or a folder of part files."""
+    path = input_path(data_dir, "billing_orders")
+    return (path, "*") if sinks.is_folder(spark, path) else (data_dir, os.path.basename(path))
+
+
 def first_landed(orders: DataFrame) -> DataFrame:
     """One row per order id: the copy with the least ``loaded_at`` (ties: least row)."""
     return keyed_table.keep_oldest(orders, "order_id", "loaded_at")
@@ -81,5 +87,5 @@ def streaming_order_staging(spark: SparkSession, data_dir: str, out_dir: str | N
     subscriptions = read_table(spark, input_path(data_dir, "subscriptions"), SUBSCRIPTIONS, "subscriptions")
     base = out_dir or sinks.fresh_dir(spark, "order-stream")
     table, checkpoint = os.path.join(base, "staged_orders"), os.path.join(base, "_checkpoint")
-    run_order_staging(spark, data_dir, "billing_orders.parquet", subscriptions, table, checkpoint)
+    run_order_staging(spark, *landed_orders(spark, data_dir), subscriptions, table, checkpoint)
     return spark.read.parquet(table).select(*STAGED_WITH_LOAD)

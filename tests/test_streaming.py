@@ -153,3 +153,12 @@ def test_waterfall_equals_the_batch_result_after_every_batch(spark, tmp_dir):
         staged = staging.stage_subscriptions(terms, first_landed(helpers.orders(spark, landed)))
         batch_result = movements.mrr_waterfall(timeline.customer_mrr(staged, with_plans=False))
         assert rows(spark.read.parquet(updater.waterfall_dir)) == rows(batch_result)
+
+
+def test_orders_in_a_folder_of_part_files(spark, small_dir, tmp_dir):
+    from revspan.streaming.order_staging import streaming_order_staging
+
+    raw = RawInputs.load(spark, small_dir)
+    raw.subscriptions.write.parquet(f"{tmp_dir}/subscriptions.parquet")
+    raw.billing_orders.repartition(3).write.parquet(f"{tmp_dir}/billing_orders.parquet")
+    assert rows(streaming_order_staging(spark, tmp_dir)) == rows(_expected_staged(spark, small_dir))
