@@ -26,7 +26,7 @@ from revspan.plans import keyed_table
 from revspan.sources import sinks
 from revspan.sources.readers import input_path, read_table
 from revspan.sources.schemas import SUBSCRIPTIONS
-from revspan.streaming.order_staging import order_stream
+from revspan.streaming.order_staging import landed_orders, order_stream
 
 AMOUNTS = [c for c in movements.MOVEMENT_COLUMNS if c not in ("customer_id", "month_idx")]
 
@@ -158,5 +158,5 @@ def streaming_mrr_waterfall(spark: SparkSession, data_dir: str, out_dir: str | N
     """Keep the waterfall current from the order stream; return the final waterfall."""
     subscriptions = read_table(spark, input_path(data_dir, "subscriptions"), SUBSCRIPTIONS, "subscriptions")
     base = out_dir or sinks.fresh_dir(spark, "waterfall-stream")
-    path = run_waterfall_stream(spark, data_dir, "billing_orders.parquet", subscriptions, base)
+    path = run_waterfall_stream(spark, *landed_orders(spark, data_dir), subscriptions, base)
     return spark.read.parquet(path)

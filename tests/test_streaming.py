@@ -157,8 +157,12 @@ def test_waterfall_equals_the_batch_result_after_every_batch(spark, tmp_dir):
 
 def test_orders_in_a_folder_of_part_files(spark, small_dir, tmp_dir):
     from revspan.streaming.order_staging import streaming_order_staging
+    from revspan.streaming.waterfall_stream import streaming_mrr_waterfall
 
     raw = RawInputs.load(spark, small_dir)
     raw.subscriptions.write.parquet(f"{tmp_dir}/subscriptions.parquet")
     raw.billing_orders.repartition(3).write.parquet(f"{tmp_dir}/billing_orders.parquet")
     assert rows(streaming_order_staging(spark, tmp_dir)) == rows(_expected_staged(spark, small_dir))
+    terms = staging.stage_subscriptions(raw.subscriptions, first_landed(raw.billing_orders))
+    batch = movements.mrr_waterfall(timeline.customer_mrr(terms, with_plans=False))
+    assert rows(streaming_mrr_waterfall(spark, tmp_dir)) == rows(batch)
