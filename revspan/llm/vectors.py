@@ -42,6 +42,8 @@ class Search:
 
 #: Vectors and queries that one task compares at once.
 BLOCK, QUERIES = 4096, 256
+#: Vectors that are moved as one row. Each query is sent to every such row of its lists.
+STORED = 4 * BLOCK
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -166,8 +168,9 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, search: Search = Sea
     if not total:
         return vectors.sparkSession.createDataFrame([], empty)
     length = float(np.sqrt(length2))
-    sample = sound.sample(min(1.0, search.sample / total), seed=search.seed).select("embedding").collect()
-    fitted = np.array([r[0] for r in sample or sound.select("embedding").take(1)], dtype=np.float64)
+    sample = sound.sample(min(1.0, search.sample / total), seed=search.seed).select("embedding").toArrow()
+    chosen = sample if sample.num_rows else sound.select("embedding").limit(1).toArrow()
+    fitted = _rows(chosen.column(0).combine_chunks(), dims)
     lists = int(np.clip(total // 1000, 1, search.lists))
     centroids = fit_centroids(lengthen(fitted, length), lists, search.seed)
     probes = min(len(centroids), search.probed)
@@ -187,7 +190,7 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, search: Search = Sea
     fields = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}"
     dealt = store(map_batches(sound, assign, f"{fields}, list long"), "vector-lists")
     sizes = {r["list"]: r["count"] for r in dealt.groupBy("list").count().collect()}  # one row per centroid
-    parts = F.array(*[F.lit(-(-sizes.get(i, 1) // BLOCK)) for i in range(len(centroids))])
+    parts = F.array(*[F.lit(-(-sizes.get(i, 1) // STORED)) for i in range(len(centroids))])
     shard = F.pmod(F.xxhash64("vec_id"), parts[F.col("list").cast("int")]).cast("int")
     blocks = _packed(dealt.withColumn("part", shard), ["list", "part"], ("ids", "flat"))
 
@@ -204,11 +207,15 @@ def nearest_vectors(vectors: DataFrame, is_query: F.Column, search: Search = Sea
         found = []
         for i in range(rows.num_rows):
             qi, qx, ids, x = (c[i].values.to_numpy(zero_copy_only=False) for c in rows.columns)
-            found.append(scan(qx.reshape(-1, dims), qi, x.reshape(-1, dims), ids, turn, length, search))
+            asked_rows, stored = qx.reshape(-1, dims), x.reshape(-1, dims)
+            for at in range(0, len(ids), BLOCK):
+                part = slice(at, at + BLOCK)
+                found.append(scan(asked_rows, qi, stored[part], ids[part], turn, length, search))
         cols = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
         return pa.RecordBatch.from_arrays(cols, ["query_id", "vec_id", "score"])
 
-    pairs = batches.join(blocks, ["list", "part"]).select("query_ids", "query_flat", "ids", "flat")
+    # The queries look small to the optimiser, but they come once per list and part: too much to broadcast.
+    pairs = batches.hint("merge").join(blocks, ["list", "part"]).select("query_ids", "query_flat", "ids", "flat")
     found = map_batches(pairs, search_blocks, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= search.nearest)

@@ -65,3 +65,20 @@ def test_many_copies_of_the_longest_vectors(spark):
     found, wanted = search(spark, rows, lists=1), brute(rows)
     for q in range(0, 800, 20):
         assert [i for i, _ in found[q]] == [i for i, _ in wanted[q]]
+
+
+def test_queries_are_not_broadcast(spark):
+    """Few queries are still many rows once each is sent to all parts of its lists."""
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(50)], "vec_id long, embedding array<float>")
+    found = vectors.nearest_vectors(table, F.col("vec_id") % 20 == 0)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lists_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 64)
+    monkeypatch.setattr(vectors, "STORED", 256)
+    rng = np.random.default_rng(6)
+    rows = list(enumerate(rng.normal(size=(700, 8)).tolist()))
+    found, wanted = search(spark, rows), brute(rows)
+    hits = sum(len({i for i, _ in found[q]} & {i for i, _ in wanted[q]}) for q in wanted)
+    assert hits >= 0.95 * 20 * len(wanted)
