@@ -144,34 +144,48 @@ def column_dependencies(rows: DataFrame, columns: list[str], tolerance: float =
     """Minimal sets of ``columns`` that fix another one in all but a share ``tolerance`` of the rows.
 
     ``exceptions`` is the least number of rows to remove for the rule to hold
-    without exception; nulls count as equal. Sets are tried by size, all of one
-    size in one job, and none that holds a smaller set found to fix the column.
+    without exception; nulls count as equal. With more columns in a set, fewer
+    rows break its rule. So a set that fails rules out all its parts, and one
+    that holds settles all sets around it. The largest and the smallest sets
+    still open are tried in turn, those of one turn in one job.
     """
     spark = rows.sparkSession
     counts = rows.groupBy(*[F.col(c).cast("string").alias(c) for c in columns]).agg(F.count("*").alias("n")).persist()
     total = counts.agg(F.sum("n")).first()[0] or 0
-    found: list[tuple[str, str, int]] = []
-    fixed: dict[str, list[set]] = {c: [] for c in columns}
-    for size in range(1, len(columns) if total else 0):
-        tried = [
-            (own, other)
-            for other in columns
-            for own in combinations([c for c in columns if c != other], size)
-            if not any(part <= set(own) for part in fixed[other])
-        ]
-        if not tried:
-            break
-        sides = [
-            F.struct(F.lit(i).alias("rule"), F.array(*own).alias("own"), F.col(other).alias("other"))
-            for i, (own, other) in enumerate(tried)
-        ]
-        pairs = counts.select("n", F.inline(F.array(*sides))).groupBy("rule", "own", "other").agg(F.sum("n").alias("n"))
-        groups = pairs.groupBy("rule", "own").agg((F.sum("n") - F.max("n")).alias("exceptions"))
-        # One row per rule.
-        for rule, exceptions in groups.groupBy("rule").agg(F.sum("exceptions")).orderBy("rule").collect():
-            own, other = tried[rule]
+    sets = [frozenset(own) for size in range(1, len(columns)) for own in combinations(columns, size)]
+    unsettled = {(own, other) for other in columns for own in sets if other not in own} if total else set()
+    holding: dict[tuple[frozenset, str], int] = {}
+    pick = max
+    while unsettled:
+        sizes = {other: pick(len(own) for own, o in unsettled if o == other) for _, other in unsettled}
+        tried = sorted((sorted(own), other) for own, other in unsettled if len(own) == sizes[other])
+        for (names, other), exceptions in zip(tried, _exceptions(counts, tried), strict=True):
+            own = frozenset(names)
             if exceptions <= tolerance * total:
-                found.append((",".join(sorted(own)), other, exceptions))
-                fixed[other].append(set(own))
+                holding[own, other] = exceptions
+                unsettled -= {(s, o) for s, o in unsettled if o == other and s >= own}
+            else:
+                unsettled -= {(s, o) for s, o in unsettled if o == other and s <= own}
+        pick = min if pick is max else max
     counts.unpersist()
+    found = [
+        (",".join(sorted(own)), other, exceptions)
+        for (own, other), exceptions in holding.items()
+        if not any(o == other and s < own for s, o in holding)
+    ]
     return spark.createDataFrame(found, "determinant string, dependent string, exceptions long")
+
+
+def _exceptions(counts: DataFrame, rules: list[tuple[list[str], str]]) -> list[int]:
+    """Rows that break each rule, a set of columns and the one it should fix."""
+    sides = [
+        F.struct(F.lit(i).alias("rule"), F.array(*own).alias("own"), F.col(other).alias("other"))
+        for i, (own, other) in enumerate(rules)
+    ]
+    pairs = counts.select("n", F.inline(F.array(*sides)))
+    # With all other columns in the set, each row of counts is a pair of its own.
+    if any(len(own) + 2 < len(counts.columns) for own, _ in rules):
+        pairs = pairs.groupBy("rule", "own", "other").agg(F.sum("n").alias("n"))
+    groups = pairs.groupBy("rule", "own").agg((F.sum("n") - F.max("n")).alias("exceptions"))
+    # One row per rule.
+    return [r[1] for r in groups.groupBy("rule").agg(F.sum("exceptions")).orderBy("rule").collect()]

@@ -104,3 +104,36 @@ def test_dependencies_without_rows(spark):
     assert column_dependencies(table, ["a", "b"]).count() == 0
     one = spark.createDataFrame([(1, None), (1, None), (2, 5)], "a long, b long")
     assert rows(column_dependencies(one, ["a", "b"])) == {("a", "b", 0): 1, ("b", "a", 0): 1}
+
+
+def test_dependencies_equal_a_full_search(spark, monkeypatch):
+    """Every set is settled, though few are tried: a set that fails rules out its parts."""
+    from collections import Counter
+    from itertools import combinations
+
+    from revspan.operators import patterns
+
+    tried = []
+    measure = patterns._exceptions
+    monkeypatch.setattr(patterns, "_exceptions", lambda counts, rules: tried.extend(rules) or measure(counts, rules))
+    rng, names = np.random.default_rng(3), "abcde"
+    a, b, c = (rng.integers(0, 6, 400) for _ in range(3))
+    data = np.stack([a, b, c, (a + b) % 6, rng.integers(0, 400, 400)], axis=1)
+    data[:3, 3] = 9  # within the tolerance
+    found = column_dependencies(spark.createDataFrame(data.tolist(), "a long, b long, c long, d long, e long"), list(names))
+
+    def exceptions(own: tuple, other: int) -> int:
+        groups: dict[tuple, Counter] = {}
+        for r in data.tolist():
+            groups.setdefault(tuple(r[i] for i in own), Counter())[r[other]] += 1
+        return sum(g.total() - max(g.values()) for g in groups.values())
+
+    wanted = {}
+    for other in range(5):
+        minimal: list[set] = []
+        for own in (s for k in range(1, 5) for s in combinations([i for i in range(5) if i != other], k)):
+            if not any(m <= set(own) for m in minimal) and exceptions(own, other) <= 4:
+                minimal.append(set(own))
+                wanted[",".join(names[i] for i in own), names[other], exceptions(own, other)] = 1
+    assert wanted and rows(found) == wanted
+    assert len(tried) < 5 * 15
