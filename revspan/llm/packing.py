@@ -155,13 +155,18 @@ def pack(pieces: DataFrame, order: list[str], size: int = SEQUENCE) -> DataFrame
     return map_batches(ranked.select(*pieces.columns, "rank"), batch, schema)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE) -> DataFrame:
-    """Where each piece of each document lies, with a checksum of its token ids."""
+def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
+    """The token ids of each piece of each document, with their checksum and their place.
+
+    The ``ids`` of a sequence, in order of ``offset``, are its content. Without
+    ``with_ids`` they are left out, and only the places and checksums are moved.
+    """
     pieces = tokenised_pieces(docs, vocabulary, size)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    ids = ["ids"] if with_ids else []
+    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *ids)
     return pack(store(checked, "packing-pieces"), ["doc_id", "start"], size)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(table(spark, data_dir, "documents"), vocabulary_path())
+    """Where each piece of all documents lies in the training sequences, with a checksum of its token ids."""
+    return pack_documents(table(spark, data_dir, "documents"), vocabulary_path(), with_ids=False)

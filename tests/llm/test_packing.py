@@ -57,3 +57,13 @@ def test_ranks_run_over_several_shards(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert packing.pack_documents(documents(spark, []), packing.vocabulary_path()).count() == 0
+
+
+def test_pieces_carry_their_tokens(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = odd_texts()
+    rows = packing.pack_documents(documents(spark, texts), packing.vocabulary_path()).collect()
+    found = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["start"])):
+        found[r["doc_id"]] += struct.unpack(f"<{r['length']}I", r["ids"])
+    assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
