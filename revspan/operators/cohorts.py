@@ -48,8 +48,9 @@ def cohort_rows(timeline: DataFrame) -> DataFrame:
 
     Columns ``customer_id, cohort_idx, month_idx, month_number, mrr``.
     Zero and negative revenue stay (such months still count as retained).
+    A timeline that has ``cohort_idx`` already keeps it.
     """
-    t = with_cohort(timeline)
+    t = timeline if "cohort_idx" in timeline.columns else with_cohort(timeline)
     return t.where(F.col("cohort_idx").isNotNull() & (F.col("month_idx") >= F.col("cohort_idx"))).select(
         "customer_id",
         "cohort_idx",

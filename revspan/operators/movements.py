@@ -116,14 +116,11 @@ def churn_rows(timeline: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Da
     )
 
 
-def customer_movements(
-    timeline: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, carry: tuple[str, ...] = ()
-) -> DataFrame:
-    """Classified rows of every timeline row plus the churn rows, in one pass.
+def with_neighbours(timeline: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Add what :func:`movement_rows` needs of a customer's other months.
 
-    A churn row has ``mrr_end = 0`` and 0 for new, expansion and contraction;
-    it never shares its (customer, month) key with a classified row.
-    ``carry`` names per-customer columns copied onto every output row.
+    ``mrr_before`` is last month's revenue, ``churn_due`` tells that a churn row
+    follows. A stored timeline with both gives its movements without a shuffle.
     """
     w = _by_customer()
     idx, e = F.col("month_idx"), F.col("mrr").cast(money.TOTAL)
@@ -133,14 +130,25 @@ def customer_movements(
     )
     nxt = F.lead("month_idx").over(w)
     churn_due = (nxt.isNull() | (nxt != idx + 1)) & (idx < calendar.last_index)
+    return timeline.withColumns({"mrr_before": p, "churn_due": churn_due})
+
+
+def customer_movements(
+    timeline: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Classified rows of every timeline row plus the churn rows, in one pass."""
+    return movement_rows(with_neighbours(timeline, calendar), carry)
+
 
+def movement_rows(timeline: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Movement rows of a timeline with the columns of :func:`with_neighbours`.
+
+    A churn row has ``mrr_end = 0`` and 0 for new, expansion and contraction;
+    it never shares its (customer, month) key with a classified row.
+    ``carry`` names per-customer columns copied onto every output row.
+    """
     t = timeline.select(
-        "customer_id",
-        *carry,
-        idx.alias("month_idx"),
-        e.alias("e"),
-        p.alias("p"),
-        churn_due.alias("churn_due"),
+        "customer_id", *carry, "month_idx", F.col("mrr").cast(money.TOTAL).alias("e"), F.col("mrr_before").alias("p"), "churn_due"
     )
     pc, ec = F.col("p"), F.col("e")
     moves = classify(pc, ec)

@@ -4,10 +4,12 @@ The fan-out is ``explode(sequence(first, last))`` over each term's window
 clipped to the calendar: a generator inside the scan stage, not a range join
 against a calendar table (which Spark would plan as a nested-loop join).
 
-The customer-month total is a hash aggregate keyed by (customer, month) with
-partial aggregation before the shuffle. One account holding a large share of
-all terms therefore still sends at most one partial row per month per task,
-and no step ever groups the raw terms by customer alone.
+Terms are merged before they are fanned out: those of one customer that bill
+the same months become one row with their total. The merged terms are dealt to
+tasks by customer, and everything that is later grouped by customer and month,
+or looks along a customer's months, happens where they lie. So terms cross the
+network, not their months. One account holding a large share of all terms has
+no more merged terms than the calendar has windows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,35 @@ def expand_to_months(terms: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) ->
     return terms.withColumn("month_idx", F.explode(months))
 
 
+def by_customer(terms: DataFrame) -> DataFrame:
+    """``terms`` with all rows of a customer in one partition, to be fanned out there.
+
+    The number of partitions is set, since adaptive execution would join them by
+    the size of the terms, and their months take several times as much.
+    """
+    partitions = 2 * int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return terms.repartition(partitions, "customer_id")
+
+
+def merged_terms(staged_terms: DataFrame, *by: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Terms of one customer that bill the same months of the calendar, as one row with their total ``mrr``.
+
+    Terms that differ in the columns ``by`` stay apart. All rows of a customer
+    lie in one partition. Terms without a customer are left out.
+    """
+    # Unlike its bounds, a window with an unknown one must stay unknown.
+    first, last = F.col("first_month_idx"), F.col("last_month_idx")
+    clipped = staged_terms.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        *by,
+        F.when(first.isNotNull(), F.greatest(first, F.lit(calendar.first_index))).alias("first_month_idx"),
+        F.when(last.isNotNull(), F.least(last, F.lit(calendar.last_index))).alias("last_month_idx"),
+        "mrr",
+    )
+    keys = ["customer_id", *by, "first_month_idx", "last_month_idx"]
+    return by_customer(clipped.groupBy(*keys).agg(money.total("mrr").alias("mrr")))
+
+
 def plan_list(plan: str = "plan_name"):
     """Plans sorted by code point and joined with ','; NULL if none (NULLs skipped)."""
     plans = F.array_sort(F.collect_list(plan))
@@ -72,11 +103,8 @@ def customer_mrr(
 
     Columns ``customer_id, month_idx, mrr[, plans]``; unique per customer and month.
     """
-    cols = ["customer_id", "mrr", "first_month_idx", "last_month_idx"]
-    if with_plans:
-        cols.append("plan_name")
-    months = expand_to_months(staged_terms.select(*cols), calendar)
-    return customer_month_mrr(months, with_plans)
+    terms = merged_terms(staged_terms, *["plan_name"] * with_plans, calendar=calendar)
+    return customer_month_mrr(expand_to_months(terms, calendar), with_plans)
 
 
 def dynamic_bounds(staged_terms: DataFrame) -> DataFrame:

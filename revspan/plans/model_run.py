@@ -65,6 +65,15 @@ def build_timeline(raw: RawInputs, calendar: Calendar = DEFAULT_CALENDAR) -> Dat
     return timeline.customer_mrr(terms, calendar, with_plans=True)
 
 
+def store_timeline(spark: SparkSession, built: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> tuple[DataFrame, str]:
+    """Write a timeline to a working table, each month with its customer's cohort and neighbouring months.
+
+    The waterfall and the cohort table then read it row by row, without bringing
+    the months of a customer together again.
+    """
+    return materialise(spark, movements.with_neighbours(movements.with_cohort(built), calendar), "timeline")
+
+
 def materialise(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` to a fresh working table; return a reader of it and its path."""
     path = sinks.fresh_dir(spark, name)
@@ -106,8 +115,8 @@ def run_model(
     inputs = relation_counts({name: getattr(raw, name) for name in names})
     counts = {r.table_name: r.n_rows for r in inputs.collect()}  # one row per input
     base = out_dir or sinks.fresh_dir(spark, "mrr-run")
-    tl, work = materialise(spark, build_timeline(raw, calendar), "timeline")
-    totals = movements.waterfall(movements.movements_from_term_months(tl, calendar))
+    tl, work = store_timeline(spark, build_timeline(raw, calendar), calendar)
+    totals = movements.waterfall(movements.movement_rows(tl))
     wf = movements.present_waterfall(totals)
     retained = cohorts.present_cells(cohorts.cohort_retention(tl))
     paths = {
