@@ -33,7 +33,7 @@ from revspan.operators import (
     timeline,
     versions,
 )
-from revspan.plans.model_run import materialise, relation_counts
+from revspan.plans.model_run import relation_counts, store_timeline
 from revspan.sources.readers import RawInputs, input_path, read_table
 from revspan.sources import sinks
 from revspan.sources.schemas import INPUTS
@@ -61,8 +61,8 @@ def customer_timeline(
 
 
 def _movements(spark, data_dir, calendar=DEFAULT_CALENDAR) -> DataFrame:
-    months = timeline.expand_to_months(staged_terms(spark, data_dir), calendar)
-    return movements.movements_from_term_months(months, calendar)
+    terms = timeline.merged_terms(staged_terms(spark, data_dir), calendar=calendar)
+    return movements.movements_from_term_months(timeline.expand_to_months(terms, calendar), calendar)
 
 
 def _waterfall_totals(spark, data_dir, calendar=DEFAULT_CALENDAR) -> DataFrame:
@@ -497,7 +497,7 @@ def churn_scores(spark: SparkSession, data_dir: str, month: str = "2025-12", hor
 
 def plan_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and customers per canonical plan."""
-    return reports.plan_mrr(timeline.expand_to_months(staged_terms(spark, data_dir)))
+    return reports.plan_mrr(timeline.expand_to_months(timeline.merged_terms(staged_terms(spark, data_dir), "plan_name")))
 
 
 def net_revenue_retention(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
@@ -533,12 +533,12 @@ def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the inputs and of the exported relations."""
     raw = _load(spark, data_dir, "subscriptions", "billing_orders", "users")
-    t, _ = materialise(spark, customer_timeline(spark, data_dir, with_plans=True), "timeline")
+    t, _ = store_timeline(spark, customer_timeline(spark, data_dir, with_plans=True))
     relations = {
         "subscriptions": raw.subscriptions,
         "billing_orders": raw.billing_orders,
         "users": raw.users,
-        "mrr_waterfall": movements.waterfall(movements.movements_from_term_months(t)),
+        "mrr_waterfall": movements.waterfall(movements.movement_rows(t)),
         "cohort_retention": cohorts.cohort_retention(t),
         "customer_mrr": t,
     }
@@ -623,7 +623,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which the revenue trend of a country and plan changed."""
-    months = timeline.expand_to_months(staged_terms(spark, data_dir))
+    months = timeline.expand_to_months(timeline.merged_terms(staged_terms(spark, data_dir), "plan_name"))
     return patterns.trend_breaks(months, _users(spark, data_dir))
 
 

@@ -28,3 +28,7 @@ def test_stored_timeline_needs_no_customer_shuffle(spark, small_dir):
     stored, _ = model_run.store_timeline(spark, built)
     for report in (movements.waterfall(movements.movement_rows(stored)), cohorts.cohort_retention(stored)):
         assert BY_CUSTOMER not in plan(report)
+
+
+def test_row_counts_need_no_customer_shuffle(spark, small_dir):
+    assert BY_CUSTOMER not in plan(queries.row_counts(spark, small_dir))
