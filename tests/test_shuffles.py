@@ -32,3 +32,13 @@ def test_stored_timeline_needs_no_customer_shuffle(spark, small_dir):
 
 def test_row_counts_need_no_customer_shuffle(spark, small_dir):
     assert BY_CUSTOMER not in plan(queries.row_counts(spark, small_dir))
+
+
+QUERIES = [
+    "customer_mrr",
+]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_months_stay_where_their_terms_lie(spark, small_dir, name):
+    assert BY_CUSTOMER not in above_months(getattr(queries, name)(spark, small_dir))
