@@ -37,6 +37,7 @@ def test_row_counts_need_no_customer_shuffle(spark, small_dir):
 QUERIES = [
     "customer_mrr",
     "mrr_period_change",
+    "plan_transitions",
 ]
 
 
