@@ -38,6 +38,7 @@ QUERIES = [
     "customer_mrr",
     "mrr_period_change",
     "plan_transitions",
+    "revenue_trend_breaks",
 ]
 
 
