@@ -39,6 +39,7 @@ QUERIES = [
     "mrr_period_change",
     "plan_transitions",
     "revenue_trend_breaks",
+    "cohort_waterfall_reconciliation",
 ]
 
 
