@@ -40,6 +40,7 @@ QUERIES = [
     "plan_transitions",
     "revenue_trend_breaks",
     "cohort_waterfall_reconciliation",
+    "country_mrr",
 ]
 
 
