@@ -152,15 +152,17 @@ def revenue_drivers(terms: DataFrame, orders: DataFrame, calendar: Calendar = DE
     )
     columns = ["customer_id", "number_of_licenses", "first_month_idx", "last_month_idx", "gross", "net", "mrr"]
     spans = staging.clean_terms(terms).where("customer_id is not null").join(paid, "subscription_id").select(*columns)
+    sums = [F.sum(c).alias(c) for c in ("seats", "unknown", "gross", "net")]
+    merged = (
+        spans.withColumns({"seats": F.col("number_of_licenses"), "unknown": F.col("number_of_licenses").isNull().cast("int")})
+        .groupBy("customer_id", "first_month_idx", "last_month_idx")
+        .agg(money.total("mrr").alias("mrr"), *sums)
+    )
     months = (
-        timeline.expand_to_months(spans, calendar)
+        timeline.expand_to_months(timeline.by_customer(merged), calendar)
         .groupBy("customer_id", "month_idx")
-        .agg(
-            money.total("mrr").alias("mrr"),
-            F.when(F.count_if(F.col("number_of_licenses").isNull()) == 0, F.sum("number_of_licenses")).alias("seats"),
-            F.sum("gross").alias("gross"),
-            F.sum("net").alias("net"),
-        )
+        .agg(money.total("mrr").alias("mrr"), *sums)
+        .withColumn("seats", F.when(F.col("unknown") == 0, F.col("seats")))
         .where("mrr > 0")
     )
     now = F.struct("mrr", "seats", "gross", "net")

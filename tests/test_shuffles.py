@@ -41,6 +41,7 @@ QUERIES = [
     "revenue_trend_breaks",
     "cohort_waterfall_reconciliation",
     "country_mrr",
+    "revenue_drivers",
 ]
 
 
