@@ -78,18 +78,21 @@ def month_changes(changes: DataFrame, subscriptions: DataFrame, calendar: Calend
     staged = staging.stage_order_columns(changes).select("subscription_id", money.monthly("net_eur").alias("mrr"), "sign")
     terms = staging.clean_terms(subscriptions).where("customer_id is not null")
     pairs = terms.select("customer_id", "subscription_id", "first_month_idx", "last_month_idx").join(staged, "subscription_id")
-    months = timeline.expand_to_months(pairs, calendar)
     signed = F.coalesce(F.col("mrr"), F.lit(0)) * F.col("sign")
-    return months.groupBy("customer_id", "month_idx").agg(
+    merged = pairs.groupBy("customer_id", "first_month_idx", "last_month_idx").agg(
         F.sum(signed).cast(money.TOTAL).alias("mrr"),
         F.sum(F.when(F.col("mrr").isNotNull(), F.col("sign")).otherwise(0)).alias("priced"),
         F.sum("sign").alias("terms"),
     )
+    months = timeline.expand_to_months(timeline.by_customer(merged), calendar)
+    return months.groupBy("customer_id", "month_idx").agg(
+        F.sum("mrr").cast(money.TOTAL).alias("mrr"), F.sum("priced").alias("priced"), F.sum("terms").alias("terms")
+    )
 
 
 def _totals(months: DataFrame, calendar: Calendar, sign: int) -> DataFrame:
     """Monthly sums of the movements that follow from logged months, each with the number of values in it."""
-    state = months.groupBy("customer_id", "month_idx").agg(*[F.sum(c).alias(c) for c in ("mrr", "priced", "terms")])
+    state = months.repartition("customer_id").groupBy("customer_id", "month_idx").agg(*[F.sum(c).alias(c) for c in ("mrr", "priced", "terms")])
     rows = state.where("terms > 0").select("customer_id", "month_idx", F.when(F.col("priced") > 0, F.col("mrr")).alias("mrr"))
     kept = movements.drop_idle_rows(movements.movements_from_term_months(rows, calendar))
     sums = [(F.coalesce(money.total(c), money.zero_total()) * sign).cast(money.TOTAL).alias(c) for c in AMOUNTS]
