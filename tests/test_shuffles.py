@@ -48,3 +48,7 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_months_stay_where_their_terms_lie(spark, small_dir, name):
     assert BY_CUSTOMER not in above_months(getattr(queries, name)(spark, small_dir))
+
+
+def test_exported_timeline(spark, small_dir):
+    assert BY_CUSTOMER not in above_months(model_run.build_timeline(RawInputs.load(spark, small_dir)))
