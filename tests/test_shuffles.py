@@ -52,3 +52,8 @@ def test_months_stay_where_their_terms_lie(spark, small_dir, name):
 
 def test_exported_timeline(spark, small_dir):
     assert BY_CUSTOMER not in above_months(model_run.build_timeline(RawInputs.load(spark, small_dir)))
+
+
+def test_exported_waterfall(spark, small_dir):
+    built = model_run.build_timeline(RawInputs.load(spark, small_dir))
+    assert BY_CUSTOMER not in above_months(movements.waterfall(movements.movements_from_term_months(built)))
