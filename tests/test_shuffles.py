@@ -57,3 +57,8 @@ def test_exported_timeline(spark, small_dir):
 def test_exported_waterfall(spark, small_dir):
     built = model_run.build_timeline(RawInputs.load(spark, small_dir))
     assert BY_CUSTOMER not in above_months(movements.waterfall(movements.movements_from_term_months(built)))
+
+
+def test_exported_cohorts(spark, small_dir):
+    built = model_run.build_timeline(RawInputs.load(spark, small_dir))
+    assert BY_CUSTOMER not in above_months(cohorts.cohort_retention(built))
