@@ -7,7 +7,8 @@ import pytest
 from revspan import queries
 from revspan.operators import cohorts, movements
 from revspan.plans import model_run
-from revspan.sources.readers import RawInputs
+from revspan.sources import sinks
+from revspan.sources.readers import RawInputs, input_path
 
 BY_CUSTOMER = "Exchange hashpartitioning(customer_id"
 
@@ -62,3 +63,11 @@ def test_exported_waterfall(spark, small_dir):
 def test_exported_cohorts(spark, small_dir):
     built = model_run.build_timeline(RawInputs.load(spark, small_dir))
     assert BY_CUSTOMER not in above_months(cohorts.cohort_retention(built))
+
+
+def test_timeline_from_delimited_text(spark, small_dir, tmp_dir):
+    raw = RawInputs.load(spark, small_dir)
+    for name in ("subscriptions", "billing_orders"):
+        sinks.write_csv(getattr(raw, name), input_path(tmp_dir, name, "csv"))
+    built = model_run.build_timeline(RawInputs.load(spark, tmp_dir, fmt="csv"))
+    assert BY_CUSTOMER not in above_months(built)
