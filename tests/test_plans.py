@@ -51,4 +51,6 @@ def test_waterfall_needs_no_window(spark, small_dir):
     """Opening and closing revenue come from one (customer, month) aggregate."""
     plan = _plan(queries.mrr_waterfall(spark, small_dir))
     assert not _windows(plan)
-    assert plan.count("Exchange hashpartitioning(customer_id") == 1
+    # Terms are merged, then dealt by customer; their months are not shuffled.
+    assert plan.count("Exchange hashpartitioning(customer_id") == 2
+    assert "Exchange hashpartitioning(customer_id" not in plan.partition("Generate explode(")[0]
