@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding as joins over a word lattice.
 
 No piece of the vocabulary reaches over a space into the next word, or from
-letters into digits and signs, so each distinct run of either is segmented once: its substrings are joined to the piece table,
-the matches form a lattice, and a fold over the lattice finds the segmentation.
-Documents then take over the segmentation of their words.
+letters into digits and signs, so each run of either is segmented alone: its
+substrings are joined to the piece table, the matches form a lattice, and a fold
+over the lattice finds the segmentation. Documents then take over the
+segmentation of their words.
 
 In a model of merges (BPE) a piece's score is the turn at which it was learned,
 not a probability, so the best total score is not what the model means. The
@@ -11,30 +12,44 @@ fold takes the lattice's edges in order of score instead and merges two
 neighbouring pieces wherever an edge spans exactly them. A merged piece was
 always learned after its parts, so one pass gives the model's own encoding.
 
-Frequent words would all meet in a few tasks of that last join. A bounded
-number of them is handed to every task instead; all other words are joined.
+The most frequent words, a bounded number, are segmented once for the whole
+corpus and handed to every task. Most other words stand in one or two documents.
+Bringing them and their texts together would move more than the texts hold, so
+their lattices are built where the texts lie, and no text is moved.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
+from math import inf
 
+import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revspan.llm.common import join_key, map_batches, store, table
+from revspan.llm.common import map_batches, store, table
 
 SPACE = "▁"
-#: The most frequent words, which every task knows; all others are joined.
+#: The most frequent words, which every task knows from the start.
 FREQUENT = 50_000
+#: Longest word among them; exploded, a word takes space by the square of its length.
+FREQUENT_LENGTH = 64
+#: Words that a task remembers before it forgets all but the frequent ones.
+HELD = 200_000
+#: Documents that are encoded or decoded at once.
+SLICE = 500
 #: Distinct words whose lattices one task builds.
 TASK_WORDS = 20_000
 #: A word is a run of letters or of other characters. Spaces belong to the word they
 #: precede; a line break is in no piece.
-WORD = rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}\n]+|{SPACE}+|\n"
+WORD = regex.compile(rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}\n]+|{SPACE}+|\n")
 
 
 @lru_cache(maxsize=1)
@@ -55,30 +70,66 @@ def load_pieces(path: str) -> tuple[list[tuple[str, int, float]], list[int], lis
     for b, i in enumerate(single):
         content[i] = bytes([b])
     pieces = [(model.id_to_piece(i), i, model.get_score(i)) for i in plain]
-    mixed = [piece for piece, _, _ in pieces if not regex.fullmatch(WORD, piece)]
+    mixed = [piece for piece, _, _ in pieces if not WORD.fullmatch(piece)]
     if mixed:
         raise ValueError(f"{path} has pieces of several words, such as {mixed[0]!r}")
     return pieces, single, content
 
 
-def words_of(text: Column) -> Column:
+def cut(text: str | None) -> list[str]:
     """The words of a text, each with the spaces before it; the first gets one more."""
-    marked = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(f"({WORD})"), 1)).otherwise(F.array())
+    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` and ``count`` over all texts."""
+
+    def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = Counter(chain.from_iterable(cut(text.as_py()) for text in rows.column(0)))
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    return map_batches(docs.select("text"), batch, "word string, n long").groupBy("word").agg(F.sum("n").alias("count"))
+
+
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, few at a time, so that memory holds the ids of few documents."""
+    for rows in batches:
+        for at in range(0, rows.num_rows, SLICE):
+            yield rows.slice(at, SLICE)
+
+
+def merged(word: str, edges: Iterable[tuple[float, int, int]], ids: dict[str, int], single: list[int]) -> list[int]:
+    """Piece ids of a word whose lattice has the ``edges`` (turn, start and end), in order of turn and start.
+
+    A character that is no piece becomes its UTF-8 bytes.
+    """
+    ends = [*range(1, len(word) + 1), 0]  # where the piece that starts at a place ends; 0 if none does
+    for _, start, end in edges:
+        middle = ends[start]
+        if middle and ends[middle] == end:
+            ends[start], ends[middle] = end, 0
+    out, start = [], 0
+    while start < len(word):
+        piece = word[start : ends[start]]
+        found = ids.get(piece)
+        out += [single[b] for b in piece.encode()] if found is None else [found]
+        start = ends[start]
+    return out
 
 
 def segment_words(words: DataFrame, path: str) -> DataFrame:
     """``word`` and its piece ``ids``, for distinct words.
 
-    A character that is no piece becomes its UTF-8 bytes. Of equal pieces the
-    leftmost are merged first. ``words`` is read twice, so pass a stored table.
+    Of equal pieces the leftmost are merged first. ``words`` is read twice, so
+    pass a stored table.
 
     Words are dealt to tasks before they are exploded: their edges then already
     lie together, and only the words themselves are shuffled.
     """
     words = words.select("word").repartition(-(-words.count() // TASK_WORDS) or 1, "word")
     table_, single, _ = load_pieces(path)
-    longest = max(len(piece) for piece, _, _ in table_)
+    ids = {piece: i for piece, i, _ in table_}
+    longest = max(map(len, ids))
     vocabulary = words.sparkSession.createDataFrame(table_, "piece string, id int, score double")
     size = F.length("word")
     starts = words.select("word", F.explode(F.sequence(F.lit(1), size)).alias("at"))
@@ -86,36 +137,48 @@ def segment_words(words: DataFrame, path: str) -> DataFrame:
     parts = starts.select("word", "at", F.explode(lengths).alias("n")).withColumn(
         "piece", F.substring("word", F.col("at"), F.col("n"))
     )
-    codes = F.transform(
-        F.sequence(F.lit(1), F.octet_length("piece")),
-        lambda i: F.conv(F.hex(F.substring(F.col("piece").cast("binary"), i, F.lit(1))), 16, 10).cast("int"),
-    )
-    byte_ids = F.transform(codes, lambda b: F.array(*map(F.lit, single))[b])
     # The vocabulary has a fixed size.
     edges = parts.join(F.broadcast(vocabulary), "piece", "left").where("id is not null or n = 1")
     edge = F.struct(
         (-F.coalesce("score", F.lit(0.0))).alias("turn"),
         (F.col("at") - 1).alias("start"),
         (F.col("at") + F.col("n") - 1).alias("end"),
-        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(byte_ids).alias("ids"),
     )
     lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
-    def merge(bounds: Column, e: Column) -> Column:
-        """``bounds`` holds where pieces start and end so far."""
-        left = F.array_position(bounds, e["start"])
-        between = (left > 0) & (F.array_position(bounds, e["end"]) == left + 2)
-        return F.when(between, F.array_remove(bounds, bounds[left.cast("int")])).otherwise(bounds)
-
-    cut = lattices.select("word", "edges", F.aggregate("edges", F.sequence(F.lit(0), size), merge).alias("bounds"))
-
-    def chosen(e: Column) -> Column:
-        """Whether the edge ``e`` spans two neighbouring bounds."""
-        left = F.array_position("bounds", e["start"])
-        return (left > 0) & (F.array_position("bounds", e["end"]) == left + 1)
-
-    path_edges = F.transform(F.filter("edges", chosen), lambda e: F.struct(e["start"], e["ids"].alias("ids")))
-    return cut.select("word", F.flatten(F.sort_array(path_edges)["ids"]).alias("ids"))
+    def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = [
+            merged(word, [tuple(e.values()) for e in edges], ids, single)
+            for word, edges in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), strict=True)
+        ]
+        return pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.list_(pa.int32()))], ["word", "ids"])
+
+    return map_batches(lattices, batch, "word string, ids array<int>")
+
+
+class Segments(dict):
+    """Piece ids of words, as 32-bit integers. A word is segmented when it is first asked for."""
+
+    def __init__(self, known: dict[str, list[int]], pieces: list[tuple[str, int, float]], single: list[int]):
+        super().__init__((word, array("i", ids).tobytes()) for word, ids in known.items())
+        self.ids = {piece: i for piece, i, _ in pieces}
+        self.single = single
+        # The turn of every piece; what only begins a piece never has its turn.
+        self.turns = {piece[:n]: inf for piece in self.ids for n in range(2, len(piece))}
+        self.turns.update((piece, -score) for piece, _, score in pieces)
+
+    def __missing__(self, word: str) -> bytes:
+        edges, turn_of, size = [], self.turns.get, len(word)
+        for start in range(size - 1):
+            for end in range(start + 2, size + 1):
+                turn = turn_of(word[start:end])
+                if turn is None:
+                    break
+                if turn < inf:
+                    edges.append((turn, start, end))
+        edges.sort()
+        found = self[word] = array("i", merged(word, edges, self.ids, self.single)).tobytes()
+        return found
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -124,48 +187,36 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     A null or empty text has no pieces. Rows that repeat a doc_id each keep
     their own result.
     """
-    # Texts that share a key by chance only know each other's words as well.
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    words = words_of(F.col("text")).alias("words")
-    counts = store(texts.select(F.explode(words).alias("word")).groupBy("word").count(), "words")
-    lexicon = store(segment_words(counts, path), "lexicon")
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).select("word")
-    frequent = {r["word"]: r["ids"] for r in lexicon.join(F.broadcast(top), "word").collect()}
-    # Both lists have at most FREQUENT words.
-    known = F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in frequent], "word string"))
-    rare = (
-        texts.select("text_hash", F.explode(F.array_distinct(words)).alias("word"))
-        .join(known, "word", "left_anti")
-        .distinct()
-        .join(lexicon, "word")
-        .groupBy("text_hash")
-        .agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
-        .select(join_key("text_hash").alias("key"), "rare")
-    )
+    counts = word_counts(docs).where(F.length("word") <= FREQUENT_LENGTH)
+    frequent = store(counts.orderBy(F.desc("count"), "word").limit(FREQUENT), "words")
+    known = {r["word"]: r["ids"] for r in segment_words(frequent, path).collect()}  # at most FREQUENT
+    pieces, single, _ = load_pieces(path)
 
-    def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
-        out = []
-        for words, more in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist(), strict=True):
-            own = {m["word"]: m["ids"] for m in more or []}
-            out.append([i for w in words for i in (frequent.get(w) or own[w])])
-        return pa.RecordBatch.from_arrays([rows.column(0), pa.array(out, pa.list_(pa.int32()))], ["doc_id", "ids"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = Segments(known, pieces, single)
+        for rows in in_slices(batches):
+            found = [b"".join(map(segments.__getitem__, cut(text.as_py()))) for text in rows.column(1)]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), np.int32))
+            yield pa.RecordBatch.from_arrays([rows.column(0), ids], ["doc_id", "ids"])
+            if len(segments) > HELD:
+                segments = Segments(known, pieces, single)
 
-    # Texts are cut into words again after the join: as arrays they would take several times the shuffle.
-    joined = texts.select("doc_id", "text", join_key("text_hash").alias("key")).join(rare, "key", "left")
-    return map_batches(joined.select("doc_id", words, "rare"), batch, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``encoded`` with the ``text`` that its ``ids`` stand for; the space before the first word goes."""
     content = load_pieces(path)[2]
 
-    def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids = rows.column("ids").to_pylist()
-        texts = [b"".join(map(content.__getitem__, i)).decode("utf-8", "replace").removeprefix(" ") for i in ids]
-        return pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batches):
+            ids = (i.values.to_numpy().tolist() for i in rows.column("ids"))
+            texts = [b"".join(map(content.__getitem__, i)).decode("utf-8", "replace").removeprefix(" ") for i in ids]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names)
 
     names = [*encoded.columns, "text"]
-    return map_batches(encoded, batch, f"{', '.join(f'`{n}` {t}' for n, t in encoded.dtypes)}, text string")
+    return encoded.mapInArrow(run, f"{', '.join(f'`{n}` {t}' for n, t in encoded.dtypes)}, text string")
 
 
 def piece_model_path(folder: str | None = None) -> str:

@@ -36,3 +36,15 @@ def test_rows_that_share_an_id(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t) for t in texts for i in (None, 1)], "doc_id long, text string")
     path = pieces.piece_model_path()
     assert sorted(r["text"] for r in pieces.decode(pieces.encode(docs, path), path).collect()) == sorted(texts * 2)
+
+
+def test_texts_are_not_shuffled(spark):
+    encoded = pieces.encode(documents(spark, ["some words"]), pieces.piece_model_path())
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_very_long_word(spark):
+    text = "thequickbrown" * 4000
+    path = pieces.piece_model_path()
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert [r["ids"] for r in pieces.encode(documents(spark, [text]), path).collect()] == [library.encode(text)]
