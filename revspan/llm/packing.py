@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revspan.llm.common import join_hot, map_batches, store, table
+from revspan.llm.common import map_batches, store, table
 
 SEQUENCE = 2048
 END = 1
@@ -125,7 +125,8 @@ def _ranked(pieces: DataFrame, order: list[str], most: int) -> DataFrame:
     firsts = counts.select("length", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
     own = Window.partitionBy("length", "shard").orderBy(*order)
     numbered = dealt.withColumn("at", F.row_number().over(own))
-    return join_hot(numbered, firsts, ["length", "shard"]).withColumn(
+    # No shard is large, so the pieces, with all their tokens, can stay where they were numbered.
+    return numbered.join(firsts, ["length", "shard"]).withColumn(
         "rank", F.col("first") + F.col("at") - 1
     ).drop("shard", "first", "at")
 

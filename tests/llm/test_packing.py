@@ -67,3 +67,13 @@ def test_pieces_carry_their_tokens(spark):
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["start"])):
         found[r["doc_id"]] += struct.unpack(f"<{r['length']}I", r["ids"])
     assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
+def test_tokens_are_shuffled_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = packing.pack_documents(documents(spark, odd_texts()), packing.vocabulary_path())
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 4
