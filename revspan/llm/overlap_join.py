@@ -7,7 +7,7 @@ frequent n-grams are never read through.
 
 Sets are dealt to tasks by keys that no similar pair can miss. At the required
 similarity two sets of a given size differ in at most D n-grams. Dealt by hash
-to D + 1 parts, at least one part is equal in both, and its content is a key of
+to more than D parts, at least one part is equal in both, and its content is a key of
 both. Unrelated documents hardly share a whole part, even if they share a long
 passage, so a frequent n-gram makes no large group.
 """
@@ -92,7 +92,9 @@ def part_keys(hashes: np.ndarray, first: int) -> np.ndarray:
     """
     largest = max(first, _largest_partner(first - 1))
     differ = (largest + _largest_partner(largest)) * (100 - PERCENT) // (100 + PERCENT)
-    parts = differ + 1
+    # Of the equal parts, which are one more than the spare ones, some may be empty in both sets.
+    spare = (differ + 48) // 64
+    parts = differ + 1 + spare
     part = ((hashes >> _LOW) * np.uint64(parts) >> _LOW).astype(np.int64)
     counts = np.bincount(part, minlength=parts)
     ends = np.cumsum(counts)
@@ -100,10 +102,10 @@ def part_keys(hashes: np.ndarray, first: int) -> np.ndarray:
     content = totals[ends] - totals[ends - counts]
     tags = np.arange(parts, dtype=np.uint64) + np.uint64(first << 24)
     keys = _mixed(content ^ _mixed(tags))[counts > 0]
-    if counts.all():
+    if parts - len(keys) <= spare:
         return keys
-    # The equal part may be one that is empty in both sets. Such sets also meet by their
-    # least hashes: linked sets share one of them.
+    # All equal parts may be empty in both sets. Such sets also meet by their least hashes: linked
+    # sets share one of them. So do many others, if an n-gram is frequent, hence the spare parts.
     least = hashes[: len(hashes) - required(len(hashes), -(-PERCENT * len(hashes) // 100)) + 1]
     return np.concatenate([keys, _mixed(least ^ _mixed(np.array([~np.uint64(first)])))])
 
@@ -178,14 +180,14 @@ def _signed(rows: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame) -> DataFrame:
-    """``id``, ``size`` and ``hashes`` of the sets of some ``texts`` (``id``, ``size``, ``text``)."""
+    """``id``, ``root``, ``size`` and ``hashes`` of the sets of some ``texts`` (``id``, ``root``, ``size``, ``text``)."""
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
         known = WordHashes()
-        hashes = [shingle_set(t, known).view(np.int64) for t in rows.column(2).to_pylist()]
-        return pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(hashes, pa.list_(pa.int64()))], ["id", "size", "hashes"])
+        hashes = [shingle_set(t, known).view(np.int64) for t in rows.column(3).to_pylist()]
+        return pa.RecordBatch.from_arrays([*rows.columns[:3], pa.array(hashes, pa.list_(pa.int64()))], ["id", "root", "size", "hashes"])
 
-    return map_batches(texts, batch, "id long, size long, hashes array<long>")
+    return map_batches(texts, batch, "id long, root long, size long, hashes array<long>")
 
 
 def _packed(rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -236,11 +238,11 @@ def _shard(blocks: str) -> F.Column:
     return F.pmod(F.xxhash64("id", F.lit("block")), F.col(blocks)).cast("int")
 
 
-def _within(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _within(sets: DataFrame) -> DataFrame:
     """Links within groups (``root``) that one task can hold."""
     both = F.lit(True)
-    groups = members.select(F.col("root").alias("block"), "id", F.col("id").alias("star"), both.alias("asks"), both.alias("held"))
-    return _search(_packed(groups, sets))
+    entry = F.struct("id", F.col("id").alias("star"), both.alias("asks"), both.alias("held"), "hashes")
+    return _search(sets.groupBy("root").agg(F.collect_list(entry).alias("sets")))
 
 
 def _to_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -309,11 +311,12 @@ def _links(rows: DataFrame, signed: DataFrame, classes: DataFrame) -> DataFrame:
     rooted = store(met.join(roots, met.id == roots.vertex, "left").select("id", "n", F.coalesce("root", "id").alias("root")), "overlap-groups")
     sizes = rooted.groupBy("root").agg(F.sum("n").alias("size"))
     rooted = store(join_hot(rooted, sizes, ["root"]), "overlap-groups")
-    wanted = store(classes.join(rooted, "id").select("id", "row", "size"), "overlap-wanted")
-    texts = possibly_in(rows, wanted, "row").join(wanted, "row").select("id", "size", "text")
-    sets = store(_sets(texts.dropDuplicates(["id"])), "overlap-sets")
-    small = _within(rooted.where(F.col("size") <= BLOCK), sets.where(F.col("size") <= BLOCK))
-    sets = sets.where(F.col("size") > BLOCK)
+    wanted = store(classes.join(rooted, "id").select("id", "row", "root", "size"), "overlap-wanted")
+    # Repeated rows lie together after the join, so texts are moved once.
+    texts = possibly_in(rows, wanted, "row").join(wanted, "row").dropDuplicates(["row"])
+    sets = store(_sets(texts.select("id", "root", "size", "text")), "overlap-sets")
+    small = _within(sets.where(F.col("size") <= BLOCK))
+    sets = sets.where(F.col("size") > BLOCK).select("id", "hashes")
     large = members.join(rooted.where(F.col("size") > BLOCK).select("id", "root", "size"), "id")
     if large.isEmpty():
         return small

@@ -85,6 +85,30 @@ def test_linked_sets_always_share_a_key():
                 assert np.intersect1d(set_keys(a), set_keys(b)).size
 
 
+def test_linked_sets_share_a_key_if_many_parts_are_empty():
+    rng = np.random.default_rng(9)
+    for size in (60, 333, 1200):
+        pool = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))  # no hash in the upper half of the parts
+        gone = rng.permutation(size)[: size // 10]
+        a, b = (np.delete(pool, g) for g in (gone[::2], gone[1::2]))
+        assert np.intersect1d(set_keys(a), set_keys(b)).size
+
+
+def test_unrelated_sets_with_frequent_members_share_no_key():
+    rng = np.random.default_rng(10)
+    frequent = rng.integers(0, 1 << 50, 20, dtype=np.uint64)  # the least hashes of every set
+    sets = [np.unique(np.concatenate([frequent, rng.integers(0, 1 << 63, 3000, dtype=np.uint64) * 2])) for _ in range(300)]
+    keys = np.concatenate([np.unique(set_keys(s)) for s in sets])
+    assert len(np.unique(keys)) == len(keys)
+
+
+def test_repeated_rows_are_searched_once(spark):
+    text = prose(random.Random(11), 80)
+    rows = [(5, text), (5, text), (7, text + " end"), (7, text + " end"), (8, "another")]
+    found = overlapping_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(5, 5), (5, 5), (7, 5), (7, 5), (8, 8)]
+
+
 def test_search_finds_exactly_the_linked_sets():
     rng = np.random.default_rng(7)
     pool = rng.integers(0, 1 << 63, 240, dtype=np.uint64)
